@@ -65,12 +65,19 @@ wide AS (
   LEFT JOIN person_rollup p ON a.accident_no = p.accident_no)"""
 
 
+def _with(ctes: str, select: str) -> str:
+    body = select.lstrip()
+    if body.upper().startswith("WITH "):
+        return "WITH " + ctes + ",\n" + body[5:]
+    return "WITH " + ctes + "\n" + select
+
+
 def with_current(select: str) -> str:
-    return "WITH " + CURRENT_ACCIDENTS_CTE + "\n" + select
+    return _with(CURRENT_ACCIDENTS_CTE, select)
 
 
 def with_wide(select: str) -> str:
-    return "WITH " + WIDE_CTES + "\n" + select
+    return _with(WIDE_CTES, select)
 
 
 CURRENT_ACCIDENT_VERSIONS_SQL = with_current("SELECT * FROM current_accidents")
