@@ -68,10 +68,18 @@ def training_key(settings: dict) -> str:
     return hashlib.md5(json.dumps(core, sort_keys=True, default=str).encode()).hexdigest()[:16]
 
 
+RUN_ROOT_SETTING = "spark.rarecast.runRoot"
+
+
 def run_folder(spark: SparkSession, tables_dir: str) -> str:
-    """The run folder of an input folder, under the shared root."""
+    """The run folder of an input folder.
+
+    It lies under ``spark.rarecast.runRoot`` when that is set, else under the
+    shared root, so a rerun in a new session finds and resumes earlier stages.
+    """
     tag = hashlib.md5(tables_dir.rstrip("/").encode()).hexdigest()[:12]
-    return f"{shared_root(spark)}/runs/{tag}"
+    root = spark.conf.get(RUN_ROOT_SETTING, None) or f"{shared_root(spark)}/runs"
+    return f"{root.rstrip('/')}/{tag}"
 
 
 class Experiment:
