@@ -22,7 +22,7 @@ from rarecast.operators.profile import modes, top_values as ranked_top_values
 from rarecast.operators.split import stratified_split as split_rows
 from rarecast.plans import recipe as R
 from rarecast.plans.ingest import current_accidents, wide_table, with_current, with_wide
-from rarecast.session import shared_root
+from rarecast.session import fresh_folder, shared_root
 from rarecast.sources.tables import Tables
 
 log = logging.getLogger(__name__)
@@ -273,7 +273,7 @@ def cleaned_table(spark: SparkSession, tables_dir: str) -> DataFrame:
     Splitting and fitting read it several times; reading stored Parquet is
     cheaper than recomputing the assembly, and survives lost executors.
     """
-    path = stage_folder(spark, "cleaned")
+    path = fresh_folder(spark, "cleaned")
     clean_wide_table(spark, tables_dir).write.mode("overwrite").parquet(path)
     return spark.read.parquet(path)
 
@@ -305,7 +305,7 @@ def fit_preprocessor(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Fit the encoder on all cleaned rows, save it, and list its statistics."""
     cleaned = cleaned_table(spark, tables_dir)
     model = fit_encoder(cleaned)
-    model.write().overwrite().save(stage_folder(spark, "fitted_encoder"))
+    model.write().overwrite().save(fresh_folder(spark, "fitted_encoder"))
     return spark.createDataFrame(model.profile_rows(), PROFILE_SCHEMA)
 
 
@@ -343,7 +343,7 @@ def prepare(spark: SparkSession, cleaned: DataFrame, out_dir: str, seed: int = 4
 def prepare_training_data(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Split 80/20 by class, encode with train-fitted statistics, write both splits."""
     cleaned = cleaned_table(spark, tables_dir)
-    train, test, _ = prepare(spark, cleaned, stage_folder(spark, "prepared"))
+    train, test, _ = prepare(spark, cleaned, fresh_folder(spark, "prepared"))
     return train.unionByName(test)
 
 
