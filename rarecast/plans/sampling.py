@@ -22,13 +22,21 @@ EXACT_BELOW = 1000
 
 
 def approx_distinct_counts(df: DataFrame, cols: list[str], rsd: float = 0.01) -> DataFrame:
-    """HyperLogLog distinct counts, made exact for low-cardinality columns."""
-    est = df.agg(*[F.approx_count_distinct(c, rsd).alias(c) for c in cols]).first().asDict()
-    small = [c for c in cols if est[c] < EXACT_BELOW]
+    """HyperLogLog distinct counts, made exact for low-cardinality columns.
+
+    The columns are unpivoted and grouped by column name, so one sketch
+    expression serves every column (a sketch per column in a single
+    aggregation would put thousands of buffer fields into the plan).
+    """
+    long = P.unpivot_values(df, cols).where(F.col(P.VALUE).isNotNull())
+    est = {r[0]: r[1] for r in long.groupBy(P.NAME).agg(
+        F.approx_count_distinct(P.VALUE, rsd)).collect()}
+    small = [c for c in cols if est.get(c, 0) < EXACT_BELOW]
     if small:
-        exact = df.agg(*[F.count_distinct(c).alias(c) for c in small]).first().asDict()
-        est.update(exact)
-    return df.sparkSession.createDataFrame([(c, int(est[c])) for c in cols],
+        exact = long.where(F.col(P.NAME).isin(small)).groupBy(P.NAME).agg(
+            F.count_distinct(P.VALUE)).collect()
+        est.update({r[0]: r[1] for r in exact})
+    return df.sparkSession.createDataFrame([(c, int(est.get(c, 0))) for c in cols],
                                            "column_name string, n_distinct_approx bigint")
 
 
