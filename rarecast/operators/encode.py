@@ -87,7 +87,8 @@ class FeatureEncoderModel(Model, _EncoderParams, DefaultParamsReadable, DefaultP
         for c in self.getOrDefault(self.numericCols):
             st = s["numeric"][c]
             filled = F.coalesce(F.col(c).cast("double"), F.lit(st["median"]).cast("double"))
-            parts.append((filled - F.lit(st["mean"])) / F.lit(st["scale"]))
+            # A column with no training values encodes as 0.
+            parts.append(F.coalesce((filled - F.lit(st["mean"])) / F.lit(st["scale"]), F.lit(0.0)))
         for c in self.getOrDefault(self.categoricalCols):
             st = s["categorical"][c]
             filled = F.coalesce(F.col(c).cast("string"), F.lit(st["mode"]).cast("string"))
@@ -134,8 +135,8 @@ class FeatureEncoder(Estimator, _EncoderParams, DefaultParamsReadable, DefaultPa
         r2 = df.agg(*second).first() if second else {}
         state = {"numeric": {}, "categorical": {}}
         for i, c in enumerate(num):
-            sd = r2[f"s{i}"]
-            state["numeric"][c] = {"median": medians[i], "mean": r2[f"a{i}"],
+            sd, mean = r2[f"s{i}"], r2[f"a{i}"]
+            state["numeric"][c] = {"median": medians[i], "mean": 0.0 if mean is None else mean,
                                    "scale": 1.0 if not sd else sd}
         for i, c in enumerate(cat):
             state["categorical"][c] = {"mode": r1[f"o{i}"], "categories": list(r1[f"v{i}"] or [])}

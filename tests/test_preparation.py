@@ -70,3 +70,11 @@ def test_encoder_hand_cases(spark):
     got = [r.features for r in model.transform(test).collect()]
     assert [g[1:] for g in got] == [[1.0, 0.0, 0.0], [0.0, 0.0, 1.0], [0.0, 0.0, 0.0]]
     assert abs(got[0][0] - (2.5 - 4.0) / 3.5355339) < 1e-6
+
+
+def test_encoder_all_missing_numeric_column(spark):
+    from rarecast.operators.encode import FeatureEncoder
+    train = spark.createDataFrame([(None, "a"), (None, "b")], "x double, c string")
+    model = FeatureEncoder(numericCols=["x"], categoricalCols=["c"]).fit(train)
+    got = [r.features for r in model.transform(train).collect()]
+    assert sorted(got) == [[0.0, 0.0, 1.0], [0.0, 1.0, 0.0]]
