@@ -67,3 +67,35 @@ def test_hand_worked_wide_rows(spark):
     a2 = wide["A2"]
     assert (a2.node_type, a2.road_type, a2.total_vehicles, a2.max_vehicle_damage,
             a2.total_persons) == (None, None, 0, None, 0)
+
+
+def test_hot_key_holding_a_third_of_rows(spark):
+    """One accident owns a third of the child and version rows; results stay exact."""
+    import datetime as dt
+    from pyspark.sql import functions as F
+    from rarecast.operators.assemble import child_summary
+    n = 30000
+    persons = spark.range(n).select(
+        F.when(F.col("id") % 3 == 0, F.lit("HOT")).otherwise(F.format_string("A%05d", F.col("id") % 5000))
+        .alias("accident_no"),
+        F.when(F.col("id") % 97 == 0, F.lit(None)).otherwise((F.col("id") % 4000).cast("string"))
+        .alias("person_id")).repartition(8)
+    got = {r.accident_no: r.n for r in child_summary(persons, "accident_no", "person_id", "n").collect()}
+    rows = persons.collect()
+    brute = {}
+    for r in rows:
+        brute.setdefault(r.accident_no, set())
+        if r.person_id is not None:
+            brute[r.accident_no].add(r.person_id)
+    assert got == {k: len(v) for k, v in brute.items()}
+    base = dt.datetime(2020, 1, 1)
+    versions = spark.range(n).select(
+        F.when(F.col("id") % 3 == 0, F.lit("HOT")).otherwise(F.format_string("A%05d", F.col("id")))
+        .alias("accident_no"),
+        (F.col("id") % 7).cast("string").alias("severity"),
+        (F.lit(base) + F.make_interval(secs=(F.col("id") % 11).cast("int"))).alias("load_ts"))
+    hot = latest_versions(versions, "accident_no", "load_ts").where("accident_no = 'HOT'").first()
+    cand = [r for r in versions.where("accident_no = 'HOT'").collect()]
+    best_ts = max(r.load_ts for r in cand)
+    assert hot.load_ts == best_ts
+    assert hot.severity == min(r.severity for r in cand if r.load_ts == best_ts)
