@@ -78,3 +78,26 @@ def test_encoder_all_missing_numeric_column(spark):
     model = FeatureEncoder(numericCols=["x"], categoricalCols=["c"]).fit(train)
     got = [r.features for r in model.transform(train).collect()]
     assert sorted(got) == [[0.0, 0.0, 1.0], [0.0, 1.0, 0.0]]
+
+
+def test_column_operators(spark):
+    from rarecast.operators.columns import (
+        column_roles, drop_columns, features_and_label, filter_equals, filter_missing,
+    )
+    df = spark.createDataFrame([("1", 2.0, "a", 1), ("0", None, None, 0)],
+                               "day string, speed double, road string, severity int")
+    assert column_roles(df, "severity") == (["speed"], ["day", "road"])
+    assert features_and_label(df, "severity")[0] == ["day", "speed", "road"]
+    with pytest.raises(KeyError):
+        drop_columns(df, ["nope"])
+    assert drop_columns(df, ["road"]).columns == ["day", "speed", "severity"]
+    assert filter_equals(df, "day", "1").count() == 1
+    assert filter_missing(df, "road").count() == 1
+
+
+def test_cleaned_roles_match_recipe(spark):
+    from rarecast.operators.columns import column_roles
+    from rarecast.plans import recipe as R
+    cleaned = Q.clean_wide_table(spark, data_dir("sf0.001"))
+    num, cat = column_roles(cleaned, R.LABEL, exclude=[R.KEY])
+    assert num == R.NUMERIC_FEATURES and cat == R.CATEGORICAL_FEATURES
