@@ -69,15 +69,45 @@ def training_key(settings: dict) -> str:
 
 
 RUN_ROOT_SETTING = "spark.rarecast.runRoot"
+INPUT_TABLES = ["accidents", "accident_node", "road_node", "vehicle_info", "person_info"]
+
+
+def code_fingerprint() -> str:
+    """Digest of the library's source, so changed code never reuses old stage outputs."""
+    import pathlib
+    h = hashlib.md5()
+    for path in sorted(pathlib.Path(__file__).resolve().parents[1].rglob("*.py")):
+        h.update(path.read_bytes())
+    return h.hexdigest()
+
+
+def input_fingerprint(spark: SparkSession, tables_dir: str) -> str:
+    """Digest of the input tables' sizes and modification times (metadata only)."""
+    jvm = spark.sparkContext._jvm
+    conf = spark.sparkContext._jsc.hadoopConfiguration()
+    parts = []
+    for name in INPUT_TABLES:
+        p = jvm.org.apache.hadoop.fs.Path(f"{tables_dir.rstrip('/')}/{name}.parquet")
+        fs = p.getFileSystem(conf)
+        if not fs.exists(p):
+            parts.append(f"{name}:missing")
+            continue
+        summary = fs.getContentSummary(p)
+        parts.append(f"{name}:{summary.getLength()}:{summary.getFileCount()}:"
+                     f"{fs.getFileStatus(p).getModificationTime()}")
+    return hashlib.md5("|".join(parts).encode()).hexdigest()
 
 
 def run_folder(spark: SparkSession, tables_dir: str) -> str:
-    """The run folder of an input folder.
+    """The run folder of an input folder, the input files and the library code.
 
     It lies under ``spark.rarecast.runRoot`` when that is set, else under the
-    shared root, so a rerun in a new session finds and resumes earlier stages.
+    shared root, so a rerun in a new session finds and resumes earlier stages,
+    while changed inputs or changed code start a new folder.
     """
-    tag = hashlib.md5(tables_dir.rstrip("/").encode()).hexdigest()[:12]
+    ident = "|".join([tables_dir.rstrip("/"), input_fingerprint(spark, tables_dir),
+                      code_fingerprint()])
+    tag = hashlib.md5(ident.encode()).hexdigest()[:16]
     root = spark.conf.get(RUN_ROOT_SETTING, None) or f"{shared_root(spark)}/runs"
     return f"{root.rstrip('/')}/{tag}"
 
