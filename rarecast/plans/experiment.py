@@ -249,6 +249,20 @@ class Experiment:
                          training_key(settings))
         return {"model_name": info["model_name"], **metrics}
 
+    def evaluate_many(self, settings_list: list[dict], workers: int = 4) -> list[dict]:
+        """Evaluate several settings, fitting distinct models as concurrent Spark jobs.
+
+        Settings that share a training key share one fit. Run records are
+        appended afterwards, one at a time, in the order given.
+        """
+        from concurrent.futures import ThreadPoolExecutor
+        full = [settings_with_defaults(s) for s in settings_list]
+        self.prepare()
+        distinct = {training_key(s): s for s in full}
+        with ThreadPoolExecutor(max_workers=max(1, workers)) as pool:
+            list(pool.map(self.fit, distinct.values()))
+        return [self.evaluate(s, show=False) for s in full]
+
     def run(self, settings: dict | None = None) -> DataFrame:
         """All three stages; the single metrics row."""
         result = self.evaluate(settings)
@@ -305,7 +319,7 @@ def train_logistic(spark: SparkSession, tables_dir: str) -> DataFrame:
 def compare_models(spark: SparkSession, tables_dir: str) -> DataFrame:
     """The three model kinds on one shared split, side by side; the best AUC flagged."""
     exp = Experiment(spark, tables_dir)
-    rows = [exp.evaluate({"model": m, "threshold": 0.5}, show=False) for m in R.MODEL_NAMES]
+    rows = exp.evaluate_many([{"model": m, "threshold": 0.5} for m in R.MODEL_NAMES])
     best = sorted(rows, key=lambda r: (-r["roc_auc"], r["model_name"]))[0]["model_name"]
     for r in rows:
         r["best"] = r["model_name"] == best
@@ -318,10 +332,10 @@ def compare_models(spark: SparkSession, tables_dir: str) -> DataFrame:
 def feature_ablation(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Retrain the default model without each source column in turn."""
     exp = Experiment(spark, tables_dir)
-    base = exp.evaluate({}, show=False)
+    results = exp.evaluate_many([{}] + [{"drop_columns": [c]} for c in R.FEATURES])
+    base = results[0]
     rows = [(None, base["roc_auc"], base["recall_fatal"], base["precision_fatal"], 0.0)]
-    for col in R.FEATURES:
-        r = exp.evaluate({"drop_columns": [col]}, show=False)
+    for col, r in zip(R.FEATURES, results[1:]):
         rows.append((col, r["roc_auc"], r["recall_fatal"], r["precision_fatal"],
                      r["roc_auc"] - base["roc_auc"]))
     return spark.createDataFrame(rows, "dropped_column string, roc_auc double, recall_fatal double, "
@@ -336,7 +350,7 @@ def config_sweep(spark: SparkSession, tables_dir: str, settings_list: list[dict]
     exp = Experiment(spark, tables_dir)
     if settings_list is None:
         settings_list = [{"model": m, "threshold": t} for m in R.MODEL_NAMES for t in SWEEP_THRESHOLDS]
-    rows = [exp.evaluate(s, show=False) for s in settings_list]
+    rows = exp.evaluate_many(settings_list)
     return metrics_frame(spark, rows)
 
 
