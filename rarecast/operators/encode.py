@@ -1,8 +1,9 @@
 """Feature encoding fitted on training rows: impute, standardise, one-hot, assemble.
 
-``FeatureEncoder`` fits in two aggregation jobs: medians, modes and the
-vocabularies in one; means and population deviations of the median-filled
-values in the other. Only these statistics reach the driver. The fitted
+``FeatureEncoder`` fits in three aggregation jobs: the medians; the value
+counts of the categorical columns (giving modes and vocabularies, with a cap
+on their total size); and the means and population deviations of the
+median-filled values. Only these statistics reach the driver. The fitted
 ``FeatureEncoderModel`` builds the feature array with built-in expressions, so
 encoding stays inside whole-stage code generation.
 """
@@ -117,17 +118,32 @@ class FeatureEncoder(Estimator, _EncoderParams, DefaultParamsReadable, DefaultPa
         super().__init__()
         self._set(**{k: v for k, v in self._input_kwargs.items() if v is not None})
 
+    # One-hot encoding needs bounded vocabularies; more distinct values than
+    # this over all categorical columns is an error rather than a huge vector.
+    MAX_CATEGORIES = 100_000
+
+    def _vocabularies(self, df: DataFrame, cols: list[str]) -> dict[str, list[tuple[str, int]]]:
+        """Distinct non-null values with their counts, per categorical column (one pass)."""
+        if not cols:
+            return {}
+        long = df.select(*[F.col(c).cast("string").alias(c) for c in cols]).unpivot(
+            [], cols, "_col", "_val").where(F.col("_val").isNotNull())
+        rows = (long.groupBy("_col", "_val").agg(F.count(F.lit(1)).alias("_n"))
+                .limit(self.MAX_CATEGORIES + 1).collect())
+        if len(rows) > self.MAX_CATEGORIES:
+            raise ValueError(f"more than {self.MAX_CATEGORIES} categories to encode")
+        out: dict[str, list[tuple[str, int]]] = {}
+        for r in rows:
+            out.setdefault(r["_col"], []).append((r["_val"], r["_n"]))
+        return out
+
     def _fit(self, df: DataFrame) -> FeatureEncoderModel:
         num = self.getOrDefault(self.numericCols)
         cat = self.getOrDefault(self.categoricalCols)
-        first = []
-        for i, c in enumerate(num):
-            first.append(F.median(F.col(c).cast("double")).alias(f"m{i}"))
-        for i, c in enumerate(cat):
-            first.append(F.mode(F.col(c).cast("string"), True).alias(f"o{i}"))
-            first.append(F.array_sort(F.collect_set(F.col(c).cast("string"))).alias(f"v{i}"))
+        first = [F.median(F.col(c).cast("double")).alias(f"m{i}") for i, c in enumerate(num)]
         r1 = df.agg(*first).first() if first else {}
         medians = [r1[f"m{i}"] for i in range(len(num))]
+        vocab = self._vocabularies(df, cat)
         second = []
         for i, c in enumerate(num):
             filled = F.coalesce(F.col(c).cast("double"), F.lit(medians[i]).cast("double"))
@@ -138,8 +154,10 @@ class FeatureEncoder(Estimator, _EncoderParams, DefaultParamsReadable, DefaultPa
             sd, mean = r2[f"s{i}"], r2[f"a{i}"]
             state["numeric"][c] = {"median": medians[i], "mean": 0.0 if mean is None else mean,
                                    "scale": 1.0 if not sd else sd}
-        for i, c in enumerate(cat):
-            state["categorical"][c] = {"mode": r1[f"o{i}"], "categories": list(r1[f"v{i}"] or [])}
+        for c in cat:
+            counts = vocab.get(c, [])
+            mode = min(counts, key=lambda vc: (-vc[1], vc[0]))[0] if counts else None
+            state["categorical"][c] = {"mode": mode, "categories": sorted(v for v, _ in counts)}
         return FeatureEncoderModel(numericCols=num, categoricalCols=cat,
                                    outputCol=self.getOrDefault(self.outputCol),
                                    vectorCol=self.getOrDefault(self.vectorCol),
