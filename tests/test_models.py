@@ -87,3 +87,38 @@ def test_deciles_sizes(spark):
     assert [r.n for r in got] == [11, 11, 11, 10, 10, 10, 10, 10, 10, 10]
     assert sum(r.n_fatal for r in got) == sum(1 for r in rows if r[1] == 1)
     assert got[0].max_score == 12.0
+
+
+@pytest.fixture(scope="module")
+def run01(spark):
+    exp = X.Experiment(spark, data_dir("sf0.01"))
+    exp.prepare()
+    return exp
+
+
+@pytest.mark.parametrize("model", ["logistic_regression", "random_forest", "gradient_boosting"])
+def test_models_beat_chance_on_held_out_rows(spark, run01, model):
+    row = run01.evaluate({"model": model}, show=False)
+    assert row["roc_auc"] > 0.6
+    assert 0.0 <= row["recall_fatal"] <= 1.0 and 0.0 <= row["accuracy"] <= 1.0
+
+
+def test_threshold_settings_share_one_model(spark, run01):
+    rows = run01.evaluate_many([{"threshold": t} for t in (0.3, 0.5, 0.7)])
+    assert len({r["roc_auc"] for r in rows}) == 1
+    recalls = [r["recall_fatal"] for r in rows]
+    assert recalls == sorted(recalls, reverse=True)
+
+
+def test_scoring_raw_rows_reproduces_evaluation_scores(spark, run01):
+    from rarecast.plans.ingest import Tables, wide_table
+    wide = wide_table(Tables(spark, data_dir("sf0.01")))
+    scored = {r.accident_no: r for r in X.score_rows(run01, wide).collect()}
+    assert len(scored) == wide.count()
+    for r in run01.scored({}).collect():
+        assert abs(scored[r.accident_no].score - r.score) < 1e-12
+        assert scored[r.accident_no].label == r.label
+    again = {r.accident_no: r.score for r in X.score_rows(run01, wide).collect()}
+    assert all(again[k] == v.score for k, v in scored.items())
+    assert all(0.0 <= v.score <= 1.0 and v.prediction == int(v.score >= 0.5)
+               for v in scored.values())
