@@ -122,3 +122,30 @@ def test_scoring_raw_rows_reproduces_evaluation_scores(spark, run01):
     assert all(again[k] == v.score for k, v in scored.items())
     assert all(0.0 <= v.score <= 1.0 and v.prediction == int(v.score >= 0.5)
                for v in scored.values())
+
+
+def test_interrupted_run_resumes_without_appending(spark, tmp_path):
+    import os
+    out = str(tmp_path / "run")
+    first = X.Experiment(spark, data_dir("sf0.001"), out_dir=out)
+    first.ingest()
+    marker = os.path.join(out, "_ingest_done", "_SUCCESS")
+    stamp = os.path.getmtime(marker)
+    # Leftover rows from an interrupted preparation, made up for the test.
+    spark.createDataFrame([("LEFTOVER", "train", 0, [0.0])],
+                          "accident_no string, split string, severity int, features array<double>") \
+        .write.parquet(os.path.join(out, "prepared", "train"))
+    again = X.Experiment(spark, data_dir("sf0.001"), out_dir=out)
+    row = again.evaluate({}, show=False)
+    assert os.path.getmtime(marker) == stamp
+    train, test = again.splits()
+    assert train.where("accident_no = 'LEFTOVER'").count() == 0
+    assert train.count() + test.count() == spark.read.parquet(f"{out}/prepared/cleaned").count()
+    assert row["model_name"] == "Logistic Regression"
+
+
+def test_stage_failure_names_the_stage(spark, tmp_path):
+    bad = X.Experiment(spark, str(tmp_path / "no_tables"), out_dir=str(tmp_path / "run"))
+    with pytest.raises(X.StageError) as err:
+        bad.ingest()
+    assert err.value.stage == "ingest"
