@@ -13,6 +13,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from rarecast.functions.ordering import asc_nulls_last, pick_min, unpack
+from rarecast.operators.skew import hot_keys, join_splitting_hot_keys
 from rarecast.session import bounded_broadcast
 
 
@@ -69,7 +70,8 @@ def attach_location(facts_keys: DataFrame, links: DataFrame, nodes: DataFrame, k
     link count of 0; a link to an unknown node keeps the link's own columns.
     """
     loc = first_link(links, key, node_key, link_attr)
-    loc = loc.join(nodes.select(node_key, *node_attrs), node_key, "left")
+    loc = join_splitting_hot_keys(loc, nodes.select(node_key, *node_attrs), node_key, "left",
+                                  hot=hot_keys(links, node_key))
     out = facts_keys.join(loc, key, "left")
     return out.withColumn("n_links", F.coalesce(F.col("n_links"), F.lit(0)))
 
@@ -96,8 +98,10 @@ def assemble_wide(facts: DataFrame, links: DataFrame, nodes: DataFrame,
     key has no fact are dropped by the left joins from the facts side.
     """
     location = first_link(links, key, "node_id", "road_type").drop("n_links")
-    location = location.join(
-        nodes.select("node_id", "node_type", "deg_urban_name", "lga_name"), "node_id", "left")
+    # A default location can hold a large share of the links: join it by broadcast.
+    location = join_splitting_hot_keys(
+        location, nodes.select("node_id", "node_type", "deg_urban_name", "lga_name"), "node_id",
+        "left", hot=hot_keys(links, "node_id"))
     veh = child_summary(vehicles, key, "vehicle_id", "total_vehicles",
                         "level_of_damage", "max_vehicle_damage")
     per = child_summary(persons, key, "person_id", "total_persons")
