@@ -99,3 +99,19 @@ def test_hot_key_holding_a_third_of_rows(spark):
     best_ts = max(r.load_ts for r in cand)
     assert hot.load_ts == best_ts
     assert hot.severity == min(r.severity for r in cand if r.load_ts == best_ts)
+
+
+def test_hot_key_join_equals_plain_join(spark):
+    from pyspark.sql import functions as F
+    from rarecast.operators.skew import hot_keys, join_splitting_hot_keys
+    big = spark.range(5000).select(
+        F.when(F.col("id") % 3 == 0, F.lit(7)).when(F.col("id") % 101 == 0, F.lit(None))
+        .otherwise(F.col("id") % 400).cast("long").alias("node_id"), F.col("id"))
+    small = spark.range(0, 300).select(F.col("id").alias("node_id"),
+                                       F.format_string("n%d", F.col("id")).alias("name"))
+    hot = hot_keys(big, "node_id")
+    assert 7 in hot
+    got = sorted(map(tuple, join_splitting_hot_keys(big, small, "node_id", "left", hot=hot)
+                     .select("id", "node_id", "name").collect()))
+    exp = sorted(map(tuple, big.join(small, "node_id", "left").select("id", "node_id", "name").collect()))
+    assert got == exp
