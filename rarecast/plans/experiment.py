@@ -399,9 +399,8 @@ def reload_and_rescore(spark: SparkSession, tables_dir: str) -> DataFrame:
     return saved.join(again.select(R.KEY, F.col("score").alias("score_reloaded")), R.KEY)
 
 
-def deciles(scored: DataFrame, key: str, label: str = "label", score: str = "score",
-            groups: int = 10) -> DataFrame:
-    """Cut rows ordered by score (descending, ties by key) into equal groups.
+def decile_of(scored: DataFrame, key: str, score: str = "score", groups: int = 10) -> DataFrame:
+    """Add ``decile``: rows ordered by score (descending, ties by key) cut into equal groups.
 
     Group sizes differ by at most one, the larger groups first. Ranks come from
     distributed running totals, not a single-task window.
@@ -415,7 +414,13 @@ def deciles(scored: DataFrame, key: str, label: str = "label", score: str = "sco
     big = rem * (q + 1)
     decile = F.when(r <= big, F.floor((r - 1) / (q + 1)) + 1).otherwise(
         F.floor((r - big - 1) / F.lit(max(q, 1))) + rem + 1)
-    return (ranked.withColumn("decile", decile.cast("int"))
+    return ranked.withColumn("decile", decile.cast("int")).drop("_rank", "_range")
+
+
+def deciles(scored: DataFrame, key: str, label: str = "label", score: str = "score",
+            groups: int = 10) -> DataFrame:
+    """Per decile of score: rows, fatal rows and the score range."""
+    return (decile_of(scored, key, score, groups)
             .groupBy("decile").agg(F.count(F.lit(1)).alias("n"),
                                    F.count_if(F.col(label) == 1).alias("n_fatal"),
                                    F.min(score).alias("min_score"), F.max(score).alias("max_score"))
@@ -472,3 +477,37 @@ def hyperparameter_search(spark: SparkSession, tables_dir: str, folds: int = 3,
             out.append((name, param, float(v), float(fitted.avgMetrics[i]), i == best))
     return spark.createDataFrame(out, "model_name string, parameter string, value double, "
                                       "cv_roc_auc double, best boolean")
+
+
+def calibration_table(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Mean fatal score against the observed fatal share in each score decile of the test split.
+
+    Well-calibrated scores have a mean close to the observed share; class
+    weighting pushes scores up, which this table makes visible.
+    """
+    exp = Experiment(spark, tables_dir)
+    exp.fit(None)
+    return (decile_of(exp.scored(None), R.KEY)
+            .groupBy("decile").agg(F.count(F.lit(1)).alias("n"),
+                                   F.avg("score").alias("mean_score"),
+                                   F.avg("label").alias("fatal_share"))
+            .orderBy("decile"))
+
+
+def score_drift_by_year(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Mean fatal score, predicted fatal share and observed fatal share per crash year.
+
+    Scores every current accident with the saved state of the default run, so
+    a model that holds up over time shows stable gaps between years.
+    """
+    from rarecast.functions.parse import year_of
+    exp = Experiment(spark, tables_dir)
+    wide = wide_table(Tables(spark, tables_dir))
+    scored = score_rows(exp, wide).join(wide.select(R.KEY, "accident_date"), R.KEY)
+    return (scored.select(year_of("accident_date").alias("year"), "score", "prediction", "label")
+            .where(F.col("year").isNotNull())
+            .groupBy("year").agg(F.count(F.lit(1)).alias("n"),
+                                 F.avg("score").alias("mean_score"),
+                                 F.avg("prediction").alias("predicted_fatal_share"),
+                                 F.avg("label").alias("fatal_share"))
+            .orderBy("year"))

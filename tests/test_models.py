@@ -149,3 +149,21 @@ def test_stage_failure_names_the_stage(spark, tmp_path):
     with pytest.raises(X.StageError) as err:
         bad.ingest()
     assert err.value.stage == "ingest"
+
+
+def test_calibration_and_drift_tables(spark, run):
+    cal = X.calibration_table(spark, data_dir("sf0.001"))
+    rows = cal.collect()
+    assert len(rows) == 10
+    test_n = run.scored({}).count()
+    assert sum(r.n for r in rows) == test_n
+    means = [r.mean_score for r in rows]
+    assert means == sorted(means, reverse=True)
+    drift = X.score_drift_by_year(spark, data_dir("sf0.001")).collect()
+    assert all(0.0 <= r.mean_score <= 1.0 for r in drift)
+    assert sum(r.n for r in drift) <= ingest_rows(spark)
+
+
+def ingest_rows(spark):
+    from rarecast.plans.ingest import Tables, wide_table
+    return wide_table(Tables(spark, data_dir("sf0.001"))).count()
