@@ -70,8 +70,9 @@ def attach_location(facts_keys: DataFrame, links: DataFrame, nodes: DataFrame, k
     link count of 0; a link to an unknown node keeps the link's own columns.
     """
     loc = first_link(links, key, node_key, link_attr)
+    # Node ids are unique in the node table, so the broadcast part is bounded.
     loc = join_splitting_hot_keys(loc, nodes.select(node_key, *node_attrs), node_key, "left",
-                                  hot=hot_keys(links, node_key))
+                                  hot=hot_keys(links, node_key), small_unique=True)
     out = facts_keys.join(loc, key, "left")
     return out.withColumn("n_links", F.coalesce(F.col("n_links"), F.lit(0)))
 
@@ -91,17 +92,23 @@ def decode(df: DataFrame, lookup: DataFrame, code: str, lookup_code: str | None
 
 
 def assemble_wide(facts: DataFrame, links: DataFrame, nodes: DataFrame,
-                  vehicles: DataFrame, persons: DataFrame, key: str = "accident_no") -> DataFrame:
+                  vehicles: DataFrame, persons: DataFrame, key: str = "accident_no",
+                  hot_nodes: list | None = None) -> DataFrame:
     """The wide crash table: current facts, location, vehicle and person rollups.
 
     ``facts`` already holds one row per key. Link, vehicle and person rows whose
     key has no fact are dropped by the left joins from the facts side.
+    ``hot_nodes`` are node ids that may hold a large share of the links; they
+    are found from ``links`` when not given.
     """
     location = first_link(links, key, "node_id", "road_type").drop("n_links")
-    # A default location can hold a large share of the links: join it by broadcast.
+    # A default location can hold a large share of the links: join it by
+    # broadcast. Node ids are unique in the node table, so that part is bounded.
+    if hot_nodes is None:
+        hot_nodes = hot_keys(links, "node_id")
     location = join_splitting_hot_keys(
         location, nodes.select("node_id", "node_type", "deg_urban_name", "lga_name"), "node_id",
-        "left", hot=hot_keys(links, "node_id"))
+        "left", hot=hot_nodes, small_unique=True)
     veh = child_summary(vehicles, key, "vehicle_id", "total_vehicles",
                         "level_of_damage", "max_vehicle_damage")
     per = child_summary(persons, key, "person_id", "total_persons")

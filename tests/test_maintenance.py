@@ -46,3 +46,9 @@ def test_csv_keeps_awkward_text(spark, tmp_path):
     back = dict((r.n, r.s) for r in read_csv(spark, path, schema).collect())
     assert back == {1: "a,b", 2: 'say "hi"', 3: "two\nlines", 4: "  padded  ", 5: None, 6: None,
                     7: None}
+
+
+@pytest.mark.parametrize("batches", [2, 4])
+def test_upsert_result_does_not_depend_on_batches(spark, batches):
+    folder = data_dir("sf0.001")
+    assert_same(Q.upsert_wide_table(spark, folder, batches), duck(folder), Q.UPSERT_WIDE_TABLE_SQL)
