@@ -13,6 +13,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from rarecast.operators.ordered import running_totals
+from rarecast.session import shared_root
 
 
 def ratio(num: Column, den: Column) -> Column:
@@ -48,9 +49,17 @@ def score_counts(df: DataFrame, label: str, score: str) -> DataFrame:
     return df.groupBy(score).agg(F.count_if(y == 1).alias("pos"), F.count_if(y == 0).alias("neg"))
 
 
-def roc_auc(df: DataFrame, label: str, score: str, n_ranges: int = 64) -> DataFrame:
-    """One row ``roc_auc``: the chance that a random positive outscores a random negative."""
-    counts = score_counts(df, label, score)
+def stored_score_counts(df: DataFrame, label: str, score: str) -> DataFrame:
+    """Per-score counts, computed once and checkpointed.
+
+    Every later pass (ranges, totals, cells) reads this small table instead
+    of recomputing the scored rows' lineage.
+    """
+    shared_root(df.sparkSession)
+    return score_counts(df, label, score).checkpoint()
+
+
+def auc_from_counts(counts: DataFrame, score: str, n_ranges: int = 64) -> DataFrame:
     below = running_totals(counts, [F.col(score).asc()], score, {"neg_below": F.col("neg")},
                            inclusive=False, n_ranges=n_ranges)
     return below.agg(
@@ -58,13 +67,27 @@ def roc_auc(df: DataFrame, label: str, score: str, n_ranges: int = 64) -> DataFr
               F.sum("pos") * F.sum("neg")).alias("roc_auc"))
 
 
+def roc_auc(df: DataFrame, label: str, score: str, n_ranges: int = 64) -> DataFrame:
+    """One row ``roc_auc``: the chance that a random positive outscores a random negative."""
+    return auc_from_counts(stored_score_counts(df, label, score), score, n_ranges)
+
+
 def evaluate(df: DataFrame, label: str, score: str, threshold: float) -> DataFrame:
-    """One row: tp, fn, fp, tn, recall, precision, f1, accuracy and roc_auc."""
-    scored = df.withColumn("_pred", predict(F.col(score), threshold))
-    counts = confusion_counts(scored, label, "_pred")
+    """One row: tp, fn, fp, tn, recall, precision, f1, accuracy and roc_auc.
+
+    The scored rows are reduced once to per-score counts; the confusion cells
+    and the AUC both come from them.
+    """
+    counts = stored_score_counts(df, label, score)
+    hit = F.col(score) >= F.lit(threshold)
+    cells = counts.agg(
+        F.coalesce(F.sum(F.when(hit, F.col("pos"))), F.lit(0)).cast("bigint").alias("tp"),
+        F.coalesce(F.sum(F.when(~hit, F.col("pos"))), F.lit(0)).cast("bigint").alias("fn"),
+        F.coalesce(F.sum(F.when(hit, F.col("neg"))), F.lit(0)).cast("bigint").alias("fp"),
+        F.coalesce(F.sum(F.when(~hit, F.col("neg"))), F.lit(0)).cast("bigint").alias("tn"))
     r = rates(*(F.col(c) for c in ("tp", "fn", "fp", "tn")))
-    row = counts.select("tp", "fn", "fp", "tn", *[v.alias(k) for k, v in r.items()])
-    auc = roc_auc(df, label, score).first()["roc_auc"]
+    row = cells.select("tp", "fn", "fp", "tn", *[v.alias(k) for k, v in r.items()])
+    auc = auc_from_counts(counts, score).first()["roc_auc"]
     return row.withColumn("roc_auc", F.lit(auc).cast("double"))
 
 
@@ -108,7 +131,7 @@ def classification_report(df: DataFrame, label: str, prediction: str,
 
 def threshold_sweep(df: DataFrame, label: str, score: str, n_ranges: int = 64) -> DataFrame:
     """Recall, precision and F1 at every distinct score taken as an inclusive threshold."""
-    counts = score_counts(df, label, score)
+    counts = stored_score_counts(df, label, score)
     cum = running_totals(counts, [F.col(score).desc()], score,
                          {"tp": F.col("pos"), "pp": F.col("pos") + F.col("neg")},
                          descending=True, inclusive=True, n_ranges=n_ranges)

@@ -15,7 +15,7 @@ from pyspark.sql import functions as F
 from rarecast.operators.assemble import (
     WIDE_COLUMNS, assemble_wide, attach_location, child_summary, decode, latest_versions,
 )
-from rarecast.session import shared_root
+from rarecast.session import fresh_folder, shared_root
 from rarecast.sources.tables import LOOKUP_MAX_ROWS, Tables
 
 log = logging.getLogger(__name__)
@@ -123,6 +123,17 @@ def wide_table(tables: Tables) -> DataFrame:
                          tables.vehicle_info, tables.person_info, KEY).select(*WIDE_COLUMNS)
 
 
+def stored_wide_table(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """The wide table written once to a fresh Parquet folder and read back.
+
+    Jobs that pass over the wide table several times (statistics, then the
+    output) read the stored columns instead of repeating the assembly.
+    """
+    path = fresh_folder(spark, "wide")
+    wide_table(Tables(spark, tables_dir)).write.mode("overwrite").parquet(path)
+    return spark.read.parquet(path)
+
+
 def write_wide_table(wide: DataFrame, path: str) -> tuple[int, int]:
     """Write the wide table as Parquet, replacing earlier output; return its shape."""
     wide.write.mode("overwrite").parquet(path)

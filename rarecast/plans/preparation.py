@@ -21,7 +21,7 @@ from rarecast.operators.encode import FeatureEncoder, FeatureEncoderModel
 from rarecast.operators.profile import modes, top_values as ranked_top_values
 from rarecast.operators.split import stratified_split as split_rows
 from rarecast.plans import recipe as R
-from rarecast.plans.ingest import current_accidents, wide_table, with_current, with_wide
+from rarecast.plans.ingest import current_accidents, stored_wide_table, with_current, with_wide
 from rarecast.session import fresh_folder, shared_root
 from rarecast.sources.tables import Tables
 
@@ -209,12 +209,12 @@ def clean(wide: DataFrame, cleaner: CleanerModel | None = None) -> DataFrame:
 
 def clean_wide_table(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Turn the wide table into the cleaned, labelled feature table."""
-    return clean(wide_table(Tables(spark, tables_dir)))
+    return clean(stored_wide_table(spark, tables_dir))
 
 
 def clean_speed_zone(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Unknown speed codes replaced by the exact median of known zones."""
-    wide = exclude_value(wide_table(Tables(spark, tables_dir)), "day_of_week", R.DAY_INVALID)
+    wide = exclude_value(stored_wide_table(spark, tables_dir), "day_of_week", R.DAY_INVALID)
     speed = to_number(null_sentinels("speed_zone", R.SPEED_SENTINELS))
     readings = wide.select(KEY, speed.alias("speed_zone"))
     median = readings.agg(F.median("speed_zone")).first()[0]
@@ -224,7 +224,7 @@ def clean_speed_zone(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 def replace_police_code(spark: SparkSession, tables_dir: str) -> DataFrame:
     """The unknown police code replaced by the most frequent code (as text)."""
-    wide = exclude_value(wide_table(Tables(spark, tables_dir)), "day_of_week", R.DAY_INVALID)
+    wide = exclude_value(stored_wide_table(spark, tables_dir), "day_of_week", R.DAY_INVALID)
     mode = modes(wide, ["police_attended"]).first()["mode"]
     col = F.col("police_attended")
     if mode is not None:
@@ -233,7 +233,7 @@ def replace_police_code(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 
 def _bucket_input(spark, tables_dir):
-    wide = exclude_value(wide_table(Tables(spark, tables_dir)), "day_of_week", R.DAY_INVALID)
+    wide = exclude_value(stored_wide_table(spark, tables_dir), "day_of_week", R.DAY_INVALID)
     return wide.select(KEY, F.coalesce("road_type", F.lit(R.UNKNOWN)).alias("road_type"),
                        "dca_code")
 
