@@ -101,3 +101,28 @@ def test_cleaned_roles_match_recipe(spark):
     cleaned = Q.clean_wide_table(spark, data_dir("sf0.001"))
     num, cat = column_roles(cleaned, R.LABEL, exclude=[R.KEY])
     assert num == R.NUMERIC_FEATURES and cat == R.CATEGORICAL_FEATURES
+
+
+def test_separate_stages_reproduce_the_encoder(spark, tmp_path):
+    from pyspark.ml import Pipeline, PipelineModel
+    from rarecast.operators.encode import (
+        FeatureEncoder, IndicatorEncoder, MedianImputer, ModeImputer, Standardizer,
+    )
+    from rarecast.plans import recipe as R
+    cleaned = Q.clean_wide_table(spark, data_dir("sf0.001"))
+    train = cleaned.where(F.col("accident_no") < "T2018")
+    test = cleaned.where(F.col("accident_no") >= "T2018")
+    num, cat = R.NUMERIC_FEATURES, R.CATEGORICAL_FEATURES
+    stages = Pipeline(stages=[MedianImputer(inputCols=num), Standardizer(inputCols=num),
+                              ModeImputer(inputCols=cat), IndicatorEncoder(inputCols=cat)]).fit(train)
+    path = str(tmp_path / "stages")
+    stages.write().overwrite().save(path)
+    stages = PipelineModel.load(path)
+    parts = [F.array(*[F.col(c) for c in num])] + [F.col(f"{c}_indicators") for c in cat]
+    got = {r.accident_no: r.f for r in
+           stages.transform(test).select("accident_no", F.concat(*parts).alias("f")).collect()}
+    enc = FeatureEncoder(numericCols=num, categoricalCols=cat).fit(train)
+    exp = {r.accident_no: r.features for r in enc.transform(test).collect()}
+    assert got.keys() == exp.keys()
+    for k in got:
+        assert all(abs(a - b) < 1e-9 for a, b in zip(got[k], exp[k])) and len(got[k]) == len(exp[k])
