@@ -14,6 +14,8 @@ import argparse
 import json
 import logging
 
+from pyspark.sql import SparkSession
+
 from rarecast.plans import experiment, ingest, profiling
 from rarecast.session import build_session
 
@@ -29,7 +31,8 @@ def main(argv=None) -> None:
     parser.add_argument("--master", help="Spark master, for local runs")
     args = parser.parse_args(argv)
     logging.basicConfig(level=logging.INFO)
-    spark = build_session(args.master)
+    existing = SparkSession.getActiveSession()
+    spark = existing or build_session(args.master)
     exp = experiment.Experiment(spark, args.tables, out_dir=args.out)
     settings = json.loads(args.settings)
     if args.command == "wide":
@@ -47,7 +50,8 @@ def main(argv=None) -> None:
         if job is None or not callable(job):
             parser.error(f"unknown profiling job: {args.name}")
         job(spark, args.tables).show(100, truncate=False)
-    spark.stop()
+    if existing is None:
+        spark.stop()
 
 
 if __name__ == "__main__":

@@ -115,3 +115,11 @@ def test_hot_key_join_equals_plain_join(spark):
                      .select("id", "node_id", "name").collect()))
     exp = sorted(map(tuple, big.join(small, "node_id", "left").select("id", "node_id", "name").collect()))
     assert got == exp
+
+
+def test_command_line_profile(spark, capsys):
+    from rarecast.__main__ import main
+    main(["profile", data_dir("sf0.001"), "accidents_by_severity"])
+    out = capsys.readouterr().out
+    assert "n_accidents" in out and "severity" in out
+    assert spark.range(1).count() == 1
