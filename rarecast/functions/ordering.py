@@ -18,13 +18,6 @@ def asc_nulls_last(col: Column | str) -> list[Column]:
     return [c.isNull(), c]
 
 
-def row_key(*parts: list[Column]) -> list[Column]:
-    out: list[Column] = []
-    for p in parts:
-        out.extend(p)
-    return out
-
-
 def pick_min(order: list[Column], payload: list[str], name: str = "_pick") -> Column:
     """Aggregate that keeps the payload of the row with the smallest ``order``.
 

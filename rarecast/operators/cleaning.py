@@ -15,7 +15,9 @@ from pyspark.ml.util import DefaultParamsReadable, DefaultParamsWritable
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from rarecast.functions.parse import hour_of, month_of, parse_date, strict, strict_int, to_number, valid_time, year_of
+from rarecast.functions.parse import (
+    hour_of, month_of, parse_date, strict, strict_int, to_number, year_of,
+)
 from rarecast.operators.profile import top_values
 from rarecast.plans import recipe as R
 
@@ -53,9 +55,9 @@ def readings(df: DataFrame, strict_parse: bool = True) -> DataFrame:
 
     Codes become numbers (non-numeric text gives null), date and time give
     year, month and hour, speed sentinels become null and missing location
-    categories become ``UNKNOWN``. ``label`` holds the severity as an integer;
-    in strict mode a missing or non-integer severity, or a date or time that
-    does not parse, fails the query.
+    categories become ``UNKNOWN``. ``_severity_code`` holds the severity as an
+    integer; in strict mode a missing or non-integer severity, or a date or
+    time that does not parse, fails the query.
     """
     numeric_codes = ["accident_type", "day_of_week", "no_of_vehicles", "police_attended",
                      "road_geometry", "light_condition", "total_vehicles",
@@ -81,7 +83,7 @@ def readings(df: DataFrame, strict_parse: bool = True) -> DataFrame:
              F.coalesce(F.col("node_type"), F.lit(R.UNKNOWN)).alias("node_type"),
              F.coalesce(F.col("deg_urban_name"), F.lit(R.UNKNOWN)).alias("deg_urban_name"),
              F.coalesce(F.col("road_type"), F.lit(R.UNKNOWN)).alias("road_type"),
-             sev.alias("_severity_code"), F.col("day_of_week").alias("_day_code")]
+             sev.alias("_severity_code")]
     return df.select(*cols)
 
 

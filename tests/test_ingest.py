@@ -1,5 +1,4 @@
 import pytest
-from pyspark.sql import Row
 
 from oracle import assert_same, data_dir, duck
 from rarecast.operators.assemble import assemble_wide, latest_versions

@@ -82,7 +82,7 @@ def test_encoder_all_missing_numeric_column(spark):
 
 def test_column_operators(spark):
     from rarecast.operators.columns import (
-        column_roles, drop_columns, features_and_label, filter_equals, filter_missing,
+        column_roles, drop_columns, features_and_label, filter_equals, filter_missing, project,
     )
     df = spark.createDataFrame([("1", 2.0, "a", 1), ("0", None, None, 0)],
                                "day string, speed double, road string, severity int")
@@ -93,6 +93,7 @@ def test_column_operators(spark):
     assert drop_columns(df, ["road"]).columns == ["day", "speed", "severity"]
     assert filter_equals(df, "day", "1").count() == 1
     assert filter_missing(df, "road").count() == 1
+    assert project(df, {"day": "d", "speed": "s"}).columns == ["d", "s"]
 
 
 def test_cleaned_roles_match_recipe(spark):
