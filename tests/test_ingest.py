@@ -122,3 +122,20 @@ def test_command_line_profile(spark, capsys):
     out = capsys.readouterr().out
     assert "n_accidents" in out and "severity" in out
     assert spark.range(1).count() == 1
+
+
+def _read_schemas(df):
+    plan = df._jdf.queryExecution().executedPlan().toString()
+    import re
+    return re.findall(r"ReadSchema: (struct<[^>]*>)", plan)
+
+
+def test_scans_read_only_needed_columns(spark):
+    from rarecast.plans import profiling
+    folder = data_dir("sf0.001")
+    persons = _read_schemas(ingest.persons_per_accident(spark, folder))
+    assert persons == ["struct<accident_no:string,person_id:string>"]
+    vehicles = _read_schemas(ingest.vehicles_per_accident(spark, folder))
+    assert vehicles == ["struct<accident_no:string,vehicle_id:string,level_of_damage:string>"]
+    hot = _read_schemas(profiling.location_hotspots(spark, folder))
+    assert hot == ["struct<accident_no:string,node_id:bigint>"]
