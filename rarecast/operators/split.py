@@ -56,6 +56,12 @@ def split_quotas(counts: dict, test_share) -> dict:
 def stratified_split(df: DataFrame, label: str, key: str, test_share=0.2, seed: int = 42,
                      split_col: str = "split") -> DataFrame:
     """Add ``split`` ('train' or 'test') keeping each label's share in both parts."""
+    return split_with_sizes(df, label, key, test_share, seed, split_col)[0]
+
+
+def split_with_sizes(df: DataFrame, label: str, key: str, test_share=0.2, seed: int = 42,
+                     split_col: str = "split") -> tuple[DataFrame, dict]:
+    """``stratified_split`` plus the exact part sizes, known without another pass."""
     h = hash_order(key, seed)
     tagged = df.withColumn("_h", h).withColumn("_b", F.substring("_h", 1, BUCKET_DIGITS))
     # At most MAX_LABELS x 16^BUCKET_DIGITS rows reach the driver.
@@ -87,4 +93,6 @@ def stratified_split(df: DataFrame, label: str, key: str, test_share=0.2, seed:
             (F.col("_h") < last["_h"]) | ((F.col("_h") == last["_h"]) & (F.col(key) <= F.lit(last[key])))))
         is_test = is_test | (lab_match & within)
     out = tagged.withColumn(split_col, F.when(is_test, "test").otherwise("train"))
-    return out.drop("_h", "_b")
+    n_test = sum(quotas.values())
+    sizes = {"train": sum(counts.values()) - n_test, "test": n_test}
+    return out.drop("_h", "_b"), sizes

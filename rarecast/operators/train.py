@@ -32,7 +32,15 @@ WEIGHT = "weight"
 MAX_CLASSES = 1000
 
 
-def class_weights(df: DataFrame, label: str, mode) -> dict:
+def class_counts(df: DataFrame, label: str) -> dict:
+    """Rows per class label (at most MAX_CLASSES labels reach the driver)."""
+    counts = df.groupBy(label).agg(F.count(F.lit(1)).alias("n")).limit(MAX_CLASSES + 1).collect()
+    if len(counts) > MAX_CLASSES:
+        raise ValueError(f"{label} has more than {MAX_CLASSES} classes")
+    return {r[label]: r["n"] for r in counts}
+
+
+def weights_from_counts(counts: dict, mode) -> dict:
     """``balanced``: n / (classes x class count); a mapping passes through; None gives 1."""
     if mode is None:
         return {}
@@ -40,11 +48,15 @@ def class_weights(df: DataFrame, label: str, mode) -> dict:
         return {int(k): float(v) for k, v in mode.items()}
     if mode != "balanced":
         raise ValueError(f"unknown class_weight: {mode!r}")
-    counts = df.groupBy(label).agg(F.count(F.lit(1)).alias("n")).limit(MAX_CLASSES + 1).collect()
-    if len(counts) > MAX_CLASSES:
-        raise ValueError(f"{label} has more than {MAX_CLASSES} classes")
-    n = sum(r["n"] for r in counts)
-    return {r[label]: n / (len(counts) * r["n"]) for r in counts}
+    n = sum(counts.values())
+    return {k: n / (len(counts) * c) for k, c in counts.items()}
+
+
+def class_weights(df: DataFrame, label: str, mode) -> dict:
+    """Class weights of ``df`` for the given mode (see ``weights_from_counts``)."""
+    if mode is None or isinstance(mode, dict):
+        return weights_from_counts({}, mode)
+    return weights_from_counts(class_counts(df, label), mode)
 
 
 def weight_column(label: str, weights: dict) -> Column:
@@ -114,9 +126,11 @@ def estimator(settings: dict, label: str, weight_sum: float):
 
 def fit(train: DataFrame, settings: dict, label: str, keep: list[int] | None, n_features: int):
     """Fit the configured classifier; returns (model, display name, class weights)."""
-    weights = class_weights(train, label, settings.get("class_weight"))
+    counts = class_counts(train, label)
+    weights = weights_from_counts(counts, settings.get("class_weight"))
     rows = with_vector(train, keep, n_features).withColumn(WEIGHT, weight_column(label, weights))
-    weight_sum = rows.agg(F.sum(WEIGHT)).first()[0] or 1.0
+    # The weight total follows from the class counts; no extra pass is needed.
+    weight_sum = sum(c * weights.get(k, 1.0) for k, c in counts.items()) or 1.0
     est, name = estimator(settings, label, weight_sum)
     return est.fit(rows), name, weights
 

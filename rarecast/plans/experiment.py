@@ -169,8 +169,8 @@ class Experiment:
             cleaner.write().overwrite().save(f"{self.prepared}/cleaner")
             cleaner.transform(wide).write.mode("overwrite").parquet(f"{self.prepared}/cleaned")
             cleaned = self.spark.read.parquet(f"{self.prepared}/cleaned")
-            train, test, _ = prepare(self.spark, cleaned, self.prepared)
-            return {"train": train.count(), "test": test.count()}
+            _, _, _, sizes = prepare(self.spark, cleaned, self.prepared)
+            return sizes
         sizes = self._stage("prepare", f"{self.out}/_prepare_done", work)
         log.info("split sizes: %s", sizes)
         return self.splits()

@@ -19,7 +19,7 @@ from rarecast.operators.cleaning import (
 )
 from rarecast.operators.encode import FeatureEncoder, FeatureEncoderModel
 from rarecast.operators.profile import modes, top_values as ranked_top_values
-from rarecast.operators.split import stratified_split as split_rows
+from rarecast.operators.split import split_with_sizes, stratified_split as split_rows
 from rarecast.plans import recipe as R
 from rarecast.plans.ingest import current_accidents, stored_wide_table, with_current, with_wide
 from rarecast.session import fresh_folder
@@ -318,9 +318,9 @@ def prepare(spark: SparkSession, cleaned: DataFrame, out_dir: str, seed: int = 4
     """Split, fit the encoder on the training rows, encode and write both parts.
 
     Writes ``train/``, ``test/`` and ``encoder/`` under ``out_dir``; returns the
-    stored splits and the fitted encoder.
+    stored splits, the fitted encoder and the part sizes.
     """
-    split = split_rows(cleaned, R.LABEL, KEY, test_share, seed)
+    split, sizes = split_with_sizes(cleaned, R.LABEL, KEY, test_share, seed)
     split.write.mode("overwrite").parquet(f"{out_dir}/_split")
     split = spark.read.parquet(f"{out_dir}/_split")
     train = split.where(F.col("split") == "train")
@@ -332,14 +332,14 @@ def prepare(spark: SparkSession, cleaned: DataFrame, out_dir: str, seed: int = 4
         encoder.transform(rows).select(*cols).write.mode("overwrite").parquet(f"{out_dir}/{part}")
     train = spark.read.parquet(f"{out_dir}/train")
     test = spark.read.parquet(f"{out_dir}/test")
-    log.info("split sizes: train %d, test %d", train.count(), test.count())
-    return train, test, encoder
+    log.info("split sizes: train %d, test %d", sizes["train"], sizes["test"])
+    return train, test, encoder, sizes
 
 
 def prepare_training_data(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Split 80/20 by class, encode with train-fitted statistics, write both splits."""
     cleaned = cleaned_table(spark, tables_dir)
-    train, test, _ = prepare(spark, cleaned, fresh_folder(spark, "prepared"))
+    train, test, _, _ = prepare(spark, cleaned, fresh_folder(spark, "prepared"))
     return train.unionByName(test)
 
 
