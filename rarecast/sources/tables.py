@@ -11,6 +11,8 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import types as T
 
+from rarecast.sources.text import read_csv
+
 S = T.StringType()
 
 ACCIDENTS = T.StructType([
@@ -85,36 +87,51 @@ def nullable(schema: T.StructType) -> T.StructType:
     return T.StructType([T.StructField(f.name, f.dataType, True) for f in schema.fields])
 
 
-def table_path(folder: str, name: str) -> str:
-    return f"{folder.rstrip('/')}/{name}.parquet"
+FORMATS = ("parquet", "csv")
+
+
+def table_path(folder: str, name: str, fmt: str = "parquet") -> str:
+    return f"{folder.rstrip('/')}/{name}.{fmt}"
+
 
+def read_table(spark: SparkSession, folder: str, name: str, fmt: str = "parquet") -> DataFrame:
+    """Read one table from ``folder/<name>.<fmt>`` with its declared schema.
 
-def read_table(spark: SparkSession, folder: str, name: str) -> DataFrame:
-    """Read one table from ``folder/<name>.parquet`` with its declared schema."""
-    return spark.read.schema(nullable(SCHEMAS[name])).parquet(table_path(folder, name))
+    ``parquet`` files or folders are read directly. ``csv`` folders are read as
+    header-first text with the missing-value tokens of ``sources.text`` and
+    cast to the declared types.
+    """
+    schema = nullable(SCHEMAS[name])
+    if fmt == "parquet":
+        return spark.read.schema(schema).parquet(table_path(folder, name, fmt))
+    if fmt == "csv":
+        return read_csv(spark, table_path(folder, name, fmt), schema)
+    raise ValueError(f"unknown table format: {fmt!r} (expected one of {FORMATS})")
 
 
 class Tables:
-    """Lazy access to the crash tables stored as Parquet under one folder."""
+    """Lazy access to the crash tables stored under one folder, one format."""
 
-    def __init__(self, spark: SparkSession, folder: str):
+    def __init__(self, spark: SparkSession, folder: str, fmt: str = "parquet"):
         self.spark = spark
         self.folder = folder
+        self.fmt = fmt
 
     def __getattr__(self, name: str) -> DataFrame:
         if name in SCHEMAS:
-            return read_table(self.spark, self.folder, name)
+            return read_table(self.spark, self.folder, name, self.fmt)
         raise AttributeError(name)
 
     def __getitem__(self, name: str) -> DataFrame:
-        return read_table(self.spark, self.folder, name)
+        return read_table(self.spark, self.folder, name, self.fmt)
 
 
-def load_tables(spark: SparkSession, folder: str, names=None) -> dict[str, DataFrame]:
+def load_tables(spark: SparkSession, folder: str, names=None,
+                fmt: str = "parquet") -> dict[str, DataFrame]:
     """Read the named tables and register each as a temporary view for SQL."""
     out = {}
     for name in names or SCHEMAS:
-        df = read_table(spark, folder, name)
+        df = read_table(spark, folder, name, fmt)
         df.createOrReplaceTempView(name)
         out[name] = df
     return out

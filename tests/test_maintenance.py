@@ -51,3 +51,19 @@ def test_csv_keeps_awkward_text(spark, tmp_path):
 def test_upsert_result_does_not_depend_on_batches(spark, batches):
     folder = data_dir("sf0.001")
     assert_same(Q.upsert_wide_table(spark, folder, batches), duck(folder), Q.UPSERT_WIDE_TABLE_SQL)
+
+
+def test_tables_read_from_csv_equal_parquet(spark, tmp_path):
+    from rarecast.plans.ingest import wide_table
+    from rarecast.sources.tables import SCHEMAS, Tables, load_tables
+    from rarecast.sources.text import write_csv
+    parquet = Tables(spark, data_dir("sf0.001"))
+    folder = str(tmp_path / "csv_tables")
+    for name in SCHEMAS:
+        write_csv(parquet[name], f"{folder}/{name}.csv")
+    csv = Tables(spark, folder, "csv")
+    a = sorted(map(tuple, wide_table(parquet).collect()), key=str)
+    b = sorted(map(tuple, wide_table(csv).collect()), key=str)
+    assert a == b
+    views = load_tables(spark, folder, ["accidents"], "csv")
+    assert spark.sql("SELECT count(*) FROM accidents").first()[0] == views["accidents"].count()
