@@ -21,7 +21,8 @@ from concurrent.futures import ThreadPoolExecutor
 from pyspark.ml.classification import (
     GBTClassificationModel, LogisticRegressionModel, RandomForestClassificationModel,
 )
-from pyspark.ml.evaluation import BinaryClassificationEvaluator
+from pyspark.ml.evaluation import BinaryClassificationEvaluator, Evaluator
+from pyspark.ml.functions import vector_to_array
 from pyspark.ml.tuning import CrossValidator, ParamGridBuilder
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -437,6 +438,25 @@ def score_distribution(spark: SparkSession, tables_dir: str) -> DataFrame:
     return deciles(exp.scored(None), R.KEY)
 
 
+class FatalRecall(Evaluator):
+    """Recall of class 1 when the positive probability is at least ``threshold``."""
+
+    def __init__(self, labelCol: str = R.LABEL, threshold: float = 0.5):
+        super().__init__()
+        self.labelCol = labelCol
+        self.threshold = threshold
+
+    def _evaluate(self, dataset: DataFrame) -> float:
+        p = vector_to_array(F.col("probability")).getItem(1)
+        y = F.col(self.labelCol)
+        row = dataset.agg(F.count_if((y == 1) & (p >= self.threshold)).alias("tp"),
+                          F.count_if(y == 1).alias("pos")).first()
+        return row["tp"] / row["pos"] if row["pos"] else 0.0
+
+    def isLargerBetter(self) -> bool:
+        return True
+
+
 SEARCH_GRID = {
     "logistic_regression": {"C": [0.1, 1.0, 10.0]},
     "random_forest": {"n_estimators": [25, 50, 100]},
@@ -444,11 +464,13 @@ SEARCH_GRID = {
 
 
 def hyperparameter_search(spark: SparkSession, tables_dir: str, folds: int = 3,
-                          metric: str = "areaUnderROC") -> DataFrame:
+                          metric: str = "roc_auc") -> DataFrame:
     """Cross-validate penalty strength and tree counts on the training split.
 
-    Folds are a seeded split of the training rows; each setting's mean fold
-    AUC is reported and the best setting per model kind is flagged.
+    Folds are a seeded split of the training rows. Each setting's mean fold
+    score is reported, by ROC AUC (``metric='roc_auc'``) or by fatal recall at
+    the 0.5 inclusive threshold (``metric='recall_fatal'``), and the best
+    setting per model kind is flagged.
     """
     exp = Experiment(spark, tables_dir)
     train, _ = exp.prepare()
@@ -457,8 +479,14 @@ def hyperparameter_search(spark: SparkSession, tables_dir: str, folds: int = 3,
     rows_df = M.with_vector(train, None, n_features).withColumn(
         M.WEIGHT, M.weight_column(R.LABEL, weights))
     fold_weight = (rows_df.agg(F.sum(M.WEIGHT)).first()[0] or 1.0) * (folds - 1) / folds
-    evaluator = BinaryClassificationEvaluator(rawPredictionCol="rawPrediction", labelCol=R.LABEL,
-                                              weightCol=M.WEIGHT, metricName=metric)
+    if metric == "roc_auc":
+        evaluator = BinaryClassificationEvaluator(rawPredictionCol="rawPrediction",
+                                                  labelCol=R.LABEL, weightCol=M.WEIGHT,
+                                                  metricName="areaUnderROC")
+    elif metric == "recall_fatal":
+        evaluator = FatalRecall(R.LABEL, 0.5)
+    else:
+        raise ValueError(f"unknown metric: {metric}")
     out = []
     for model_kind, grid in SEARCH_GRID.items():
         (param, values), = grid.items()
@@ -474,9 +502,9 @@ def hyperparameter_search(spark: SparkSession, tables_dir: str, folds: int = 3,
         fitted = cv.fit(rows_df)
         best = max(range(len(values)), key=lambda i: (fitted.avgMetrics[i], -i))
         for i, v in enumerate(values):
-            out.append((name, param, float(v), float(fitted.avgMetrics[i]), i == best))
+            out.append((name, param, float(v), metric, float(fitted.avgMetrics[i]), i == best))
     return spark.createDataFrame(out, "model_name string, parameter string, value double, "
-                                      "cv_roc_auc double, best boolean")
+                                      "metric string, cv_score double, best boolean")
 
 
 def calibration_table(spark: SparkSession, tables_dir: str) -> DataFrame:

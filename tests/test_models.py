@@ -166,3 +166,11 @@ def test_calibration_and_drift_tables(spark, run):
 def ingest_rows(spark):
     from rarecast.plans.ingest import Tables, wide_table
     return wide_table(Tables(spark, data_dir("sf0.001"))).count()
+
+
+def test_fatal_recall_evaluator(spark):
+    from pyspark.ml.linalg import Vectors
+    rows = [(1, Vectors.dense([0.5, 0.5])), (1, Vectors.dense([0.8, 0.2])),
+            (0, Vectors.dense([0.1, 0.9])), (1, Vectors.dense([0.3, 0.7]))]
+    df = spark.createDataFrame(rows, ["severity", "probability"])
+    assert abs(X.FatalRecall().evaluate(df) - 2 / 3) < 1e-12
