@@ -3,7 +3,7 @@
 Each paragraph's digest is added to one cell in each of three parts of a small table. Subtracting the
 tables of two versions cancels the paragraphs they share. Cells left with a single digest give it
 away, and removing it from its other cells frees more (peeling). When a difference is too large for
-the table, a larger table is tried, and after the largest one the digests are compared directly.
+the table, a larger table is tried, and if that fails too the digests are compared directly.
 """
 
 from __future__ import annotations
@@ -11,15 +11,14 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
+from rarecast.llm.components import saved
 from rarecast.llm.corpus import read, whole_text
 
 PARTS = 3
-SIZES = (16, 64)
+SMALL = 16
 SWEEPS = 5
 LONG_LINE = 800
 
-CELL = "struct<n:int,key:bigint,check:bigint>"
-
 # Where lines are cut, by the length of the text up to which the pattern holds: short texts have few
 # sentences, so they are cut at every mark or every space.
 SENTENCE_END = r"(?<=[.!?][^ \n]{0,4}) "
@@ -42,73 +41,87 @@ def paragraph_digests(text: Column) -> Column:
     return F.array_distinct(F.transform(filled, lambda p: F.xxhash64(p)))
 
 
-def place(key: Column, part: Column, size: int) -> Column:
-    """Cell of a digest within one part: each part reads other bits of it."""
-    return F.pmod(F.call_function("shiftright", key, part * 20), F.lit(size)).cast("int")
-
-
-def cell(n: Column, key: Column, check: Column) -> Column:
-    return F.struct(n.cast("int").alias("n"), key.alias("key"), check.alias("check")).cast(CELL)
-
+def cells_of(digest: Column, size: Column, n: Column) -> Column:
+    """The digest's cell in each part, as an array of (cell, n, key, check, found).
 
-def sketch(digests: Column, size: int) -> Column:
-    """Cells of all parts in order: count, XOR of digests and XOR of their hashes."""
-    def filled(i: Column) -> Column:
-        own = F.filter(digests, lambda d: place(d, F.floor(i / size).cast("int"), size) == i % size)
-        return cell(F.size(own),
-                    F.aggregate(own, F.lit(0).cast("long"), lambda s, d: s.bitwiseXOR(d)),
-                    F.aggregate(own, F.lit(0).cast("long"), lambda s, d: s.bitwiseXOR(F.xxhash64(d))))
-
-    return F.transform(F.sequence(F.lit(0), F.lit(PARTS * size - 1)), filled)
+    Each part has ``size`` cells and reads other bits of the digest.
+    """
+    return F.array(*[F.struct(
+        (F.pmod(F.shiftright(digest, 20 * part), size) + part * size).cast("int").alias("cell"),
+        n.alias("n"), digest.alias("key"), F.xxhash64(digest).alias("check"), F.lit(0).alias("found"))
+        for part in range(PARTS)])
 
 
-def subtract(left: Column, right: Column) -> Column:
-    return F.zip_with(left, right, lambda a, b: cell(
-        a["n"] - b["n"], a["key"].bitwiseXOR(b["key"]), a["check"].bitwiseXOR(b["check"])))
+def summed(rows: DataFrame, *by: str) -> DataFrame:
+    """Cells with the sums of their counts and the XOR of their digests and of those' hashes."""
+    return rows.groupBy(*by, "cell").agg(
+        F.sum("n").cast("int").alias("n"), F.bit_xor("key").alias("key"), F.bit_xor("check").alias("check"),
+        F.sum("found").cast("int").alias("found"))
 
 
-def peel(cells: Column, size: int) -> Column:
-    """Number of digests recovered from a difference, or null if some remain.
+def difference(pairs: DataFrame) -> DataFrame:
+    """Cells of each pair's left sketch minus those of its right one.
 
-    One step takes the single digests of one part, so none is taken twice, out of all parts.
+    ``pairs`` has the digests ``left`` and ``right`` of (row, pair) and the ``size`` of a part. It is
+    partitioned by row, so neither this nor peeling moves any cell.
     """
-    def step(state: Column, turn: Column) -> Column:
-        part = turn % PARTS
-        single = F.filter(F.slice(state["cells"], part * size + 1, size), lambda c: (F.abs(c["n"]) == 1) & (
-            c["check"] == F.xxhash64(c["key"])))
-
-        def without(taken: Column) -> Column:
-            return F.transform(state["cells"], lambda c, i: F.aggregate(
-                F.filter(taken, lambda t: place(t["key"], F.floor(i / size).cast("int"), size) == i % size), c,
-                lambda s, t: cell(s["n"] - t["n"], s["key"].bitwiseXOR(t["key"]), s["check"].bitwiseXOR(t["check"]))))
+    signed = pairs.select("row", "pair", "size", F.explode(F.concat(*[F.transform(
+        side, lambda d, n=n: F.struct(d.alias("key"), F.lit(n).alias("n"))) for side, n in (("left", 1), ("right", -1))])))
+    cells = signed.select("row", "pair", "size", F.inline(cells_of(F.col("col.key"), F.col("size"), F.col("col.n"))))
+    return summed(cells, "row", "pair", "size")
 
-        removed = F.get(F.transform(F.array(single), lambda taken: F.when(F.size(taken) > 0, F.struct(
-            without(taken).alias("cells"), (state["found"] + F.size(taken)).alias("found"))).otherwise(state)), F.lit(0))
-        return removed.cast(f"struct<cells:array<{CELL}>,found:int>")
 
-    start = F.struct(cells.alias("cells"), F.lit(0).alias("found")).cast(f"struct<cells:array<{CELL}>,found:int>")
-    return F.aggregate(F.sequence(F.lit(0), F.lit(PARTS * SWEEPS - 1)), start, step, lambda end: F.when(
-        ~F.exists(end["cells"], lambda c: (c["n"] != 0) | (c["key"] != 0)), end["found"]))
+def peel(cells: DataFrame) -> DataFrame:
+    """(row, pair, different): digests recovered from a difference; null if some remain.
 
-
-def likeness(left: str, right: str, left_cells: str, right_cells: str) -> Column:
-    """Shared share of all paragraphs of two texts, from 0 to 1; 1 if both have none.
-
-    The columns hold the digests of both and their smallest sketches.
+    One step takes the single digests of one part, so none is taken twice, out of all parts. The cell
+    -1 counts them.
     """
-    a, b = F.col(left), F.col(right)
-    tries = [peel(subtract(F.col(left_cells), F.col(right_cells)), SIZES[0])]
-    tries += [peel(subtract(sketch(a, size), sketch(b, size)), size) for size in SIZES[1:]]
-    direct = F.size(a) + F.size(b) - 2 * F.size(F.array_intersect(a, b))
-    different = F.coalesce(*tries, direct)
-    either = (F.size(a) + F.size(b) + different) / 2
-    return F.when(either == 0, 1.0).otherwise((either - different) / either)
-
-
-def fingerprint(cells: Column) -> Column:
-    """A sketch as text: count and digests of each cell in hexadecimal."""
-    return F.array_join(F.transform(cells, lambda c: F.when(c["n"] == 0, "").otherwise(
-        F.concat(F.lower(F.hex(c["n"])), F.lit("-"), F.lower(F.hex(c["key"]))))), ".")
+    for turn in range(PARTS * SWEEPS):
+        single = ((F.abs("n") == 1) & (F.col("check") == F.xxhash64("key"))
+                  & (F.floor(F.col("cell") / F.col("size")) == turn % PARTS))
+        removed = F.concat(cells_of(F.col("key"), F.col("size"), -F.col("n")), F.array(F.struct(
+            F.lit(-1).alias("cell"), F.lit(0).alias("n"), F.lit(0).cast("long").alias("key"),
+            F.lit(0).cast("long").alias("check"), F.lit(1).alias("found"))))
+        itself = F.array(F.struct("cell", "n", "key", "check", "found"))
+        cells = summed(cells.where("n != 0 or key != 0 or found != 0").select(
+            "row", "pair", "size", F.inline(F.when(single, F.concat(itself, removed)).otherwise(itself))),
+            "row", "pair", "size")
+    return cells.groupBy("row", "pair").agg(F.when(
+        ~F.bool_or((F.col("n") != 0) | (F.col("key") != 0)), F.sum("found").cast("int")).alias("different"))
+
+
+def differences(pairs: DataFrame) -> DataFrame:
+    """(row, pair, different) for each pair of digest sets (row, pair, left, right).
+
+    Starts with small sketches. Pairs that do not peel get sketches with room for all their digests,
+    and what is left then is compared directly.
+    """
+    either = F.size("left") + F.size("right")
+    room = F.pow(2.0, F.ceil(F.log2(either * 0.6 + 8))).cast("int")
+    solved, rest = None, pairs
+    for size in (F.lit(SMALL), room):
+        dealt = rest.withColumn("size", size).repartition("row")
+        found = saved(peel(difference(dealt)).where("different is not null"))
+        solved = found if solved is None else solved.union(found)
+        rest = rest.join(found, ["row", "pair"], "left_anti")
+    return solved.union(rest.select(
+        "row", "pair", (either - 2 * F.size(F.array_intersect("left", "right"))).alias("different")))
+
+
+def fingerprints(texts: DataFrame) -> DataFrame:
+    """(row, fingerprint, edited_fingerprint): the small sketches as text.
+
+    Each filled cell is written as place, count and digests in hexadecimal.
+    """
+    dealt = texts.repartition("row").select("row", F.posexplode(F.array("text", "edited")).alias("version", "digests"))
+    single = dealt.select("row", "version", F.explode("digests").alias("digest"))
+    cells = summed(single.select("row", "version", F.inline(
+        cells_of(F.col("digest"), F.lit(SMALL), F.lit(1)))), "row", "version")
+    written = F.concat_ws("-", F.lpad(F.hex("cell"), 2, "0"), F.hex("n"), F.hex("key"))
+    return cells.groupBy("row").agg(*[
+        F.lower(F.array_join(F.array_sort(F.collect_list(F.when(F.col("version") == v, written))), ".")).alias(name)
+        for v, name in enumerate(("fingerprint", "edited_fingerprint"))])
 
 
 def with_next(docs: DataFrame, ranges: int | None = None) -> DataFrame:
@@ -145,15 +158,18 @@ def edited_likeness(docs: DataFrame, id_col: str = "doc_id", text_col: str = "te
     half = F.floor(n / 2).cast("int")
     versions = rows.select("id", n.cast("long").alias("n_chars"), "text", "next_text", F.concat(
         F.substring("text", F.lit(1), n - half), F.substring("next_text", F.lit(1), half)).alias("edited"))
-    digests = versions.select(
-        "id", "n_chars", F.sha2("edited", 256).alias("edited_sha256"),
-        *[paragraph_digests(F.col(c)).alias(c) for c in ("text", "edited", "next_text")])
-    cells = digests.select("*", *[sketch(F.col(c), SIZES[0]).alias(f"{c}_cells") for c in ("text", "edited", "next_text")])
-    return cells.select(
-        "id", "n_chars", "edited_sha256", fingerprint(F.col("text_cells")).alias("fingerprint"),
-        fingerprint(F.col("edited_cells")).alias("edited_fingerprint"),
-        likeness("text", "edited", "text_cells", "edited_cells").alias("near_edited"),
-        likeness("text", "next_text", "text_cells", "next_text_cells").alias("near_next"))
+    texts = saved(versions.select(
+        "id", "n_chars", F.sha2("edited", 256).alias("edited_sha256"), F.monotonically_increasing_id().alias("row"),
+        *[paragraph_digests(F.col(c)).alias(c) for c in ("text", "edited", "next_text")]))
+    pairs = texts.select("row", F.col("text").alias("left"), F.posexplode(F.array("edited", "next_text")).alias("pair", "right"))
+    either = (F.size("text") + F.size(F.when(F.col("pair") == 0, F.col("edited")).otherwise(F.col("next_text")))
+              + F.col("different")) / 2
+    alike = F.when(either == 0, 1.0).otherwise((either - F.col("different")) / either)
+    likeness = texts.join(differences(pairs), "row").groupBy("row").agg(
+        *[F.max(F.when(F.col("pair") == p, alike)).alias(name) for p, name in enumerate(("near_edited", "near_next"))])
+    return (texts.join(likeness, "row").join(fingerprints(texts), "row", "left").select(
+        "id", "n_chars", "edited_sha256", *[F.coalesce(c, F.lit("")).alias(c) for c in ("fingerprint", "edited_fingerprint")],
+        "near_edited", "near_next"))
 
 
 def document_fingerprints(spark: SparkSession, folder: str) -> DataFrame:
