@@ -16,7 +16,7 @@ from rarecast.llm.corpus import read, whole_text
 
 PARTS = 3
 SMALL = 16
-SWEEPS = 5
+SWEEPS = 3
 LONG_LINE = 800
 
 # Where lines are cut, by the length of the text up to which the pattern holds: short texts have few
