@@ -86,7 +86,8 @@ def document_credentials(spark: SparkSession, folder: str) -> DataFrame:
     """Credentials of every document; its source is the owner and the document the repository."""
     kinds = [kind for kind, *_ in (*BASE, ISSUED)]
     found = credential_spans(read(spark, folder, "documents"), "doc_id", "text", F.col("source"), F.col("doc_id"))
-    counts = [F.size(F.filter("base", lambda s, k=k: s["rank"] == k)).cast("long").alias(f"n_{kind}")
+    ranks = F.transform("base", lambda s: s["rank"])
+    counts = [(F.size(ranks) - F.size(F.array_remove(ranks, k))).cast("long").alias(f"n_{kind}")
               for k, (kind, *_) in enumerate(BASE)]
     return found.select(
         F.col("id").alias("doc_id"), *counts, F.sha2(joined(F.col("base"), kinds), 256).alias("base_sha256"),

@@ -65,8 +65,10 @@ def difference(pairs: DataFrame) -> DataFrame:
     ``pairs`` has the digests ``left`` and ``right`` of (row, pair) and the ``size`` of a part. It is
     partitioned by row, so neither this nor peeling moves any cell.
     """
-    signed = pairs.select("row", "pair", "size", F.explode(F.concat(*[F.transform(
-        side, lambda d, n=n: F.struct(d.alias("key"), F.lit(n).alias("n"))) for side, n in (("left", 1), ("right", -1))])))
+    def counted(side: str, n: int) -> Column:
+        return F.transform(side, lambda d: F.struct(d.alias("key"), F.lit(n).alias("n")))
+
+    signed = pairs.select("row", "pair", "size", F.explode(F.concat(counted("left", 1), counted("right", -1))))
     cells = signed.select("row", "pair", "size", F.inline(cells_of(F.col("col.key"), F.col("size"), F.col("col.n"))))
     return summed(cells, "row", "pair", "size")
 

@@ -210,7 +210,8 @@ def document_personal_data(spark: SparkSession, folder: str) -> DataFrame:
     docs = read(spark, folder, "documents")
     find = span_finder(spark, learned_patterns(docs))
     found = docs.select("doc_id", find(whole_text()).alias("found")).select("doc_id", "found.*")
-    counts = [F.size(F.filter("strict", lambda s, k=k: s["kind"] == k)).cast("long").alias(f"n_{kind}")
+    kinds = F.transform("strict", lambda s: s["kind"])
+    counts = [(F.size(kinds) - F.size(F.array_remove(kinds, k))).cast("long").alias(f"n_{kind}")
               for k, kind in enumerate(KINDS)]
     return found.select("doc_id", *counts, F.sha2(joined(F.col("strict")), 256).alias("base_sha256"),
                         joined(F.col("spans")).alias("spans"))
