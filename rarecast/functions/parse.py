@@ -12,8 +12,11 @@ from pyspark.sql import Column
 from pyspark.sql import functions as F
 
 # Full-text patterns of a valid date and a valid time of day.
-DATE_PATTERN = r"^[0-9]{4}-[0-9]{2}-[0-9]{2}$"
-TIME_PATTERN = r"^([01]?[0-9]|2[0-3]):[0-5][0-9]:[0-5][0-9]\.[0-9]{1,9}$"
+DATE_PATTERN = r"\A[0-9]{4}-[0-9]{2}-[0-9]{2}\z"
+TIME_PATTERN = r"\A([01]?[0-9]|2[0-3]):[0-5][0-9]:[0-5][0-9]\.[0-9]{1,9}\z"
+# The same with a two-digit hour, as records must state it.
+FULL_TIME_PATTERN = r"\A([01][0-9]|2[0-3]):[0-5][0-9]:[0-5][0-9]\.[0-9]{1,9}\z"
+NUMBER_PATTERN = r"\A\s*[+-]?([0-9]+\.?[0-9]*|\.[0-9]+)([eE][+-]?[0-9]+)?\s*\z"
 
 
 def _c(col) -> Column:
@@ -62,5 +65,5 @@ def strict_int(col, what: str = "integer") -> Column:
 
 def to_number(col) -> Column:
     """Lenient numeric reading: text that is not a number (or NaN) becomes null."""
-    d = _c(col).cast("string").try_cast("double")
-    return F.when(~F.isnan(d), d)
+    text = _c(col).cast("string")
+    return F.when(text.rlike(NUMBER_PATTERN), text.try_cast("double"))

@@ -32,6 +32,19 @@ def null_sentinels(col, codes) -> Column:
     return F.when(~c.isin(list(codes)), c)
 
 
+def known_speed(col="speed_zone") -> Column:
+    """The speed limit as a number; the codes for an unknown one become null."""
+    return null_sentinels(to_number(col), [float(code) for code in R.SPEED_SENTINELS])
+
+
+def checked_weekday(df: DataFrame, strict_parse: bool) -> DataFrame:
+    """Drop rows with the invalid weekday code, after checking the severity of all rows."""
+    if not strict_parse:
+        return exclude_value(df, "day_of_week", R.DAY_INVALID)
+    valid_day = ~F.col("day_of_week").eqNullSafe(F.lit(R.DAY_INVALID))
+    return df.where(F.when(strict_int("severity", "severity").isNotNull(), valid_day))
+
+
 def replace_code(col, code, value) -> Column:
     c = F.col(col) if isinstance(col, str) else col
     return F.when(c == F.lit(code), F.lit(value)).otherwise(c)
@@ -76,7 +89,7 @@ def readings(df: DataFrame, strict_parse: bool = True) -> DataFrame:
         year, month, hour = year_of(date), month_of(date), hour_of(time)
     cols = [F.col(R.KEY)]
     cols += [to_number(c).alias(c) for c in numeric_codes]
-    cols += [to_number(null_sentinels("speed_zone", R.SPEED_SENTINELS)).alias("speed_zone"),
+    cols += [known_speed().alias("speed_zone"),
              year.cast("double").alias("year"), month.cast("double").alias("month"),
              hour.cast("double").alias("hour"),
              F.col("dca_code"),
@@ -126,7 +139,7 @@ class CleanerModel(Model, _CleanerParams, DefaultParamsReadable, DefaultParamsWr
     def _transform(self, df: DataFrame) -> DataFrame:
         strict_parse = self.getOrDefault(self.strictParse)
         if self.getOrDefault(self.dropInvalidDay):
-            df = exclude_value(df, "day_of_week", R.DAY_INVALID)
+            df = checked_weekday(df, strict_parse)
         r = readings(df, strict_parse)
         speed_m = self.getOrDefault(self.speedMedian)
         damage_m = self.getOrDefault(self.damageMedian)
@@ -144,7 +157,7 @@ class CleanerModel(Model, _CleanerParams, DefaultParamsReadable, DefaultParamsWr
         }
         label = binary_label("_severity_code").alias(R.LABEL)
         if not strict_parse:
-            label = F.when(F.col("_severity_code").isNotNull(),
+            label = F.when(F.col("_severity_code").isin([int(code) for code in R.SEVERITY_CODES]),
                            binary_label("_severity_code")).alias(R.LABEL)
         cols = [F.col(R.KEY)]
         cols += [out.get(c, F.col(c)).cast("double").alias(c) for c in R.NUMERIC_FEATURES]
@@ -163,7 +176,7 @@ class Cleaner(Estimator, _CleanerParams, DefaultParamsReadable, DefaultParamsWri
 
     def _fit(self, df: DataFrame) -> CleanerModel:
         if self.getOrDefault(self.dropInvalidDay):
-            df = exclude_value(df, "day_of_week", R.DAY_INVALID)
+            df = checked_weekday(df, self.getOrDefault(self.strictParse))
         r = readings(df, strict_parse=self.getOrDefault(self.strictParse))
         stats = r.agg(F.median("speed_zone").alias("s"), F.median("max_vehicle_damage").alias("d"),
                       F.mode("police_attended", True).alias("p"),

@@ -118,20 +118,13 @@ class FeatureEncoder(Estimator, _EncoderParams, DefaultParamsReadable, DefaultPa
         super().__init__()
         self._set(**{k: v for k, v in self._input_kwargs.items() if v is not None})
 
-    # One-hot encoding needs bounded vocabularies; more distinct values than
-    # this over all categorical columns is an error rather than a huge vector.
-    MAX_CATEGORIES = 100_000
-
     def _vocabularies(self, df: DataFrame, cols: list[str]) -> dict[str, list[tuple[str, int]]]:
         """Distinct non-null values with their counts, per categorical column (one pass)."""
         if not cols:
             return {}
         long = df.select(*[F.col(c).cast("string").alias(c) for c in cols]).unpivot(
             [], cols, "_col", "_val").where(F.col("_val").isNotNull())
-        rows = (long.groupBy("_col", "_val").agg(F.count(F.lit(1)).alias("_n"))
-                .limit(self.MAX_CATEGORIES + 1).collect())
-        if len(rows) > self.MAX_CATEGORIES:
-            raise ValueError(f"more than {self.MAX_CATEGORIES} categories to encode")
+        rows = long.groupBy("_col", "_val").agg(F.count(F.lit(1)).alias("_n")).collect()
         out: dict[str, list[tuple[str, int]]] = {}
         for r in rows:
             out.setdefault(r["_col"], []).append((r["_val"], r["_n"]))

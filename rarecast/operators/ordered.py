@@ -18,7 +18,7 @@ from pyspark.sql import functions as F
 def _ranges(df: DataFrame, lead: str, n_ranges: int) -> list[float]:
     probs = [i / n_ranges for i in range(1, n_ranges)]
     qs = df.agg(F.percentile_approx(F.col(lead).cast("double"), probs, 10_000).alias("q")).first()["q"]
-    cuts = sorted({float(q) for q in (qs or []) if q is not None})
+    cuts = sorted({float(q) for q in (qs or []) if q is not None}) or [0.0]
     return [float("-inf")] + cuts + [float("inf")]
 
 

@@ -24,8 +24,6 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 BUCKET_DIGITS = 4
-# A stratified split is for class labels; more distinct labels is an error.
-MAX_LABELS = 100
 
 
 def hash_order(key: str, seed: int) -> Column:
@@ -64,11 +62,8 @@ def split_with_sizes(df: DataFrame, label: str, key: str, test_share=0.2, seed:
     """``stratified_split`` plus the exact part sizes, known without another pass."""
     h = hash_order(key, seed)
     tagged = df.withColumn("_h", h).withColumn("_b", F.substring("_h", 1, BUCKET_DIGITS))
-    # At most MAX_LABELS x 16^BUCKET_DIGITS rows reach the driver.
-    per_bucket = (tagged.groupBy(label, "_b").agg(F.count(F.lit(1)).alias("n"))
-                  .limit(MAX_LABELS * 16 ** BUCKET_DIGITS + 1).collect())
-    if len({r[label] for r in per_bucket}) > MAX_LABELS:
-        raise ValueError(f"{label} has more than {MAX_LABELS} classes")
+    # At most 16^BUCKET_DIGITS rows per label reach the driver.
+    per_bucket = tagged.groupBy(label, "_b").agg(F.count(F.lit(1)).alias("n")).collect()
     counts: dict = {}
     buckets: dict = {}
     for row in per_bucket:

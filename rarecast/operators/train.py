@@ -27,17 +27,11 @@ log = logging.getLogger(__name__)
 FEATURES = "features"
 VECTOR = "features_vec"
 WEIGHT = "weight"
-# Class weights are computed per label; more labels than this means the label
-# column is not a class label.
-MAX_CLASSES = 1000
 
 
 def class_counts(df: DataFrame, label: str) -> dict:
-    """Rows per class label (at most MAX_CLASSES labels reach the driver)."""
-    counts = df.groupBy(label).agg(F.count(F.lit(1)).alias("n")).limit(MAX_CLASSES + 1).collect()
-    if len(counts) > MAX_CLASSES:
-        raise ValueError(f"{label} has more than {MAX_CLASSES} classes")
-    return {r[label]: r["n"] for r in counts}
+    """Rows per class label."""
+    return {r[label]: r["n"] for r in df.groupBy(label).agg(F.count(F.lit(1)).alias("n")).collect()}
 
 
 def weights_from_counts(counts: dict, mode) -> dict:

@@ -227,11 +227,14 @@ class Experiment:
         settings = settings_with_defaults(settings)
         info = self.fit(settings)
         threshold = float(settings["threshold"])
-        scored = self.scored(settings)
         try:
-            row = E.evaluate(scored, "label", "score", threshold).first()
+            return self._report(info, settings, threshold, log_run, show)
         except Exception as e:
             raise StageError("evaluate", e) from e
+
+    def _report(self, info: dict, settings: dict, threshold: float, log_run: bool, show: bool) -> dict:
+        scored = self.scored(settings)
+        row = E.evaluate(scored, "label", "score", threshold).first()
         metrics = {
             "recall_fatal": round(row["recall"], 4),
             "precision_fatal": round(row["precision"], 4),
@@ -241,14 +244,10 @@ class Experiment:
             "threshold": threshold,
         }
         if show:
-            print(f"\n{info['model_name']} at threshold {threshold}")
-            print("                 Predicted Non-Fatal   Predicted Fatal")
-            print(f"Actual Non-Fatal       {row['tn']:<10}        {row['fp']}")
-            print(f"Actual Fatal           {row['fn']:<10}        {row['tp']}")
+            print(f"{info['model_name']}, threshold {threshold}")
             pred = scored.withColumn("prediction", E.predict(F.col("score"), threshold))
-            for r in E.classification_report(pred, "label", "prediction", R.CLASS_NAMES).collect():
-                print(f"{r.row_name:>14} {r.precision if r.precision is not None else '':>10} "
-                      f"{r.recall if r.recall is not None else '':>10} {r.f1:>10.4f} {r.support:>8}")
+            E.confusion_matrix(pred, "label", "prediction").show()
+            E.classification_report(pred, "label", "prediction", R.CLASS_NAMES).show()
         if log_run:
             A.append_run(self.spark, f"{self.out}/runs", info["model_name"], metrics,
                          settings.get("drop_columns") or [], info["parameters"],
@@ -368,6 +367,7 @@ def score_rows(exp: "Experiment", wide: DataFrame, settings: dict | None = None)
     kept, the saved statistics fill gaps, and the label is null when the
     severity is not a valid integer.
     """
+    chosen = settings or {}
     settings = settings_with_defaults(settings)
     info = exp.fit(settings)
     cleaner = exp.cleaner().scoring()
@@ -375,7 +375,7 @@ def score_rows(exp: "Experiment", wide: DataFrame, settings: dict | None = None)
     model = exp.model(settings)
     encoded = encoder.transform(cleaner.transform(wide))
     scored = M.score(model, encoded, info["keep"], info["n_features"])
-    threshold = float(settings["threshold"])
+    threshold = float(chosen.get("threshold", info["settings"]["threshold"]))
     return scored.select(R.KEY, F.col(R.LABEL).cast("int").alias("label"), "score",
                          E.predict(F.col("score"), threshold).alias("prediction"))
 

@@ -13,9 +13,9 @@ from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
-from rarecast.functions.parse import strict_int, to_number
+from rarecast.functions.parse import strict_int
 from rarecast.operators.cleaning import (
-    Cleaner, CleanerModel, binary_label, bucket_rare, exclude_value, null_sentinels, replace_code,
+    Cleaner, CleanerModel, binary_label, bucket_rare, exclude_value, known_speed, replace_code,
 )
 from rarecast.operators.encode import FeatureEncoder, FeatureEncoderModel
 from rarecast.operators.profile import modes, top_values as ranked_top_values
@@ -44,7 +44,7 @@ readings AS (
     {_NUM.format(c='police_attended')} AS police_attended,
     {_NUM.format(c='road_geometry')} AS road_geometry,
     {_NUM.format(c='light_condition')} AS light_condition,
-    CASE WHEN speed_zone IN ('777', '888', '999') THEN NULL ELSE {_NUM.format(c='speed_zone')} END AS speed_zone,
+    CASE WHEN {_NUM.format(c='speed_zone')} NOT IN (777, 888, 999) THEN {_NUM.format(c='speed_zone')} END AS speed_zone,
     {_NUM.format(c='total_vehicles')} AS total_vehicles,
     {_NUM.format(c='max_vehicle_damage')} AS max_vehicle_damage,
     {_NUM.format(c='total_persons')} AS total_persons,
@@ -215,7 +215,7 @@ def clean_wide_table(spark: SparkSession, tables_dir: str) -> DataFrame:
 def clean_speed_zone(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Unknown speed codes replaced by the exact median of known zones."""
     wide = exclude_value(stored_wide_table(spark, tables_dir), "day_of_week", R.DAY_INVALID)
-    speed = to_number(null_sentinels("speed_zone", R.SPEED_SENTINELS))
+    speed = known_speed()
     readings = wide.select(KEY, speed.alias("speed_zone"))
     median = readings.agg(F.median("speed_zone")).first()[0]
     return readings.select(KEY, F.coalesce("speed_zone", F.lit(median).cast("double"))

@@ -8,14 +8,13 @@ that states the same result over the raw tables.
 
 from __future__ import annotations
 
-import math
-
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from rarecast.functions.parse import hour_of, month_of, to_number, year_of
 from rarecast.operators import profile as P
 from rarecast.operators.assemble import WIDE_COLUMNS, decode
+from rarecast.operators.cleaning import known_speed
 from rarecast.plans import recipe as R
 from rarecast.plans.ingest import current_accidents, wide_table, with_current, with_wide
 from rarecast.sources.tables import ACCIDENTS, LOOKUP_MAX_ROWS, Tables
@@ -455,35 +454,20 @@ def severity_shares(spark: SparkSession, tables_dir: str) -> DataFrame:
     return counts.select(R.LABEL, "n", (100.0 * F.col("n") / F.sum("n").over(Window.partitionBy())).alias("pct"))
 
 
-def scale_of(accidents: DataFrame) -> float:
-    """Data scale: distinct accidents over one unit, to one significant figure."""
-    n = accidents.agg(F.count_distinct(KEY)).first()[0]
-    raw = n / R.ACCIDENTS_PER_SCALE_UNIT
-    if raw <= 0:
-        return 0.0
-    digits = -int(math.floor(math.log10(raw)))
-    return round(raw, digits)
-
-
 def frequent_values(df: DataFrame, col: str, more_than: float) -> DataFrame:
     """Non-null values of ``col`` seen strictly more than ``more_than`` times."""
     counts = df.where(F.col(col).isNotNull()).groupBy(col).agg(F.count(F.lit(1)).alias("n"))
     return counts.where(F.col("n") > F.lit(more_than)).orderBy(F.col("n").desc(), col)
 
 
-def frequent_road_types(spark: SparkSession, tables_dir: str,
-                        more_than: float | None = None) -> DataFrame:
-    """Road types seen more than ``more_than`` times (default 1000 per unit of scale)."""
-    t = Tables(spark, tables_dir)
-    if more_than is None:
-        more_than = 1000 * scale_of(t.accidents)
-    return frequent_values(wide_table(t), "road_type", more_than)
+def frequent_road_types(spark: SparkSession, tables_dir: str, more_than: int = 1000) -> DataFrame:
+    """Road types seen more than ``more_than`` times."""
+    return frequent_values(wide_table(Tables(spark, tables_dir)), "road_type", more_than)
 
 
-def frequent_road_types_sql(more_than: float) -> str:
-    return with_wide(f"""
+FREQUENT_ROAD_TYPES_SQL = with_wide("""
 SELECT road_type, count(*) AS n FROM wide WHERE road_type IS NOT NULL
-GROUP BY road_type HAVING count(*) > {more_than} ORDER BY n DESC, road_type""")
+GROUP BY road_type HAVING count(*) > 1000 ORDER BY n DESC, road_type""")
 
 
 COVERAGE_CUTS = [("lga_name", 10), ("dca_code", 10), ("road_type", 10), ("dca_code", 25)]
@@ -578,7 +562,7 @@ MEDIAN_COLUMNS = ["speed_zone", "max_vehicle_damage", "no_of_vehicles", "total_v
 
 _NUM_SQL = ("CASE WHEN isnan(TRY_CAST(CAST({c} AS VARCHAR) AS DOUBLE)) THEN NULL "
             "ELSE TRY_CAST(CAST({c} AS VARCHAR) AS DOUBLE) END")
-_SPEED_NUM_SQL = ("CASE WHEN speed_zone IN ('777', '888', '999') THEN NULL ELSE "
+_SPEED_NUM_SQL = ("CASE WHEN TRY_CAST(speed_zone AS DOUBLE) IN (777, 888, 999) THEN NULL ELSE "
                   + _NUM_SQL.format(c="speed_zone") + " END")
 
 COLUMN_MEDIANS_SQL = with_wide(" UNION ALL ".join(
@@ -588,8 +572,7 @@ COLUMN_MEDIANS_SQL = with_wide(" UNION ALL ".join(
 
 def numeric_readings(wide: DataFrame) -> DataFrame:
     """The median columns read as numbers, speed sentinels made missing."""
-    speed = F.when(~F.col("speed_zone").isin(R.SPEED_SENTINELS), F.col("speed_zone"))
-    return wide.select(speed.alias("speed_zone"),
+    return wide.select(known_speed().alias("speed_zone"),
                        *[c for c in MEDIAN_COLUMNS if c != "speed_zone"])
 
 

@@ -43,8 +43,6 @@ FEATURES = NUMERIC_FEATURES + CATEGORICAL_FEATURES
 SEVERITY_CODES = ["1", "2", "3", "4"]
 DAY_CODES = ["1", "2", "3", "4", "5", "6", "7"]
 
-# One unit of data scale holds about this many distinct accidents.
-ACCIDENTS_PER_SCALE_UNIT = 2_000_000
 
 # Experiment settings used when none are given.
 DEFAULT_SETTINGS = {

@@ -16,28 +16,20 @@ from rarecast.plans.ingest import current_accidents, wide_table
 from rarecast.plans.profiling import MEDIAN_COLUMNS, numeric_readings
 from rarecast.sources.tables import Tables
 
-# Distinct-count estimates below this are recounted exactly; such columns have
-# few values, so the exact count is cheap.
-EXACT_BELOW = 1000
+SKETCH_SIZE = 14
 
 
-def approx_distinct_counts(df: DataFrame, cols: list[str], rsd: float = 0.01) -> DataFrame:
-    """HyperLogLog distinct counts, made exact for low-cardinality columns.
+def approx_distinct_counts(df: DataFrame, cols: list[str], size: int = SKETCH_SIZE) -> DataFrame:
+    """Distinct non-null values per column by theta sketches, in one pass.
 
-    The columns are unpivoted and grouped by column name, so one sketch
-    expression serves every column (a sketch per column in a single
-    aggregation would put thousands of buffer fields into the plan).
+    A sketch holds 2^``size`` hashes and is exact for columns with fewer values.
     """
     long = P.unpivot_values(df, cols).where(F.col(P.VALUE).isNotNull())
-    est = {r[0]: r[1] for r in long.groupBy(P.NAME).agg(
-        F.approx_count_distinct(P.VALUE, rsd)).collect()}
-    small = [c for c in cols if est.get(c, 0) < EXACT_BELOW]
-    if small:
-        exact = long.where(F.col(P.NAME).isin(small)).groupBy(P.NAME).agg(
-            F.count_distinct(P.VALUE)).collect()
-        est.update({r[0]: r[1] for r in exact})
-    return df.sparkSession.createDataFrame([(c, int(est.get(c, 0))) for c in cols],
-                                           "column_name string, n_distinct_approx bigint")
+    found = long.groupBy(P.NAME).agg(F.theta_sketch_estimate(
+        F.theta_sketch_agg(P.VALUE, size)).alias("n_distinct_approx"))
+    names = df.sparkSession.createDataFrame([(c,) for c in cols], f"{P.NAME} string")
+    return names.join(found, P.NAME, "left").select(
+        P.NAME, F.coalesce("n_distinct_approx", F.lit(0)).cast("bigint").alias("n_distinct_approx"))
 
 
 def approx_cardinality(spark: SparkSession, tables_dir: str) -> DataFrame:

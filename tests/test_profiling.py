@@ -52,13 +52,7 @@ def test_profiling_jobs_match_sql(spark, scale):
 def test_frequent_road_types(spark, more_than):
     folder = data_dir("sf0.01")
     assert_same(Q.frequent_road_types(spark, folder, more_than), duck(folder),
-                Q.frequent_road_types_sql(more_than), ordered=True)
-
-
-def test_scale_of(spark):
-    from rarecast.sources.tables import Tables
-    assert Q.scale_of(Tables(spark, data_dir("sf0.01")).accidents) == 0.01
-    assert Q.scale_of(Tables(spark, data_dir("sf0.001")).accidents) == 0.001
+                Q.FREQUENT_ROAD_TYPES_SQL.replace("> 1000", f"> {more_than}"), ordered=True)
 
 
 def test_small_profiles(spark):
