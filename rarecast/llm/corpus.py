@@ -24,7 +24,7 @@ class Memo(dict):
     Beyond ``limit`` entries the memo starts again from ``known``, so its memory stays bounded.
     """
 
-    def __init__(self, function: Callable, limit: int = 500_000, known: dict | None = None):
+    def __init__(self, function: Callable, limit: int = 300_000, known: dict | None = None):
         super().__init__(known or {})
         self.function, self.limit, self.known = function, limit, known or {}
 

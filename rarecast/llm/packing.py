@@ -50,7 +50,8 @@ def pack(docs: DataFrame, id_col: str = "doc_id", text_col: str = "text", length
                           d -> struct(doc_tokens - (doc_tokens & (2 * d - 1)) as start, d as length))),
             p -> struct(p.start as start, p.length as length,
                         substring(ids, int(p.start * 4 + 1), int(p.length * 4)) as ids))""").alias("pieces"))
-    return (pieces.select("doc_id", "doc_tokens", F.inline("pieces"))
+    # The outer form adds no filter on the pieces, which would encode every text a second time.
+    return (pieces.select("doc_id", "doc_tokens", F.inline_outer("pieces"))
             .withColumn("sequence_id", F.monotonically_increasing_id())
             .withColumn("offset", F.lit(0).cast("long")))
 
