@@ -8,7 +8,6 @@ from __future__ import annotations
 
 import functools
 import os
-import unicodedata
 from array import array
 from pathlib import Path
 
@@ -53,7 +52,8 @@ class WordEncoder:
         self.ids = Memo(self.encode)
 
     def _piece(self, piece: str) -> bytes:
-        tokens = self.tokenizer.model.tokenize("".join(self.letters[b] for b in piece.encode()))
+        written = piece if piece.isascii() else "".join(self.letters[b] for b in piece.encode())
+        tokens = self.tokenizer.model.tokenize(written)
         return array("I", [t.id for t in tokens]).tobytes()
 
     def encode(self, word: str) -> bytes:
@@ -61,8 +61,8 @@ class WordEncoder:
         if "<|" in word or not PLAIN.fullmatch(word):
             ids = self.tokenizer.encode(word, add_special_tokens=False).ids
             return array("I", ids).tobytes()
-        lower = "".join(c.lower() for c in unicodedata.normalize("NFC", word))
-        return b"".join(map(self.pieces.__getitem__, PIECES.findall(lower)))
+        # Plain words are in normal form C already.
+        return b"".join(map(self.pieces.__getitem__, PIECES.findall(word.lower())))
 
     def encode_text(self, text: str) -> bytes:
         return b"".join(map(self.ids.__getitem__, words(text)))
