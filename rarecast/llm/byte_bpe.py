@@ -10,6 +10,7 @@ from __future__ import annotations
 import base64
 import functools
 import os
+import re
 from array import array
 from collections.abc import Iterator
 from pathlib import Path
@@ -28,6 +29,10 @@ VOCABULARY = "byte_bpe_multi_50k.tiktoken"
 SPLIT = regex.compile(
     r"""'s|'t|'re|'ve|'m|'ll|'d| ?\p{L}+| ?\p{N}+| ?[^\s\p{L}\p{N}]+|\s+(?!\S)|\s+""")
 
+# The same pattern where all characters are ASCII, for the faster standard module.
+ASCII_SPLIT = re.compile(
+    r"""'s|'t|'re|'ve|'m|'ll|'d| ?[A-Za-z]+| ?[0-9]+| ?[^\sA-Za-z0-9]+|\s+(?!\S)|\s+""", re.ASCII)
+
 MEMO_LENGTH = 64
 
 
@@ -43,6 +48,7 @@ class ByteEncoder:
         pairs = (line.split() for line in content.splitlines() if line)
         self.ranks = {base64.b64decode(token): int(rank) for token, rank in pairs}
         self.tokens = {rank: token for token, rank in self.ranks.items()}
+        self.sizes = {rank: len(token) for rank, token in self.tokens.items()}
         self.parts: dict[int, tuple[int, int]] = {}
         self.merged: dict[tuple[int, int], int] = {}
         self.fits = Memo(lambda pair: self.border_holds(*pair))
@@ -53,7 +59,7 @@ class ByteEncoder:
             self.automaton.add_word(self.tokens[rank].decode("latin-1"), (len(self.tokens[rank]), rank))
         self.automaton.make_automaton()
         self.shorter = {r: self._longest_prefix(self.tokens[r], reachable) for r in reachable}
-        self.pieces = Memo(self.encode_piece)
+        self.pieces = Memo(self.encode_piece, longest=MEMO_LENGTH)
 
     def _find_merges(self) -> None:
         """The last merge that makes each token, found in rank order from those before it."""
@@ -92,27 +98,30 @@ class ByteEncoder:
         data = piece.encode()
         if data in self.ranks:
             return array("I", [self.ranks[data]]).tobytes()
-        longest = [(0, 0)] * len(data)
+        longest = [0] * len(data)
         for end, (size, rank) in self.automaton.iter(data.decode("latin-1")):
-            longest[end - size + 1] = size, rank
+            longest[end - size + 1] = rank
+        longest.append(None)
+        sizes, fits, shorter = self.sizes, self.fits, self.shorter
         ids: list[int] = []
-        dead, at, token = set(), 0, longest[0][1]
+        dead, at, token, last = set(), 0, longest[0], None
         while at < len(data):
-            while token is not None and (at + len(self.tokens[token]) in dead or ids and not self.fits[ids[-1], token]):
-                token = self.shorter[token]
+            while token is not None and (last is not None and not fits[last, token] or at + sizes[token] in dead):
+                token = shorter[token]
             if token is None:
                 dead.add(at)
                 token = ids.pop()
-                at -= len(self.tokens[token])
+                at -= sizes[token]
+                last = ids[-1] if ids else None
             else:
                 ids.append(token)
-                at += len(self.tokens[token])
-                token = longest[at][1] if at < len(data) else None
+                at += sizes[token]
+                last, token = token, longest[at]
         return array("I", ids).tobytes()
 
     def encode(self, text: str) -> bytes:
-        return b"".join([self.pieces[p] if len(p) <= MEMO_LENGTH else self.encode_piece(p)
-                         for p in SPLIT.findall(text)])
+        split = ASCII_SPLIT if text.isascii() else SPLIT
+        return b"".join(map(self.pieces.__getitem__, split.findall(text)))
 
     def decode(self, ids: bytes) -> bytes:
         return b"".join(map(self.tokens.__getitem__, array("I", ids)))

@@ -22,13 +22,17 @@ class Memo(dict):
     """Results of a function by argument, kept for the life of a worker process.
 
     Beyond ``limit`` entries the memo starts again from ``known``, so its memory stays bounded.
+    Results of arguments longer than ``longest`` are not kept.
     """
 
-    def __init__(self, function: Callable, limit: int = 300_000, known: dict | None = None):
+    def __init__(self, function: Callable, limit: int = 300_000, known: dict | None = None,
+                 longest: int | None = None):
         super().__init__(known or {})
-        self.function, self.limit, self.known = function, limit, known or {}
+        self.function, self.limit, self.known, self.longest = function, limit, known or {}, longest
 
     def __missing__(self, key):
+        if self.longest and len(key) > self.longest:
+            return self.function(key)
         if len(self) >= self.limit + len(self.known):
             self.clear()
             self.update(self.known)
