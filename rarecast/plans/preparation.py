@@ -214,9 +214,9 @@ def clean_wide_table(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 def clean_speed_zone(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Unknown speed codes replaced by the exact median of known zones."""
-    wide = exclude_value(stored_wide_table(spark, tables_dir), "day_of_week", R.DAY_INVALID)
+    rows = exclude_value(current_accidents(Tables(spark, tables_dir)), "day_of_week", R.DAY_INVALID)
     speed = known_speed()
-    readings = wide.select(KEY, speed.alias("speed_zone"))
+    readings = rows.select(KEY, speed.alias("speed_zone"))
     median = readings.agg(F.median("speed_zone")).first()[0]
     return readings.select(KEY, F.coalesce("speed_zone", F.lit(median).cast("double"))
                            .alias("speed_zone"))
@@ -224,12 +224,12 @@ def clean_speed_zone(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 def replace_police_code(spark: SparkSession, tables_dir: str) -> DataFrame:
     """The unknown police code replaced by the most frequent code (as text)."""
-    wide = exclude_value(stored_wide_table(spark, tables_dir), "day_of_week", R.DAY_INVALID)
-    mode = modes(wide, ["police_attended"]).first()["mode"]
+    rows = exclude_value(current_accidents(Tables(spark, tables_dir)), "day_of_week", R.DAY_INVALID)
+    mode = modes(rows, ["police_attended"]).first()["mode"]
     col = F.col("police_attended")
     if mode is not None:
         col = replace_code(col, R.POLICE_UNKNOWN, mode)
-    return wide.select(KEY, col.alias("police_attended"))
+    return rows.select(KEY, col.alias("police_attended"))
 
 
 def _bucket_input(spark, tables_dir):

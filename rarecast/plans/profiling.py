@@ -600,5 +600,9 @@ PREVIEW_ROWS_SQL = with_wide("SELECT * FROM wide ORDER BY accident_no LIMIT 5")
 
 
 def preview_rows(spark: SparkSession, tables_dir: str, n: int = 5) -> DataFrame:
-    """The first ``n`` wide rows by accident number."""
-    return wide_table(Tables(spark, tables_dir)).orderBy(KEY).limit(n)
+    """The first ``n`` wide rows by accident number; only those accidents are assembled."""
+    tables = Tables(spark, tables_dir)
+    first = tables.accidents.select(KEY).distinct().orderBy(KEY).limit(n)
+    last = first.agg(F.max(KEY)).first()[0]
+    wanted = F.col(KEY).isNull() | (F.col(KEY) <= F.lit(last))
+    return wide_table(tables).where(wanted).orderBy(KEY).limit(n)

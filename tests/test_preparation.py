@@ -127,3 +127,9 @@ def test_separate_stages_reproduce_the_encoder(spark, tmp_path):
     assert got.keys() == exp.keys()
     for k in got:
         assert all(abs(a - b) < 1e-9 for a, b in zip(got[k], exp[k])) and len(got[k]) == len(exp[k])
+
+
+def test_single_column_jobs_read_accidents_alone(spark):
+    for job in (Q.clean_speed_zone, Q.replace_police_code):
+        files = job(spark, data_dir("sf0.001")).inputFiles()
+        assert files and all("/accidents.parquet" in f for f in files)
