@@ -23,17 +23,20 @@ from rarecast.session import build_session
 def main(argv=None) -> None:
     parser = argparse.ArgumentParser(prog="rarecast")
     parser.add_argument("command", choices=["wide", "experiment", "score", "profile"])
-    parser.add_argument("tables", help="folder with the crash tables as <name>.parquet")
+    parser.add_argument("tables", help="folder with the crash tables as <name>.parquet or <name>.csv")
     parser.add_argument("name", nargs="?", help="profiling job name (for 'profile')")
     parser.add_argument("--out", help="run folder (default: under spark.checkpoint.dir)")
     parser.add_argument("--settings", default="{}",
                         help='experiment settings as JSON, e.g. {"model": "random_forest"}')
+    parser.add_argument("--clean-by-training-rows", action="store_true",
+                        help="take the cleaning statistics from training rows only")
     parser.add_argument("--master", help="Spark master, for local runs")
     args = parser.parse_args(argv)
     logging.basicConfig(level=logging.INFO)
     existing = SparkSession.getActiveSession()
     spark = existing or build_session(args.master)
-    exp = experiment.Experiment(spark, args.tables, out_dir=args.out)
+    exp = experiment.Experiment(spark, args.tables, out_dir=args.out,
+                                clean_by_training_rows=args.clean_by_training_rows)
     settings = json.loads(args.settings)
     if args.command == "wide":
         exp.ingest()

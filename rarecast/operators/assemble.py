@@ -14,7 +14,6 @@ from pyspark.sql import functions as F
 
 from rarecast.functions.ordering import asc_nulls_last, pick_min, unpack
 from rarecast.operators.skew import hot_keys, join_splitting_hot_keys
-from rarecast.session import bounded_broadcast
 
 
 def latest_versions(df: DataFrame, key: str, version: str) -> DataFrame:
@@ -72,53 +71,37 @@ def attach_location(facts_keys: DataFrame, links: DataFrame, nodes: DataFrame, k
     loc = first_link(links, key, node_key, link_attr)
     # Node ids are unique in the node table, so the broadcast part is bounded.
     loc = join_splitting_hot_keys(loc, nodes.select(node_key, *node_attrs), node_key, "left",
-                                  hot=hot_keys(links, node_key), small_unique=True)
+                                  hot=hot_keys(links, node_key))
     out = facts_keys.join(loc, key, "left")
     return out.withColumn("n_links", F.coalesce(F.col("n_links"), F.lit(0)))
 
 
-def decode(df: DataFrame, lookup: DataFrame, code: str, lookup_code: str | None = None,
-           max_lookup_rows: int = 10_000) -> DataFrame:
-    """Add the description columns of a code lookup; unmatched codes give null.
+def decode(df: DataFrame, lookup: DataFrame, code: str) -> DataFrame:
+    """Add the description columns of a code lookup; unmatched codes give null."""
+    return df.join(lookup, code, "left")
 
-    The lookup is broadcast only after its row count is checked against
-    ``max_lookup_rows``; a larger lookup falls back to a shuffle join.
-    """
-    lookup_code = lookup_code or code
-    small = bounded_broadcast(lookup, max_lookup_rows)
-    if lookup_code != code:
-        small = small.withColumnRenamed(lookup_code, code)
-    return df.join(small, code, "left")
-
-
-def assemble_wide(facts: DataFrame, links: DataFrame, nodes: DataFrame,
-                  vehicles: DataFrame, persons: DataFrame, key: str = "accident_no",
-                  hot_nodes: list | None = None) -> DataFrame:
-    """The wide crash table: current facts, location, vehicle and person rollups.
 
-    ``facts`` already holds one row per key. Link, vehicle and person rows whose
-    key has no fact are dropped by the left joins from the facts side.
-    ``hot_nodes`` are node ids that may hold a large share of the links; they
-    are found from ``links`` when not given.
-    """
+def related_summaries(links: DataFrame, nodes: DataFrame, vehicles: DataFrame, persons: DataFrame,
+                      key: str = "accident_no") -> list[DataFrame]:
+    """The location, the vehicle rollup and the person rollup, each with one row per key."""
     location = first_link(links, key, "node_id", "road_type").drop("n_links")
     # A default location can hold a large share of the links: join it by
     # broadcast. Node ids are unique in the node table, so that part is bounded.
-    if hot_nodes is None:
-        hot_nodes = hot_keys(links, "node_id")
     location = join_splitting_hot_keys(
         location, nodes.select("node_id", "node_type", "deg_urban_name", "lga_name"), "node_id",
-        "left", hot=hot_nodes, small_unique=True)
-    veh = child_summary(vehicles, key, "vehicle_id", "total_vehicles",
-                        "level_of_damage", "max_vehicle_damage")
-    per = child_summary(persons, key, "person_id", "total_persons")
-    fact_cols = [c for c in facts.columns if c != "load_ts"]
-    wide = (facts.select(*fact_cols)
-            .join(location, key, "left")
-            .join(veh, key, "left")
-            .join(per, key, "left"))
+        "left", hot=hot_keys(links, "node_id"))
+    return [location,
+            child_summary(vehicles, key, "vehicle_id", "total_vehicles", "level_of_damage", "max_vehicle_damage"),
+            child_summary(persons, key, "person_id", "total_persons")]
+
+
+def with_summaries(facts: DataFrame, summaries: list[DataFrame], key: str = "accident_no") -> DataFrame:
+    """Facts, one row per key, with the columns of their ``related_summaries``."""
+    wide = facts
+    for summary in summaries:
+        wide = wide.join(summary, key, "left")
     return wide.select(
-        *fact_cols,
+        *facts.columns,
         "node_type", "deg_urban_name", "lga_name", "road_type",
         F.coalesce(F.col("total_vehicles"), F.lit(0)).cast("bigint").alias("total_vehicles"),
         "max_vehicle_damage",
@@ -126,6 +109,16 @@ def assemble_wide(facts: DataFrame, links: DataFrame, nodes: DataFrame,
     )
 
 
+def assemble_wide(facts: DataFrame, links: DataFrame, nodes: DataFrame,
+                  vehicles: DataFrame, persons: DataFrame, key: str = "accident_no") -> DataFrame:
+    """The wide crash table: current facts, location, vehicle and person rollups.
+
+    ``facts`` already holds one row per key. Link, vehicle and person rows whose
+    key has no fact are dropped by the left joins from the facts side.
+    """
+    return with_summaries(facts.drop("load_ts"), related_summaries(links, nodes, vehicles, persons, key), key)
+
+
 WIDE_COLUMNS = [
     "accident_no", "accident_type", "day_of_week", "dca_code", "no_of_vehicles",
     "police_attended", "road_geometry", "light_condition", "speed_zone", "severity",

@@ -1,37 +1,11 @@
-"""Column-level operators: projection, strict drops, simple filters and column roles."""
+"""Column roles: which columns of a table are numeric features and which are categories."""
 
 from __future__ import annotations
 
 from pyspark.sql import DataFrame
-from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
 
-def project(df: DataFrame, cols: dict[str, str] | list[str]) -> DataFrame:
-    """Select columns, renaming them when given as ``{source: alias}``."""
-    if isinstance(cols, dict):
-        return df.select(*[F.col(s).alias(a) for s, a in cols.items()])
-    return df.select(*cols)
-
-
-def drop_columns(df: DataFrame, cols: list[str]) -> DataFrame:
-    """Drop columns; naming a column that does not exist is an error."""
-    missing = [c for c in cols if c not in df.columns]
-    if missing:
-        raise KeyError(f"columns not found: {missing}")
-    return df.drop(*cols)
-
-
-def filter_equals(df: DataFrame, col: str, value) -> DataFrame:
-    """Keep rows whose ``col`` equals ``value`` (missing values never match)."""
-    return df.where(F.col(col) == F.lit(value))
-
-
-def filter_missing(df: DataFrame, col: str) -> DataFrame:
-    """Keep rows where ``col`` is missing."""
-    return df.where(F.col(col).isNull())
-
-
 def column_roles(df: DataFrame, label: str, exclude: list[str] | None = None) -> tuple[list[str], list[str]]:
     """Split the non-label columns into (numeric, categorical) by their type.
 
@@ -39,17 +13,6 @@ def column_roles(df: DataFrame, label: str, exclude: list[str] | None = None) ->
     Other types (dates, arrays, ...) are left out.
     """
     skip = {label, *(exclude or [])}
-    numeric, categorical = [], []
-    for f in df.schema.fields:
-        if f.name in skip:
-            continue
-        if isinstance(f.dataType, T.StringType):
-            categorical.append(f.name)
-        elif isinstance(f.dataType, (T.NumericType, T.BooleanType)):
-            numeric.append(f.name)
-    return numeric, categorical
-
-
-def features_and_label(df: DataFrame, label: str, key: str | None = None) -> tuple[list[str], str]:
-    """Every column except the label (and the key) is a feature."""
-    return [c for c in df.columns if c not in (label, key)], label
+    fields = [f for f in df.schema.fields if f.name not in skip]
+    return ([f.name for f in fields if isinstance(f.dataType, (T.NumericType, T.BooleanType))],
+            [f.name for f in fields if isinstance(f.dataType, T.StringType)])

@@ -155,110 +155,3 @@ class FeatureEncoder(Estimator, _EncoderParams, DefaultParamsReadable, DefaultPa
                                    outputCol=self.getOrDefault(self.outputCol),
                                    vectorCol=self.getOrDefault(self.vectorCol),
                                    state=json.dumps(state))
-
-
-# ---- the same steps as separate, composable stages ------------------------------
-
-class _ColsParams(Params):
-    inputCols = Param(Params._dummy(), "inputCols", "columns to act on", TypeConverters.toListString)
-    state = Param(Params._dummy(), "state", "fitted statistics as JSON", TypeConverters.toString)
-
-    def __init__(self):
-        super().__init__()
-        self._setDefault(inputCols=[], state="{}")
-
-
-class _ColsModel(Model, _ColsParams, DefaultParamsReadable, DefaultParamsWritable):
-    @keyword_only
-    def __init__(self, inputCols=None, state=None):
-        super().__init__()
-        self._set(**{k: v for k, v in self._input_kwargs.items() if v is not None})
-
-    @property
-    def stats(self) -> dict:
-        return json.loads(self.getOrDefault(self.state))
-
-
-class _ColsEstimator(Estimator, _ColsParams, DefaultParamsReadable, DefaultParamsWritable):
-    @keyword_only
-    def __init__(self, inputCols=None):
-        super().__init__()
-        self._set(**{k: v for k, v in self._input_kwargs.items() if v is not None})
-
-
-class MedianImputerModel(_ColsModel):
-    def _transform(self, df: DataFrame) -> DataFrame:
-        s = self.stats
-        return df.withColumns({c: F.coalesce(F.col(c).cast("double"), F.lit(s[c]).cast("double"))
-                               for c in self.getOrDefault(self.inputCols)})
-
-
-class MedianImputer(_ColsEstimator):
-    """Fill missing numbers with the exact median (the mean of the middle two when even)."""
-
-    def _fit(self, df: DataFrame) -> MedianImputerModel:
-        cols = self.getOrDefault(self.inputCols)
-        row = df.agg(*[F.median(F.col(c).cast("double")).alias(c) for c in cols]).first()
-        return MedianImputerModel(inputCols=cols, state=json.dumps({c: row[c] for c in cols}))
-
-
-class StandardizerModel(_ColsModel):
-    def _transform(self, df: DataFrame) -> DataFrame:
-        s = self.stats
-        return df.withColumns({c: (F.col(c).cast("double") - F.lit(s[c]["mean"])) / F.lit(s[c]["scale"])
-                               for c in self.getOrDefault(self.inputCols)})
-
-
-class Standardizer(_ColsEstimator):
-    """Subtract the mean and divide by the population deviation (1 for a constant column)."""
-
-    def _fit(self, df: DataFrame) -> StandardizerModel:
-        cols = self.getOrDefault(self.inputCols)
-        aggs = []
-        for i, c in enumerate(cols):
-            x = F.col(c).cast("double")
-            aggs += [F.avg(x).alias(f"a{i}"), F.stddev_pop(x).alias(f"s{i}")]
-        row = df.agg(*aggs).first()
-        state = {c: {"mean": row[f"a{i}"] or 0.0, "scale": row[f"s{i}"] or 1.0}
-                 for i, c in enumerate(cols)}
-        return StandardizerModel(inputCols=cols, state=json.dumps(state))
-
-
-class ModeImputerModel(_ColsModel):
-    def _transform(self, df: DataFrame) -> DataFrame:
-        s = self.stats
-        return df.withColumns({c: F.coalesce(F.col(c).cast("string"), F.lit(s[c]).cast("string"))
-                               for c in self.getOrDefault(self.inputCols)})
-
-
-class ModeImputer(_ColsEstimator):
-    """Fill missing categories with the most frequent value (ties to the smallest)."""
-
-    def _fit(self, df: DataFrame) -> ModeImputerModel:
-        cols = self.getOrDefault(self.inputCols)
-        vocab = FeatureEncoder()._vocabularies(df, cols)
-        modes = {c: (min(vocab[c], key=lambda vc: (-vc[1], vc[0]))[0] if vocab.get(c) else None)
-                 for c in cols}
-        return ModeImputerModel(inputCols=cols, state=json.dumps(modes))
-
-
-class IndicatorEncoderModel(_ColsModel):
-    def _transform(self, df: DataFrame) -> DataFrame:
-        s = self.stats
-        return df.withColumns({
-            f"{c}_indicators": F.array(*[F.when(F.col(c) == F.lit(v), 1.0).otherwise(0.0)
-                                         for v in s[c]]).cast("array<double>")
-            for c in self.getOrDefault(self.inputCols)})
-
-
-class IndicatorEncoder(_ColsEstimator):
-    """One indicator per training category (ascending); an unseen value gives all zeros.
-
-    Adds ``<column>_indicators`` as an array of doubles.
-    """
-
-    def _fit(self, df: DataFrame) -> IndicatorEncoderModel:
-        cols = self.getOrDefault(self.inputCols)
-        vocab = FeatureEncoder()._vocabularies(df, cols)
-        state = {c: sorted(v for v, _ in vocab.get(c, [])) for c in cols}
-        return IndicatorEncoderModel(inputCols=cols, state=json.dumps(state))

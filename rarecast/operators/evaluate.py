@@ -59,17 +59,16 @@ def stored_score_counts(df: DataFrame, label: str, score: str) -> DataFrame:
     return score_counts(df, label, score).checkpoint()
 
 
-def auc_from_counts(counts: DataFrame, score: str, n_ranges: int = 64) -> DataFrame:
-    below = running_totals(counts, [F.col(score).asc()], score, {"neg_below": F.col("neg")},
-                           inclusive=False, n_ranges=n_ranges)
+def auc_from_counts(counts: DataFrame, score: str) -> DataFrame:
+    below = running_totals(counts, [F.col(score).asc()], {"neg_below": F.col("neg")}, inclusive=False)
     return below.agg(
         ratio(F.sum(F.col("pos") * (F.col("neg_below") + 0.5 * F.col("neg"))),
               F.sum("pos") * F.sum("neg")).alias("roc_auc"))
 
 
-def roc_auc(df: DataFrame, label: str, score: str, n_ranges: int = 64) -> DataFrame:
+def roc_auc(df: DataFrame, label: str, score: str) -> DataFrame:
     """One row ``roc_auc``: the chance that a random positive outscores a random negative."""
-    return auc_from_counts(stored_score_counts(df, label, score), score, n_ranges)
+    return auc_from_counts(stored_score_counts(df, label, score), score)
 
 
 def evaluate(df: DataFrame, label: str, score: str, threshold: float) -> DataFrame:
@@ -129,12 +128,11 @@ def classification_report(df: DataFrame, label: str, prediction: str,
         row("weighted avg", *weighted, n))))
 
 
-def threshold_sweep(df: DataFrame, label: str, score: str, n_ranges: int = 64) -> DataFrame:
+def threshold_sweep(df: DataFrame, label: str, score: str) -> DataFrame:
     """Recall, precision and F1 at every distinct score taken as an inclusive threshold."""
     counts = stored_score_counts(df, label, score)
-    cum = running_totals(counts, [F.col(score).desc()], score,
-                         {"tp": F.col("pos"), "pp": F.col("pos") + F.col("neg")},
-                         descending=True, inclusive=True, n_ranges=n_ranges)
+    cum = running_totals(counts, [F.col(score).desc()],
+                         {"tp": F.col("pos"), "pp": F.col("pos") + F.col("neg")})
     positives = counts.agg(F.sum("pos")).first()[0] or 0
     tp, pp, P = F.col("tp"), F.col("pp"), F.lit(positives)
     return cum.select(

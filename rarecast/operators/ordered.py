@@ -1,59 +1,37 @@
 """Running totals over a global order without moving all rows into one task.
 
 A window with an ``ORDER BY`` and no ``PARTITION BY`` runs in a single task.
-Instead, rows are cut into ranges of the leading order column using
-approximate quantiles (a bounded list of boundaries), each range is ordered in
-its own window task, and the totals of the earlier ranges (one small row per
-range) are added back as offsets. Rows that tie on the leading column always
-share a range, so the order inside a range is the exact global order.
+Instead, rows are dealt into as many ranges of the full order as the session
+has shuffle partitions, so even rows that tie on the first order column are
+spread. Each range is ordered in its own window task, and the totals of the
+earlier ranges (one small row per range) are added.
 """
 
 from __future__ import annotations
 
-from pyspark.ml.feature import Bucketizer
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
+from rarecast.session import stored
 
-def _ranges(df: DataFrame, lead: str, n_ranges: int) -> list[float]:
-    probs = [i / n_ranges for i in range(1, n_ranges)]
-    qs = df.agg(F.percentile_approx(F.col(lead).cast("double"), probs, 10_000).alias("q")).first()["q"]
-    cuts = sorted({float(q) for q in (qs or []) if q is not None}) or [0.0]
-    return [float("-inf")] + cuts + [float("inf")]
 
+def running_totals(df: DataFrame, order: list[Column], sums: dict[str, Column],
+                   inclusive: bool = True) -> DataFrame:
+    """Add, for each row, the totals of ``sums`` over rows that come before it in ``order``.
 
-def running_totals(df: DataFrame, order: list[Column], lead: str, sums: dict[str, Column],
-                   descending: bool = False, inclusive: bool = True, n_ranges: int = 64,
-                   range_col: str = "_range") -> DataFrame:
-    """Add, for each row, the totals of ``sums`` over rows that come before it.
-
-    ``order`` is the full sort order (its first column must be ``lead``, in
-    the direction given by ``descending``). With ``inclusive`` the row itself
-    is counted. Adds one column per entry of ``sums``, named by its key.
+    With ``inclusive`` the row itself is counted. Adds one column per entry of
+    ``sums``, named by its key.
     """
-    splits = _ranges(df, lead, n_ranges)
-    bucketed = Bucketizer(splits=splits, inputCol="_lead", outputCol="_rb",
-                          handleInvalid="keep").transform(
-        df.withColumn("_lead", F.col(lead).cast("double")))
-    n_b = len(splits) - 1
-    # Descending order walks the ranges from the top down.
-    bucketed = bucketed.withColumn(
-        range_col, (F.lit(n_b - 1) - F.col("_rb")).cast("int") if descending else F.col("_rb").cast("int"))
-    for k, expr in sums.items():
-        bucketed = bucketed.withColumn(f"_s_{k}", expr)
-    totals = bucketed.groupBy(range_col).agg(*[F.sum(f"_s_{k}").alias(k) for k in sums]).collect()
-    offsets = {k: {} for k in sums}
-    running = {k: 0 for k in sums}
-    for row in sorted(totals, key=lambda r: (r[range_col] is None, r[range_col])):
-        for k in sums:
-            offsets[k][row[range_col]] = running[k]
-            running[k] += row[k] or 0
-    frame = (Window.unboundedPreceding, Window.currentRow if inclusive else -1)
-    w = Window.partitionBy(range_col).orderBy(*order).rowsBetween(*frame)
-    out = bucketed
-    for k in sums:
-        mapping = F.create_map(*[x for r, v in offsets[k].items() if r is not None
-                                 for x in (F.lit(r), F.lit(v))]) if offsets[k] else None
-        base = F.coalesce(mapping[F.col(range_col)], F.lit(0)) if mapping is not None else F.lit(0)
-        out = out.withColumn(k, base + F.coalesce(F.sum(f"_s_{k}").over(w), F.lit(0)))
-    return out.drop("_lead", "_rb", *[f"_s_{k}" for k in sums])
+    # Ranges are sampled, so they are stored before they are used twice.
+    ranged = stored(df.repartitionByRange(*order).withColumn("_range", F.spark_partition_id()), "ranges")
+    ranged = ranged.withColumns({f"_s_{k}": expr for k, expr in sums.items()})
+    totals = ranged.groupBy("_range").agg(*[F.sum(f"_s_{k}").alias(f"_s_{k}") for k in sums])
+    earlier = Window.orderBy("_range").rowsBetween(Window.unboundedPreceding, -1)
+    offsets = totals.select("_range", *[F.sum(f"_s_{k}").over(earlier).alias(f"_b_{k}") for k in sums])
+    before = (Window.partitionBy("_range").orderBy(*order)
+              .rowsBetween(Window.unboundedPreceding, Window.currentRow if inclusive else -1))
+    out = ranged.withColumns({k: F.coalesce(F.sum(f"_s_{k}").over(before), F.lit(0)) for k in sums})
+    # One row per range, so at most as many as shuffle partitions.
+    return (out.join(F.broadcast(offsets), "_range")
+            .withColumns({k: F.col(k) + F.coalesce(f"_b_{k}", F.lit(0)) for k in sums})
+            .select(*df.columns, *sums))

@@ -21,21 +21,14 @@ def hot_keys(sample_source: DataFrame, key: str, support: float = 0.01) -> list:
 
 
 def join_splitting_hot_keys(big: DataFrame, small: DataFrame, key: str, how: str = "left",
-                            hot: list | None = None, small_unique: bool = False,
-                            max_small_rows: int = 100_000) -> DataFrame:
+                            hot: list | None = None) -> DataFrame:
     """``big.join(small, key, how)`` with hot keys joined by broadcast.
 
-    When ``small`` is unique on ``key`` the broadcast part holds at most one
-    row per hot key, a bound known in advance. Otherwise its row count is
-    checked against ``max_small_rows`` first, and a larger part falls back to
-    the plain join.
+    ``small`` must be unique on ``key``, so the broadcast part holds at most one row per hot key.
     """
     if not hot:
         return big.join(small, key, how)
     is_hot = F.col(key).isin(hot)
-    small_hot = small.where(is_hot)
-    if not small_unique and small_hot.limit(max_small_rows + 1).count() > max_small_rows:
-        return big.join(small, key, how)
-    hot_part = big.where(is_hot).join(F.broadcast(small_hot), key, how)
+    hot_part = big.where(is_hot).join(F.broadcast(small.where(is_hot)), key, how)
     cold_part = big.where(F.coalesce(~is_hot, F.lit(True))).join(small, key, how)
     return cold_part.unionByName(hot_part)

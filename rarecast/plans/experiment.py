@@ -34,11 +34,11 @@ from rarecast.operators import train as M
 from rarecast.operators.cleaning import CleanerModel
 from rarecast.operators.encode import FeatureEncoderModel
 from rarecast.plans import recipe as R
-from rarecast.plans.ingest import wide_table
-from rarecast.plans.preparation import fit_cleaner, prepare
+from rarecast.plans.ingest import stored_wide_table, wide_table
+from rarecast.plans.preparation import fit_cleaner, prepare, training_rows
 from rarecast.session import shared_root
 from rarecast.sources import artifacts as A
-from rarecast.sources.tables import Tables
+from rarecast.sources.tables import Tables, found_format, table_path
 
 log = logging.getLogger(__name__)
 
@@ -93,7 +93,7 @@ def input_fingerprint(spark: SparkSession, tables_dir: str) -> str:
     conf = spark.sparkContext._jsc.hadoopConfiguration()
     parts = []
     for name in INPUT_TABLES:
-        p = jvm.org.apache.hadoop.fs.Path(f"{tables_dir.rstrip('/')}/{name}.parquet")
+        p = jvm.org.apache.hadoop.fs.Path(table_path(tables_dir, name, found_format(spark, tables_dir, name)))
         fs = p.getFileSystem(conf)
         if not fs.exists(p):
             parts.append(f"{name}:missing")
@@ -122,10 +122,14 @@ class Experiment:
     """The three stages over one input folder, with resumable stored outputs."""
 
     def __init__(self, spark: SparkSession, tables_dir: str, out_dir: str | None = None,
-                 resume: bool = True):
+                 resume: bool = True, clean_by_training_rows: bool = False):
+        """With ``clean_by_training_rows`` test rows have no part in the cleaning statistics."""
         self.spark = spark
         self.tables_dir = tables_dir
+        self.clean_by_training_rows = clean_by_training_rows
         self.out = (out_dir or run_folder(spark, tables_dir)).rstrip("/")
+        if clean_by_training_rows:
+            self.out += "/clean-by-training-rows"
         self.resume = resume
 
     def _stage(self, name: str, marker: str, work):
@@ -166,7 +170,7 @@ class Experiment:
         wide = self.ingest()
 
         def work():
-            cleaner = fit_cleaner(wide)
+            cleaner = fit_cleaner(training_rows(wide) if self.clean_by_training_rows else wide)
             cleaner.write().overwrite().save(f"{self.prepared}/cleaner")
             cleaner.transform(wide).write.mode("overwrite").parquet(f"{self.prepared}/cleaned")
             cleaned = self.spark.read.parquet(f"{self.prepared}/cleaned")
@@ -411,14 +415,13 @@ def decile_of(scored: DataFrame, key: str, score: str = "score", groups: int = 1
     distributed running totals, not a single-task window.
     """
     n = scored.count()
-    ranked = running_totals(scored, [F.col(score).desc(), F.col(key).asc()], score,
-                            {"_rank": F.lit(1)}, descending=True, inclusive=True)
+    ranked = running_totals(scored, [F.col(score).desc(), F.col(key).asc()], {"_rank": F.lit(1)})
     q, rem = divmod(n, groups)
     r = F.col("_rank")
     big = rem * (q + 1)
     decile = F.when(r <= big, F.floor((r - 1) / (q + 1)) + 1).otherwise(
         F.floor((r - big - 1) / F.lit(max(q, 1))) + rem + 1)
-    return ranked.withColumn("decile", decile.cast("int")).drop("_rank", "_range")
+    return ranked.withColumn("decile", decile.cast("int")).drop("_rank")
 
 
 def deciles(scored: DataFrame, key: str, label: str = "label", score: str = "score",
@@ -482,7 +485,7 @@ def hyperparameter_search(spark: SparkSession, tables_dir: str, folds: int = 3,
     if metric == "roc_auc":
         evaluator = BinaryClassificationEvaluator(rawPredictionCol="rawPrediction",
                                                   labelCol=R.LABEL, weightCol=M.WEIGHT,
-                                                  metricName="areaUnderROC")
+                                                  metricName="areaUnderROC", numBins=0)
     elif metric == "recall_fatal":
         evaluator = FatalRecall(R.LABEL, 0.5)
     else:
@@ -529,7 +532,7 @@ def score_drift_by_year(spark: SparkSession, tables_dir: str) -> DataFrame:
     a model that holds up over time shows stable gaps between years.
     """
     exp = Experiment(spark, tables_dir)
-    wide = wide_table(Tables(spark, tables_dir))
+    wide = stored_wide_table(spark, tables_dir)
     scored = score_rows(exp, wide).join(wide.select(R.KEY, "accident_date"), R.KEY)
     return (scored.select(year_of("accident_date").alias("year"), "score", "prediction", "label")
             .where(F.col("year").isNotNull())

@@ -15,8 +15,8 @@ from pyspark.sql import functions as F
 from rarecast.operators.assemble import (
     WIDE_COLUMNS, assemble_wide, attach_location, child_summary, decode, latest_versions,
 )
-from rarecast.session import fresh_folder, shared_root
-from rarecast.sources.tables import LOOKUP_MAX_ROWS, Tables
+from rarecast.session import fresh_folder, stored
+from rarecast.sources.tables import Tables
 
 log = logging.getLogger(__name__)
 
@@ -123,15 +123,13 @@ def wide_table(tables: Tables) -> DataFrame:
                          tables.vehicle_info, tables.person_info, KEY).select(*WIDE_COLUMNS)
 
 
-def stored_wide_table(spark: SparkSession, tables_dir: str) -> DataFrame:
-    """The wide table written once to a fresh Parquet folder and read back.
+def stored_wide_table(spark: SparkSession, tables_dir: str, columns: list[str] | None = None) -> DataFrame:
+    """The wide table, or some of its columns, written once and read back.
 
     Jobs that pass over the wide table several times (statistics, then the
     output) read the stored columns instead of repeating the assembly.
     """
-    path = fresh_folder(spark, "wide")
-    wide_table(Tables(spark, tables_dir)).write.mode("overwrite").parquet(path)
-    return spark.read.parquet(path)
+    return stored(wide_table(Tables(spark, tables_dir)).select(*(columns or WIDE_COLUMNS)), "wide")
 
 
 def write_wide_table(wide: DataFrame, path: str) -> tuple[int, int]:
@@ -177,8 +175,8 @@ def decode_accident_codes(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Accident type and road geometry descriptions for each current accident."""
     t = Tables(spark, tables_dir)
     acc = current_accidents(t).select(KEY, "accident_type", "road_geometry")
-    acc = decode(acc, t.accident_type_desc, "accident_type", max_lookup_rows=LOOKUP_MAX_ROWS)
-    acc = decode(acc, t.road_geometry, "road_geometry", max_lookup_rows=LOOKUP_MAX_ROWS)
+    acc = decode(acc, t.accident_type_desc, "accident_type")
+    acc = decode(acc, t.road_geometry, "road_geometry")
     return acc.select(KEY, "accident_type", "accident_type_desc", "road_geometry",
                       "road_geometry_desc")
 
@@ -186,8 +184,8 @@ def decode_accident_codes(spark: SparkSession, tables_dir: str) -> DataFrame:
 def build_wide_table(spark: SparkSession, tables_dir: str) -> DataFrame:
     """The main ingestion job: write the wide table and return it as stored.
 
-    The table goes to ``<shared root>/wide_table``, replacing earlier output.
+    The table goes to a new ``wide_table`` folder under the shared root.
     """
-    path = f"{shared_root(spark)}/wide_table"
+    path = fresh_folder(spark, "wide_table")
     write_wide_table(wide_table(Tables(spark, tables_dir)), path)
     return spark.read.parquet(path)

@@ -17,12 +17,13 @@ from rarecast.functions.parse import strict_int
 from rarecast.operators.cleaning import (
     Cleaner, CleanerModel, binary_label, bucket_rare, exclude_value, known_speed, replace_code,
 )
+from rarecast.operators.columns import column_roles
 from rarecast.operators.encode import FeatureEncoder, FeatureEncoderModel
 from rarecast.operators.profile import modes, top_values as ranked_top_values
 from rarecast.operators.split import split_with_sizes, stratified_split as split_rows
 from rarecast.plans import recipe as R
 from rarecast.plans.ingest import current_accidents, stored_wide_table, with_current, with_wide
-from rarecast.session import fresh_folder
+from rarecast.session import fresh_folder, stored
 from rarecast.sources.tables import Tables
 
 log = logging.getLogger(__name__)
@@ -201,6 +202,12 @@ def fit_cleaner(wide: DataFrame) -> CleanerModel:
     return Cleaner().fit(wide)
 
 
+def training_rows(wide: DataFrame) -> DataFrame:
+    """The rows that ``prepare`` trains on. The split needs only keys and labels, so no statistics."""
+    split = split_rows(CleanerModel().transform(wide).select(KEY, R.LABEL), R.LABEL, KEY, 0.2, 42)
+    return wide.join(split.where("split = 'train'").select(KEY), KEY, "left_semi")
+
+
 def clean(wide: DataFrame, cleaner: CleanerModel | None = None) -> DataFrame:
     """The cleaned, labelled table: 13 numeric features, 4 categories, severity 0/1."""
     cleaner = cleaner or fit_cleaner(wide)
@@ -233,7 +240,8 @@ def replace_police_code(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 
 def _bucket_input(spark, tables_dir):
-    wide = exclude_value(stored_wide_table(spark, tables_dir), "day_of_week", R.DAY_INVALID)
+    wide = stored_wide_table(spark, tables_dir, [KEY, "day_of_week", "road_type", "dca_code"])
+    wide = exclude_value(wide, "day_of_week", R.DAY_INVALID)
     return wide.select(KEY, F.coalesce("road_type", F.lit(R.UNKNOWN)).alias("road_type"),
                        "dca_code")
 
@@ -269,9 +277,7 @@ def cleaned_table(spark: SparkSession, tables_dir: str) -> DataFrame:
     Splitting and fitting read it several times; reading stored Parquet is
     cheaper than recomputing the assembly, and survives lost executors.
     """
-    path = fresh_folder(spark, "cleaned")
-    clean_wide_table(spark, tables_dir).write.mode("overwrite").parquet(path)
-    return spark.read.parquet(path)
+    return stored(clean_wide_table(spark, tables_dir), "cleaned")
 
 
 def stratified_split(spark: SparkSession, tables_dir: str) -> DataFrame:
@@ -281,8 +287,8 @@ def stratified_split(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 
 def fit_encoder(train: DataFrame) -> FeatureEncoderModel:
-    return FeatureEncoder(numericCols=R.NUMERIC_FEATURES,
-                          categoricalCols=R.CATEGORICAL_FEATURES).fit(train)
+    numeric, categorical = column_roles(train, R.LABEL, exclude=[KEY, "split"])
+    return FeatureEncoder(numericCols=numeric, categoricalCols=categorical).fit(train)
 
 
 PROFILE_SCHEMA = T.StructType([
@@ -321,8 +327,6 @@ def prepare(spark: SparkSession, cleaned: DataFrame, out_dir: str, seed: int = 4
     stored splits, the fitted encoder and the part sizes.
     """
     split, sizes = split_with_sizes(cleaned, R.LABEL, KEY, test_share, seed)
-    split.write.mode("overwrite").parquet(f"{out_dir}/_split")
-    split = spark.read.parquet(f"{out_dir}/_split")
     train = split.where(F.col("split") == "train")
     encoder = fit_encoder(train)
     encoder.write().overwrite().save(f"{out_dir}/encoder")

@@ -17,7 +17,7 @@ from rarecast.operators.assemble import WIDE_COLUMNS, decode
 from rarecast.operators.cleaning import known_speed
 from rarecast.plans import recipe as R
 from rarecast.plans.ingest import current_accidents, wide_table, with_current, with_wide
-from rarecast.sources.tables import ACCIDENTS, LOOKUP_MAX_ROWS, Tables
+from rarecast.sources.tables import ACCIDENTS, Tables
 
 KEY = R.KEY
 
@@ -304,7 +304,7 @@ def _count_by_description(spark, tables_dir, code, lookup_name, desc):
     acc = current_accidents(t).select(code)
     # Count per code first: the lookup join then sees one row per code.
     per_code = acc.where(F.col(code).isNotNull()).groupBy(code).agg(F.count(F.lit(1)).alias("n"))
-    joined = decode(per_code, t[lookup_name], code, max_lookup_rows=LOOKUP_MAX_ROWS)
+    joined = decode(per_code, t[lookup_name], code)
     return (joined.where(F.col(desc).isNotNull()).groupBy(desc)
             .agg(F.sum("n").cast("bigint").alias("n_accidents"))
             .orderBy("n_accidents", desc))

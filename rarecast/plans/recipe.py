@@ -5,10 +5,6 @@ and the code values that the records office uses.
 """
 
 KEY = "accident_no"
-# Accident numbers are 'T' followed by the crash year; stored per-accident
-# tables are partitioned by that year (plus a small hash), so batches of
-# revisions, which mostly concern recent crashes, rewrite few partitions.
-KEY_YEAR_START, KEY_YEAR_LENGTH, KEY_HASH_BUCKETS = 2, 4, 16
 VERSION = "load_ts"
 LABEL = "severity"
 

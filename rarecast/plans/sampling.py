@@ -12,7 +12,7 @@ from pyspark.sql import functions as F
 
 from rarecast.operators import profile as P
 from rarecast.plans import recipe as R
-from rarecast.plans.ingest import current_accidents, wide_table
+from rarecast.plans.ingest import current_accidents, stored_wide_table, wide_table
 from rarecast.plans.profiling import MEDIAN_COLUMNS, numeric_readings
 from rarecast.sources.tables import Tables
 
@@ -54,29 +54,19 @@ def heavy_hitters(df: DataFrame, cols: list[str], support: float = 0.02, top: in
     value above the support is in it); one filtered pass then counts the
     candidates exactly.
     """
-    cands = df.stat.freqItems(cols, support).first()
-    parts = []
+    found = df.stat.freqItems(cols, support).first()
+    candidate = F.lit(False)
     for c in cols:
-        values = [v for v in (cands[f"{c}_freqItems"] or []) if v is not None]
-        if not values:
-            continue
-        counts = (df.where(F.col(c).isin(values)).groupBy(c).agg(F.count(F.lit(1)).alias("n_approx"))
-                  .select(F.lit(c).alias("column_name"), F.col(c).cast("string").alias("value"),
-                          "n_approx"))
-        parts.append(counts)
-    if not parts:
-        return df.sparkSession.createDataFrame([], "column_name string, value string, n_approx bigint")
-    out = parts[0]
-    for p in parts[1:]:
-        out = out.unionByName(p)
+        candidate |= (F.col(P.NAME) == c) & F.col(P.VALUE).isin([str(v) for v in found[f"{c}_freqItems"] or []])
+    out = (P.unpivot_values(df, cols).where(candidate).groupBy(P.NAME, P.VALUE)
+           .agg(F.count(F.lit(1)).alias("n_approx")))
     w = Window.partitionBy("column_name").orderBy(F.col("n_approx").desc(), "value")
     return out.withColumn("_r", F.row_number().over(w)).where(F.col("_r") <= top).drop("_r")
 
 
 def approx_top_values(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Approximate most frequent values of the high-cardinality categories."""
-    wide = wide_table(Tables(spark, tables_dir))
-    return heavy_hitters(wide, HEAVY_COLUMNS)
+    return heavy_hitters(stored_wide_table(spark, tables_dir, HEAVY_COLUMNS), HEAVY_COLUMNS)
 
 
 def hash_sample(df: DataFrame, key: str, fraction: float, seed: int) -> DataFrame:

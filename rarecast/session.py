@@ -1,4 +1,4 @@
-"""Session helpers: building a session, shared scratch storage, checked broadcasts."""
+"""Session helpers: building a session, shared scratch storage."""
 
 from __future__ import annotations
 
@@ -6,7 +6,6 @@ import tempfile
 import uuid
 
 from pyspark.sql import DataFrame, SparkSession
-from pyspark.sql import functions as F
 
 
 def build_session(master: str | None = None, app_name: str = "rarecast",
@@ -24,6 +23,7 @@ def build_session(master: str | None = None, app_name: str = "rarecast",
                .config("spark.sql.adaptive.enabled", "true")
                .config("spark.sql.adaptive.coalescePartitions.enabled", "true")
                .config("spark.sql.adaptive.skewJoin.enabled", "true")
+               .config("spark.cleaner.referenceTracking.cleanCheckpoints", "true")
                .config("spark.sql.session.timeZone", "UTC"))
     if shuffle_partitions:
         builder = builder.config("spark.sql.shuffle.partitions", str(shuffle_partitions))
@@ -59,11 +59,11 @@ def fresh_folder(spark: SparkSession, name: str) -> str:
     return f"{shared_root(spark)}/{name}-{uuid.uuid4().hex[:12]}"
 
 
-def bounded_broadcast(df: DataFrame, max_rows: int) -> DataFrame:
-    """Broadcast ``df`` only when it provably holds at most ``max_rows`` rows.
+def stored(df: DataFrame, name: str) -> DataFrame:
+    """The rows, written once to a fresh folder under the shared root and read back.
 
-    The check reads at most ``max_rows + 1`` rows. A larger side is returned
-    unhinted, so the planner picks a shuffle join for it.
+    Jobs that pass over them several times do not compute them again, nor does a lost executor.
     """
-    n = df.limit(max_rows + 1).count()
-    return F.broadcast(df) if n <= max_rows else df
+    path = fresh_folder(df.sparkSession, name)
+    df.write.parquet(path)
+    return df.sparkSession.read.parquet(path)

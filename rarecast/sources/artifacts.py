@@ -42,6 +42,13 @@ def complete(spark: SparkSession, path: str) -> bool:
     return exists(spark, f"{path}/_SUCCESS")
 
 
+def complete_folders(spark: SparkSession, path: str) -> list[str]:
+    """Names of the completely written folders under ``path``, in alphabetical order."""
+    fs, p = _fs(spark, path)
+    names = sorted(s.getPath().getName() for s in fs.listStatus(p)) if fs.exists(p) else []
+    return [n for n in names if complete(spark, f"{path}/{n}")]
+
+
 def write_marker(spark: SparkSession, path: str, payload: dict) -> None:
     """Write a one-line commit marker after every part of a stage is stored."""
     spark.createDataFrame([(json.dumps(payload),)], "value string").coalesce(1) \

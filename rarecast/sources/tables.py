@@ -11,6 +11,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import types as T
 
+from rarecast.sources.artifacts import exists
 from rarecast.sources.text import read_csv
 
 S = T.StringType()
@@ -78,9 +79,6 @@ SCHEMAS: dict[str, T.StructType] = {
     "road_geometry": ROAD_GEOMETRY,
 }
 
-# The two code lookups have a fixed size; they never grow with the data.
-LOOKUP_MAX_ROWS = 10_000
-
 
 def nullable(schema: T.StructType) -> T.StructType:
     """The same schema with every field nullable, as files are read."""
@@ -94,14 +92,22 @@ def table_path(folder: str, name: str, fmt: str = "parquet") -> str:
     return f"{folder.rstrip('/')}/{name}.{fmt}"
 
 
-def read_table(spark: SparkSession, folder: str, name: str, fmt: str = "parquet") -> DataFrame:
+def found_format(spark: SparkSession, folder: str, name: str) -> str:
+    """The format in which a folder holds a table: Parquet, or CSV where only that exists."""
+    parquet, csv = (exists(spark, table_path(folder, name, fmt)) for fmt in FORMATS)
+    return "csv" if csv and not parquet else "parquet"
+
+
+def read_table(spark: SparkSession, folder: str, name: str, fmt: str | None = None) -> DataFrame:
     """Read one table from ``folder/<name>.<fmt>`` with its declared schema.
 
+    Without ``fmt`` the table is read in the format that the folder holds.
     ``parquet`` files or folders are read directly. ``csv`` folders are read as
     header-first text with the missing-value tokens of ``sources.text`` and
     cast to the declared types.
     """
     schema = nullable(SCHEMAS[name])
+    fmt = fmt or found_format(spark, folder, name)
     if fmt == "parquet":
         return spark.read.schema(schema).parquet(table_path(folder, name, fmt))
     if fmt == "csv":
@@ -110,9 +116,9 @@ def read_table(spark: SparkSession, folder: str, name: str, fmt: str = "parquet"
 
 
 class Tables:
-    """Lazy access to the crash tables stored under one folder, one format."""
+    """Lazy access to the crash tables stored under one folder."""
 
-    def __init__(self, spark: SparkSession, folder: str, fmt: str = "parquet"):
+    def __init__(self, spark: SparkSession, folder: str, fmt: str | None = None):
         self.spark = spark
         self.folder = folder
         self.fmt = fmt
@@ -127,7 +133,7 @@ class Tables:
 
 
 def load_tables(spark: SparkSession, folder: str, names=None,
-                fmt: str = "parquet") -> dict[str, DataFrame]:
+                fmt: str | None = None) -> dict[str, DataFrame]:
     """Read the named tables and register each as a temporary view for SQL."""
     out = {}
     for name in names or SCHEMAS:

@@ -1,4 +1,5 @@
 import pytest
+from pyspark.sql import functions as F
 
 from oracle import assert_same, data_dir, duck
 from rarecast.plans import maintenance as Q
@@ -32,6 +33,23 @@ def test_merging_a_batch_twice_changes_nothing(spark, tmp_path):
     assert before == after
 
 
+def test_a_merge_writes_only_changed_rows(spark, tmp_path):
+    t = Tables(spark, data_dir("sf0.001"))
+    path = str(tmp_path / "wide")
+    Q.merge_accident_versions(spark, t, path, t.accidents)
+    stored = Q.stored_wide(spark, path).count()
+    current = t.accidents.groupBy("accident_no").agg(F.max("load_ts").alias("load_ts"))
+    newer = (t.accidents.join(current, ["accident_no", "load_ts"]).orderBy("accident_no").limit(1)
+             .withColumn("load_ts", F.expr("load_ts + interval 1 day")).withColumn("severity", F.lit("1")))
+    added = newer.withColumn("accident_no", F.lit("T20200000000"))
+    old = t.accidents.where("load_ts < '2018-01-01'")
+    written = Q.merge_accident_versions(spark, t, path, newer.union(added).union(old.select(newer.columns))
+                                        .select(t.accidents.columns))
+    assert written.count() == 2
+    after = {r.accident_no: r.severity for r in Q.stored_wide(spark, path).collect()}
+    assert len(after) == stored + 1 and after[newer.first().accident_no] == "1"
+
+
 def test_csv_keeps_awkward_text(spark, tmp_path):
     from pyspark.sql import types as T
     from rarecast.sources.text import read_csv, write_csv

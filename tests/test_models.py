@@ -1,5 +1,6 @@
 import numpy as np
 import pytest
+from pyspark.sql import functions as F
 
 from oracle import data_dir
 from rarecast.plans import experiment as X
@@ -88,6 +89,14 @@ def test_deciles_sizes(spark):
     assert got[0].max_score == 12.0
 
 
+def test_deciles_split_equal_scores(spark):
+    rows = [(f"K{i:04d}", 0, 0.5 if i % 2 else i / 1000) for i in range(1000)]
+    df = spark.createDataFrame(rows, "accident_no string, label int, score double")
+    got = {r.accident_no: r.decile for r in X.decile_of(df, "accident_no").collect()}
+    order = sorted(rows, key=lambda r: (-r[2], r[0]))
+    assert got == {r[0]: i // 100 + 1 for i, r in enumerate(order)}
+
+
 @pytest.fixture(scope="module")
 def run01(spark):
     exp = X.Experiment(spark, data_dir("sf0.01"))
@@ -174,3 +183,69 @@ def test_fatal_recall_evaluator(spark):
             (0, Vectors.dense([0.1, 0.9])), (1, Vectors.dense([0.3, 0.7]))]
     df = spark.createDataFrame(rows, ["severity", "probability"])
     assert abs(X.FatalRecall().evaluate(df) - 2 / 3) < 1e-12
+
+
+def test_experiment_reads_csv(spark, run, tmp_path):
+    from rarecast.sources.tables import Tables
+    from rarecast.sources.text import write_csv
+    folder = str(tmp_path / "csv")
+    for name in X.INPUT_TABLES:
+        write_csv(Tables(spark, run.tables_dir)[name], f"{folder}/{name}.csv")
+    row = X.Experiment(spark, folder).evaluate({}, show=False)
+    assert row == run.evaluate({}, show=False)
+
+
+def test_cleaning_statistics_from_training_rows(spark, tmp_path):
+    from rarecast.plans.ingest import stored_wide_table
+    from rarecast.plans.preparation import fit_cleaner, training_rows
+    exp = X.Experiment(spark, data_dir("sf0.001"), out_dir=str(tmp_path / "run"), clean_by_training_rows=True)
+    train, test = exp.prepare()
+    wide = stored_wide_table(spark, data_dir("sf0.001"))
+    keys = {r[0] for r in train.select("accident_no").collect()}
+    assert {r[0] for r in training_rows(wide).select("accident_no").collect()} == keys
+    # Other speeds in the test rows leave the statistics as they are.
+    changed = wide.withColumn("speed_zone", F.when(F.col("accident_no").isin(list(keys)), F.col("speed_zone"))
+                              .otherwise("10"))
+    saved = exp.cleaner()
+    fitted = fit_cleaner(training_rows(changed))
+    assert {p.name: v for p, v in fitted.extractParamMap().items()} == {
+        p.name: v for p, v in saved.extractParamMap().items()}
+
+
+def test_model_comparison_and_sweep(spark):
+    folder = data_dir("sf0.001")
+    models = X.compare_models(spark, folder).collect()
+    assert len(models) == 3 and sum(r.best for r in models) == 1
+    assert next(r for r in models if r.best).roc_auc == max(r.roc_auc for r in models)
+    sweep = X.config_sweep(spark, folder).collect()
+    assert len(sweep) == 9
+    for m in models:
+        rows = sorted((r for r in sweep if r.model_name == m.model_name), key=lambda r: r.threshold)
+        assert [r.threshold for r in rows] == X.SWEEP_THRESHOLDS and {r.roc_auc for r in rows} == {m.roc_auc}
+        assert [r.recall_fatal for r in rows] == sorted((r.recall_fatal for r in rows), reverse=True)
+        assert rows[1].recall_fatal == m.recall_fatal
+
+
+def test_reloaded_model_and_its_coefficients(spark):
+    folder = data_dir("sf0.001")
+    scores = X.reload_and_rescore(spark, folder).collect()
+    assert scores and all(abs(r.score_saved - r.score_reloaded) < 1e-12 for r in scores)
+    rows = X.train_logistic(spark, folder).collect()
+    assert [r.position for r in rows] == list(range(len(rows))) and rows[0].feature == "intercept"
+    assert [r.feature for r in rows[1:]] == X.Experiment(spark, folder).encoder().feature_names()
+
+
+def test_ablation_has_a_row_for_each_column(spark):
+    from rarecast.plans import recipe as R
+    rows = X.feature_ablation(spark, data_dir("sf0.001")).collect()
+    assert [r.dropped_column for r in rows] == [None, *R.FEATURES] and len(rows) == 18
+    assert all(abs(r.roc_auc_change - (r.roc_auc - rows[0].roc_auc)) < 1e-12 for r in rows)
+    assert any(r.roc_auc_change != 0 for r in rows)
+
+
+def test_search_flags_the_best_setting_of_each_model(spark):
+    rows = X.hyperparameter_search(spark, data_dir("sf0.001"), folds=2).collect()
+    assert len(rows) == 6
+    for name in {r.model_name for r in rows}:
+        own = [r for r in rows if r.model_name == name]
+        assert [r.cv_score for r in own if r.best] == [max(r.cv_score for r in own)]

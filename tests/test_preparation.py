@@ -1,5 +1,4 @@
 import pytest
-from pyspark.sql import functions as F
 
 from oracle import assert_same, data_dir, duck
 from rarecast.operators.split import stratified_split, split_quotas
@@ -80,22 +79,6 @@ def test_encoder_all_missing_numeric_column(spark):
     assert sorted(got) == [[0.0, 0.0, 1.0], [0.0, 1.0, 0.0]]
 
 
-def test_column_operators(spark):
-    from rarecast.operators.columns import (
-        column_roles, drop_columns, features_and_label, filter_equals, filter_missing, project,
-    )
-    df = spark.createDataFrame([("1", 2.0, "a", 1), ("0", None, None, 0)],
-                               "day string, speed double, road string, severity int")
-    assert column_roles(df, "severity") == (["speed"], ["day", "road"])
-    assert features_and_label(df, "severity")[0] == ["day", "speed", "road"]
-    with pytest.raises(KeyError):
-        drop_columns(df, ["nope"])
-    assert drop_columns(df, ["road"]).columns == ["day", "speed", "severity"]
-    assert filter_equals(df, "day", "1").count() == 1
-    assert filter_missing(df, "road").count() == 1
-    assert project(df, {"day": "d", "speed": "s"}).columns == ["d", "s"]
-
-
 def test_cleaned_roles_match_recipe(spark):
     from rarecast.operators.columns import column_roles
     from rarecast.plans import recipe as R
@@ -104,31 +87,6 @@ def test_cleaned_roles_match_recipe(spark):
     assert num == R.NUMERIC_FEATURES and cat == R.CATEGORICAL_FEATURES
 
 
-def test_separate_stages_reproduce_the_encoder(spark, tmp_path):
-    from pyspark.ml import Pipeline, PipelineModel
-    from rarecast.operators.encode import (
-        FeatureEncoder, IndicatorEncoder, MedianImputer, ModeImputer, Standardizer,
-    )
-    from rarecast.plans import recipe as R
-    cleaned = Q.clean_wide_table(spark, data_dir("sf0.001"))
-    train = cleaned.where(F.col("accident_no") < "T2018")
-    test = cleaned.where(F.col("accident_no") >= "T2018")
-    num, cat = R.NUMERIC_FEATURES, R.CATEGORICAL_FEATURES
-    stages = Pipeline(stages=[MedianImputer(inputCols=num), Standardizer(inputCols=num),
-                              ModeImputer(inputCols=cat), IndicatorEncoder(inputCols=cat)]).fit(train)
-    path = str(tmp_path / "stages")
-    stages.write().overwrite().save(path)
-    stages = PipelineModel.load(path)
-    parts = [F.array(*[F.col(c) for c in num])] + [F.col(f"{c}_indicators") for c in cat]
-    got = {r.accident_no: r.f for r in
-           stages.transform(test).select("accident_no", F.concat(*parts).alias("f")).collect()}
-    enc = FeatureEncoder(numericCols=num, categoricalCols=cat).fit(train)
-    exp = {r.accident_no: r.features for r in enc.transform(test).collect()}
-    assert got.keys() == exp.keys()
-    for k in got:
-        assert all(abs(a - b) < 1e-9 for a, b in zip(got[k], exp[k])) and len(got[k]) == len(exp[k])
-
-
 def test_single_column_jobs_read_accidents_alone(spark):
     for job in (Q.clean_speed_zone, Q.replace_police_code):
         files = job(spark, data_dir("sf0.001")).inputFiles()

@@ -51,7 +51,7 @@ def test_auc_matches_pairwise_count_on_many_ranges(spark):
     pos = [s for y, s in rows if y == 1]
     neg = [s for y, s in rows if y == 0]
     brute = sum((p > q) + 0.5 * (p == q) for p in pos for q in neg) / (len(pos) * len(neg))
-    got = E.roc_auc(df, "label", "score", n_ranges=16).first()[0]
+    got = E.roc_auc(df, "label", "score").first()[0]
     assert abs(got - brute) < 1e-12
 
 
