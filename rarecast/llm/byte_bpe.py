@@ -34,6 +34,7 @@ ASCII_SPLIT = re.compile(
     r"""'s|'t|'re|'ve|'m|'ll|'d| ?[A-Za-z]+| ?[0-9]+| ?[^\sA-Za-z0-9]+|\s+(?!\S)|\s+""", re.ASCII)
 
 MEMO_LENGTH = 64
+PART_ROWS = 500
 
 
 def vocabulary(path: str | None = None) -> str:
@@ -41,13 +42,23 @@ def vocabulary(path: str | None = None) -> str:
     return Path(path or os.path.join(os.environ["TOKENIZER_DIR"], VOCABULARY)).read_text()
 
 
+@functools.lru_cache(maxsize=2)
+def token_table(content: str) -> dict[int, bytes]:
+    """The bytes of each token by rank; all that decoding needs."""
+    pairs = (line.split() for line in content.splitlines() if line)
+    return {int(rank): base64.b64decode(token) for token, rank in pairs}
+
+
+def decode_ids(content: str, ids: bytes) -> bytes:
+    return b"".join(map(token_table(content).__getitem__, array("I", ids)))
+
+
 class ByteEncoder:
-    """Encodes and decodes by a table of token ranks."""
+    """Encodes by a table of token ranks."""
 
     def __init__(self, content: str):
-        pairs = (line.split() for line in content.splitlines() if line)
-        self.ranks = {base64.b64decode(token): int(rank) for token, rank in pairs}
-        self.tokens = {rank: token for token, rank in self.ranks.items()}
+        self.tokens = token_table(content)
+        self.ranks = {token: rank for rank, token in self.tokens.items()}
         self.sizes = {rank: len(token) for rank, token in self.tokens.items()}
         self.parts: dict[int, tuple[int, int]] = {}
         self.merged: dict[tuple[int, int], int] = {}
@@ -123,9 +134,6 @@ class ByteEncoder:
         split = ASCII_SPLIT if text.isascii() else SPLIT
         return b"".join(map(self.pieces.__getitem__, split.findall(text)))
 
-    def decode(self, ids: bytes) -> bytes:
-        return b"".join(map(self.tokens.__getitem__, array("I", ids)))
-
 
 @functools.lru_cache(maxsize=2)
 def encoder(content: str) -> ByteEncoder:
@@ -133,19 +141,19 @@ def encoder(content: str) -> ByteEncoder:
     return ByteEncoder(content)
 
 
-def codec(content: str):
-    """Column functions from text to packed ids, and from packed ids to bytes."""
-    @F.pandas_udf("binary")
-    def encode(batches: Iterator[pd.Series]) -> Iterator[pd.Series]:
-        for texts in batches:
-            yield pd.Series([encoder(content).encode(t) for t in texts], dtype=object)
+def coder(content: str):
+    """A column function from text to (ids, decoded): packed ids, and the bytes they decode to.
 
-    @F.pandas_udf("binary")
-    def decode(batches: Iterator[pd.Series]) -> Iterator[pd.Series]:
-        for ids in batches:
-            yield pd.Series([encoder(content).decode(i) for i in ids], dtype=object)
+    Both come from one worker, and in small parts, so a task holds few texts at a time.
+    """
+    @F.pandas_udf("ids binary, decoded binary")
+    def code(batches: Iterator[pd.Series]) -> Iterator[pd.DataFrame]:
+        for texts in batches:
+            for at in range(0, len(texts), PART_ROWS):
+                ids = [encoder(content).encode(t) for t in texts.iloc[at:at + PART_ROWS]]
+                yield pd.DataFrame({"ids": ids, "decoded": [decode_ids(content, i) for i in ids]})
 
-    return encode, decode
+    return code
 
 
 def encoded_documents(spark: SparkSession, folder: str) -> DataFrame:
@@ -153,8 +161,8 @@ def encoded_documents(spark: SparkSession, folder: str) -> DataFrame:
 
     A null or empty text has no ids, so its digests are those of no bytes.
     """
-    encode, decode = codec(vocabulary())
-    ids = read(spark, folder, "documents").select("doc_id", encode(whole_text()).alias("ids"))
-    return ids.select(
+    code = coder(vocabulary())
+    coded = read(spark, folder, "documents").select("doc_id", code(whole_text()).alias("coded"))
+    return coded.select("doc_id", "coded.*").select(
         "doc_id", (F.octet_length("ids") / 4).cast("long").alias("n_tokens"),
-        F.sha2("ids", 256).alias("ids_sha256"), F.sha2(decode("ids"), 256).alias("decoded_sha256"))
+        F.sha2("ids", 256).alias("ids_sha256"), F.sha2("decoded", 256).alias("decoded_sha256"))
