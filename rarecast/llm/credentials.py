@@ -20,9 +20,10 @@ BASE = [
     ("hex", r"[0-9a-f]{24,}", 0, 24),
 ]
 
-# Credentials that services issue with a fixed prefix. They count only where their owners are few.
-ISSUED = ("issued", r"(?:gh[pousr]_[A-Za-z0-9]{36}|xox[abprs]-[A-Za-z0-9-]{20}|sk_live_[A-Za-z0-9]{24}"
-                    r"|AIza[A-Za-z0-9_-]{35}|eyJ[A-Za-z0-9_-]{16,}\.eyJ[A-Za-z0-9_-]{16,}\.[A-Za-z0-9_-]{16,})", 0, 1)
+# Credentials that services issue with a fixed prefix, up to their last character. They count only
+# where their owners are few.
+ISSUED = ("issued", r"(?:gh[pousr]_[A-Za-z0-9]{36,}|xox[abprs]-[A-Za-z0-9-]{20,}|sk_live_[A-Za-z0-9]{24,}"
+                    r"|AIza[A-Za-z0-9_-]{35,}|eyJ[A-Za-z0-9_-]{16,}\.eyJ[A-Za-z0-9_-]{16,}\.[A-Za-z0-9_-]{16,})", 0, 1)
 
 MAX_OWNERS = 2
 
