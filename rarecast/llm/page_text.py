@@ -20,12 +20,15 @@ from pyspark.sql import functions as F
 
 from rarecast.llm.corpus import read, whole_text
 
+# A quoted value starts behind "=" and may hold "<" and ">". A tag without its ">" is matched up to the
+# next "<", so that no part of a page is searched twice; it counts as text.
+QUOTED = r"=\s*+(?:\"[^\"]*+\"|'[^']*+')"
 TAG = re.compile(
     r"<!--.*?(?:-->|\Z)"
-    r"|<(script|style|noscript|template|textarea|title|svg|select|iframe)\b[^>]*>.*?(?:</\1\s*>|\Z)"
-    r"|<(/?)([a-z][a-z0-9:-]*)((?:[^<>\"']|\"[^\"]{0,2000}\"|'[^']{0,2000}')*+|[^<>]*)>"
+    rf"|<(script|style|noscript|template|textarea|title|svg|select|iframe)\b(?:{QUOTED}|[^>])*+(?:>.*?(?:</\1\s*>|\Z)|\Z)"
+    rf"|<(/?)([a-z][a-z0-9:-]*+)((?:{QUOTED}|=\s*+[^\s\"'<>][^\s<>]*+|[^<>])*+)(>?)"
     r"|<[!?][^>]*>", re.S | re.I)
-NAMES = re.compile(r"\b(?:class|id|role)\s*=\s*(?:\"([^\"]*)\"|'([^']*)'|([^\s>]+))", re.I)
+NAMES = re.compile(rf"\b(?:class|id|role)\s*=\s*(?:\"([^\"]*)\"|'([^']*)'|([^\s>]+))|{QUOTED}", re.I)
 WORD = re.compile(r"[a-z]+")
 
 INLINE = frozenset("a abbr b bdi bdo big cite code data del dfn em font i ins kbd label mark q s samp small "
@@ -47,6 +50,8 @@ def blocks(page: str) -> list[tuple[str, list[str]]]:
             found.append((text, [f for _, own in stack for f in own] + looks(text, linked, stack)))
 
     for match in TAG.finditer(page):
+        if match[3] and not match[5]:
+            continue
         if match.start() > at:
             parts.append(page[at:match.start()])
             linked += in_link * (match.start() - at)
