@@ -8,6 +8,8 @@ the table, a larger table is tried, and if that fails too the digests are compar
 
 from __future__ import annotations
 
+from collections.abc import Callable
+
 from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
@@ -17,27 +19,33 @@ from rarecast.llm.corpus import read, whole_text
 PARTS = 3
 SMALL = 16
 SWEEPS = 3
-LONG_LINE = 800
 
-# Where lines are cut, by the length of the text up to which the pattern holds: short texts have few
-# sentences, so they are cut at every mark or every space.
-SENTENCE_END = r"(?<=[.!?][^ \n]{0,4}) "
-SHORT_CUTS = {200: " ", 1000: r"(?<=[^\p{L}\p{N}\s]) "}
+# Where words start. Characters of scripts without capitals count as words, and so does each further
+# character of a very long run of letters or of marks.
+WORD_START = (r"(?<=[^\p{Lu}\p{Ll}])(?=[^\s\p{Punct}])|(?<=[\p{Lu}\p{Ll}]{24})|(?<=[\s\p{Punct}]{24})")
+REACH = 2
+CUT = "\x01"
+
+
+def bound(value: Column, use: Callable[[Column], Column]) -> Column:
+    """``use(value)``, with the value computed once."""
+    return F.get(F.transform(F.array(value), use), 0)
 
 
 def paragraph_digests(text: Column) -> Column:
-    """Distinct digests of the paragraphs: lines, with long ones cut at sentence ends.
+    """Distinct digests of the paragraphs, which end at words whose hash is the least nearby.
 
-    Every line of a short text is cut, and into smaller parts. Empty parts do not count.
+    Only the ``REACH`` words on either side count, so equal passages are cut alike wherever they stand
+    and however long their texts are. Repeated words are cut each time.
     """
-    def parts(pattern: str, longest: int) -> Column:
-        return F.transform(F.split(text, "\n"), lambda line: F.when(
-            F.length(line) > longest, F.split(line, pattern)).otherwise(F.array(line)))
-
-    lines = parts(SENTENCE_END, LONG_LINE)
-    for size, pattern in sorted(SHORT_CUTS.items(), reverse=True):
-        lines = F.when(F.length(text) < size, parts(pattern, 0)).otherwise(lines)
-    filled = F.filter(F.flatten(lines), lambda p: p != "")
+    def ends(hashes: Column, i: Column) -> Column:
+        near = F.slice(hashes, F.greatest(i + 1 - REACH, F.lit(1)), F.least(i, F.lit(REACH)) + 1 + REACH)
+        return F.get(hashes, i) == F.array_min(near)
+
+    cut = bound(F.split(text, WORD_START), lambda words: bound(
+        F.transform(words, lambda w: F.xxhash64(w)), lambda hashes: F.transform(
+            words, lambda w, i: F.when(ends(hashes, i), F.concat(w, F.lit(CUT))).otherwise(w))))
+    filled = F.filter(F.split(F.array_join(cut, ""), CUT), lambda p: p != "")
     return F.array_distinct(F.transform(filled, lambda p: F.xxhash64(p)))
 
 
