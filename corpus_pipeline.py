@@ -10,36 +10,57 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from rarecast.llm import exact_dedup, near_dedup, packing, personal_data, quality
+from rarecast.llm.components import saved
 from rarecast.llm.corpus import read, whole_text
-from rarecast.session import fresh_folder
+from rarecast.session import fresh_folder, stored
+
+
+# Ids may repeat or be null, so the stages tell rows apart by a key of their own.
+ROW = "row_key"
+
+
+def keyed(docs: DataFrame) -> DataFrame:
+    """The documents with a key unique to each row. Where there is none yet, it is stored with them."""
+    return docs if ROW in docs.columns else stored(docs.withColumn(ROW, F.monotonically_increasing_id()), "keyed")
 
 
 def keep_good_quality(spark: SparkSession, docs: DataFrame, folder: str) -> DataFrame:
-    """Documents that the quality classifier accepts, as they are."""
+    """Documents that the quality classifier accepts, as they are, with a row key."""
     score = quality.scorer(spark, quality.fit(docs, read(spark, folder, "labels")))
-    return docs.where(score(whole_text()) >= 0.5)
+    return docs.where(score(whole_text()) >= 0.5).withColumn(ROW, F.monotonically_increasing_id())
+
 
+def one_of_each(docs: DataFrame, groups: DataFrame, largest: bool) -> DataFrame:
+    """One document of each group of (id, group), where ``id`` is the row key.
 
-def without(docs: DataFrame, dropped: DataFrame) -> DataFrame:
-    """Documents whose id is not in ``dropped``. Those without an id stay."""
-    return docs.join(dropped.select(F.col("id").alias("doc_id")), "doc_id", "left_anti").select(docs.columns)
+    The one with the largest or smallest id stays, and one without an id only if all have none.
+    """
+    members = saved(groups.select(F.col("id").alias(ROW), "group").join(docs.select(ROW, "doc_id"), ROW))
+    order = F.struct(F.col("doc_id").isNull() != F.lit(largest), "doc_id", ROW)
+    best = members.groupBy("group").agg((F.max if largest else F.min)(order)[ROW].alias(ROW))
+    dropped = stored(members.join(best, ROW, "left_anti").select(ROW), "dropped")
+    return docs.join(dropped, ROW, "left_anti").select(docs.columns)
 
 
 def keep_one_of_equal(spark: SparkSession, docs: DataFrame, folder: str) -> DataFrame:
     """One document of each group of equal texts."""
-    return without(docs, exact_dedup.exact_duplicates(docs).where(~F.col("kept")))
+    docs = keyed(docs)
+    found = exact_dedup.exact_duplicates(docs, ROW).where("group_size > 1")
+    return one_of_each(docs, found.withColumn("group", F.col("keep_id")), largest=True)
 
 
 def keep_one_of_similar(spark: SparkSession, docs: DataFrame, folder: str) -> DataFrame:
     """One document of each group of near duplicates."""
-    return without(docs, near_dedup.near_duplicates(docs).where("id != component_id"))
+    docs = keyed(docs)
+    found = near_dedup.near_duplicates(docs, ROW)
+    return one_of_each(docs, found.withColumn("group", F.col("component_id")), largest=False)
 
 
 def mask_personal_data(spark: SparkSession, docs: DataFrame, folder: str) -> DataFrame:
     """All documents, with each identifier replaced by its kind."""
     mask = personal_data.masker(spark, personal_data.learned_patterns(docs))
     masked = docs.withColumn("text", mask("text"))
-    return masked.withColumn("n_chars", F.coalesce(F.length("text").cast("long"), "n_chars")).select(docs.columns)
+    return masked.withColumn("n_chars", F.coalesce(F.length("text").cast("long"), "n_chars")).select(docs.columns).drop(ROW)
 
 
 def pack_sequences(spark: SparkSession, docs: DataFrame, folder: str) -> DataFrame:
