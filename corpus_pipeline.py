@@ -58,8 +58,8 @@ def keep_one_of_similar(spark: SparkSession, docs: DataFrame, folder: str) -> Da
 
 def mask_personal_data(spark: SparkSession, docs: DataFrame, folder: str) -> DataFrame:
     """All documents, with each identifier replaced by its kind."""
-    mask = personal_data.masker(spark, personal_data.learned_patterns(docs))
-    masked = docs.withColumn("text", mask("text"))
+    docs = keyed(docs)
+    masked = personal_data.mask_documents(docs, personal_data.learned_patterns(docs), ROW)
     return masked.withColumn("n_chars", F.coalesce(F.length("text").cast("long"), "n_chars")).select(docs.columns).drop(ROW)
 
 

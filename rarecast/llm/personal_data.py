@@ -11,13 +11,17 @@ from __future__ import annotations
 
 import re
 from collections.abc import Iterator
+from string import whitespace
+from zlib import crc32
 
+import numpy as np
 import pandas as pd
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from rarecast.llm.components import saved
 from rarecast.llm.corpus import read, whole_text
+from rarecast.session import stored
 
 KINDS = ["email", "ip", "card", "phone"]
 
@@ -31,11 +35,11 @@ NOT_DIGIT = re.compile(r"[^0-9]+")
 DOUBLED = [sum(divmod(2 * d, 10)) for d in range(10)]
 
 WORD = re.compile(r"\S+")
-EDGES = ".,;:!?\"'()[]{}<>*$%&#|"
+MARKS = ".,;:!?\"'()[]{}<>*$%&#|" + whitespace
 ROUNDS = 3
 LEAST_SEEDS = 5
 CONFIDENT = 0.8
-MOST_PATTERNS = 50_000
+MARK_BITS = 22
 
 
 def luhn(digits: str) -> bool:
@@ -76,30 +80,65 @@ def context(text: str, start: int) -> str:
     return " ".join(text[max(0, start - 64):start].lower().split()[-2:])
 
 
-def following(text: str, last_words: set[str], patterns: dict[str, object]) -> Iterator[tuple[str, int, int]]:
-    """(pattern, start, end) of each string that follows a pattern, without marks at its edges."""
-    previous = ""
-    words = WORD.finditer(text)
-    for match in words:
-        if previous in last_words:
+def trimmed(text: str, start: int, end: int) -> tuple[int, int]:
+    """The span without marks at its edges, but with a bracket whose partner is inside."""
+    value = text[start:end].strip(MARKS)
+    if not value:
+        return start, start
+    first = text.index(value, start)
+    last = first + len(value)
+    first -= first > start and text[first - 1] == "(" and value.count(")") > value.count("(")
+    last += last < end and text[last] == ")" and value.count("(") > value.count(")")
+    return first, last
+
+
+def following(text: str, marks: bytes, strict: list[tuple[int, int, int]] | None = None) -> Iterator[tuple[str, int, int, bool]]:
+    """(pattern, start, end, seed) of each string that follows a pattern marked in ``marks``.
+
+    ``seed`` tells whether the string overlaps a strict match. Some of the patterns may only look marked.
+    """
+    previous, run, seen = "", 0, set()
+    for match in WORD.finditer(text):
+        if marks[place(previous)]:
             pattern = context(text, match.start())
-            value = match[0].strip(EDGES)
-            if value and pattern in patterns:
-                start = match.start() + match[0].index(value)
-                yield pattern, start, start + len(value)
+            if marks[place(pattern)]:
+                strict = strict_spans(text) if strict is None else strict
+                if match.end() > run:
+                    run, seen = match.end(), set()
+                if pattern not in seen:
+                    seen.add(pattern)
+                    stop = min((a for a, _, _ in strict if match.end() <= a < run), default=max(run, match.end()))
+                    start, end = trimmed(text, match.start(), stop)
+                    if start < end:
+                        yield pattern, start, end, any(a < end and start < b for a, _, b in strict)
         previous = match[0].lower()
 
 
-def identifier_like(value: str) -> bool:
-    return len(value) >= 5 and (sum(c.isdigit() for c in value) >= 3 or "@" in value[1:-1])
+def place(words: str) -> int:
+    return crc32(words.encode()) >> 32 - MARK_BITS
 
 
-def induced_patterns(texts: DataFrame) -> dict[str, int]:
-    """Kind of seed by pattern, for patterns with enough different seeds.
+def marked(patterns: DataFrame) -> bytes:
+    """A table of fixed size with a 1 at the places of all patterns and of their last words.
 
-    A pattern must hold one in ``MOST_PATTERNS`` of all pairs of pattern and seed, so there are at most
-    that many, whatever the corpus.
+    It tells which strings can follow a pattern; the patterns themselves stay in their table.
     """
+    words = patterns.select(F.explode(F.array("pattern", F.substring_index("pattern", " ", -1))).alias("word"))
+    code = F.shiftright(F.crc32(F.encode("word", "UTF-8")), 32 - MARK_BITS)
+    bits = words.select(code.alias("code")).groupBy(F.shiftright("code", 6).alias("cell")).agg(
+        F.bit_or(F.expr("shiftleft(1L, int(code & 63))")).alias("bits"))
+    cells = np.zeros(2 ** (MARK_BITS - 6), "<i8")
+    for cell, value in bits.collect():
+        cells[cell] = value
+    return np.unpackbits(cells.view(np.uint8), bitorder="little").tobytes()
+
+
+def identifier_like(value: str) -> bool:
+    return len(value) >= 5 and (sum(c.isdigit() for c in value) >= 3 or "@" in value[1:-1])
+
+
+def induced_patterns(texts: DataFrame) -> DataFrame:
+    """(pattern, kind) of each pattern with enough different seeds; the kind is that of most seeds."""
     def seeds(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
         for batch in batches:
             rows = [(context(t, a), k, t[a:b]) for t in batch["text"] for a, k, b in strict_spans(t)]
@@ -107,83 +146,84 @@ def induced_patterns(texts: DataFrame) -> dict[str, int]:
 
     pairs = (texts.mapInPandas(seeds, "pattern string, kind int, value string").where("pattern != ''")
              .select("pattern", "kind", F.xxhash64("value").alias("value")).distinct())
-    counts = saved(pairs.groupBy("pattern", "kind").agg(F.count("*").alias("n")))
-    total = counts.agg(F.sum("n")).first()[0] or 0
-    kept = counts.where(F.col("n") >= max(LEAST_SEEDS, total / MOST_PATTERNS))
-    return {r.pattern: r.kind for r in kept.orderBy("n", F.desc("kind")).collect()}
+    counts = pairs.groupBy("pattern", "kind").agg(F.count("*").alias("n")).where(F.col("n") >= LEAST_SEEDS)
+    most = counts.groupBy("pattern").agg(F.max(F.struct("n", (-F.col("kind")).alias("kind"))).alias("most"))
+    return stored(most.select("pattern", (-F.col("most.kind")).alias("kind")), "induced-patterns")
 
 
-def confident_patterns(texts: DataFrame, patterns: dict[str, int]) -> dict[str, int]:
+def confident_patterns(texts: DataFrame, patterns: DataFrame) -> DataFrame:
     """The patterns that the scored graph leaves with high confidence."""
-    if not patterns:
-        return {}
-    last_words = {p.split()[-1] for p in patterns}
-    shared = texts.sparkSession.sparkContext.broadcast((last_words, patterns))
+    if patterns.isEmpty():
+        return patterns
+    shared = texts.sparkSession.sparkContext.broadcast(marked(patterns))
 
     def edges(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
         for batch in batches:
-            rows = []
-            for text in batch["text"]:
-                strict = None
-                for pattern, start, end in following(text, *shared.value):
-                    strict = strict_spans(text) if strict is None else strict
-                    seed = any(a < end and start < b for a, _, b in strict)
-                    rows.append((pattern, text[start:end], seed, identifier_like(text[start:end])))
+            rows = [(pattern, text[start:end], seed, identifier_like(text[start:end]))
+                    for text in batch["text"] for pattern, start, end, seed in following(text, shared.value)]
             yield pd.DataFrame(rows, columns=["pattern", "value", "seed", "like"])
 
     graph = saved(texts.mapInPandas(edges, "pattern string, value string, seed boolean, like boolean")
                   .groupBy("pattern", F.xxhash64("value").alias("value"))
-                  .agg(F.max("seed").alias("seed"), F.max("like").alias("like")))
+                  .agg(F.max("seed").alias("seed"), F.max("like").alias("like"))
+                  .join(patterns, "pattern", "left_semi"))
     scores = graph.select("value", F.col("seed").cast("double").alias("score")).distinct()
     for _ in range(ROUNDS):
         rated = graph.join(scores, "value").groupBy("pattern").agg(F.avg("score").alias("trust"))
         scores = saved(graph.join(rated, "pattern").groupBy("value").agg(F.max(
             F.when(F.col("seed"), 1.0).when(F.col("like"), F.col("trust")).otherwise(0.0)).alias("score")))
-    return {r.pattern: patterns[r.pattern] for r in rated.where(F.col("trust") >= CONFIDENT).collect()}
+    trusted = rated.where(F.col("trust") >= CONFIDENT).select("pattern")
+    return stored(patterns.join(trusted, "pattern"), "patterns")
 
 
-def all_spans(text: str, last_words: set[str], patterns: dict[str, int]) -> list[tuple[int, int, int]]:
-    """Strict matches, and identifiers that confident patterns discover beside them."""
-    strict = strict_spans(text)
-    if not patterns:
-        return strict
-    more = [(start, patterns[pattern], end) for pattern, start, end in following(text, last_words, patterns)
-            if identifier_like(text[start:end]) and not any(a < end and start < b for a, _, b in strict)]
-    return sorted(strict + more)
-
-
-def learned_patterns(docs: DataFrame, text_col: str = "text") -> dict[str, int]:
-    """Confident patterns of a corpus, with the kind of identifier that follows each."""
+def learned_patterns(docs: DataFrame, text_col: str = "text") -> DataFrame:
+    """(pattern, kind): confident patterns of a corpus, with the kind of identifier that follows each."""
     texts = docs.select(whole_text(text_col).alias("text"))
     return confident_patterns(texts, induced_patterns(texts))
 
 
-def span_finder(spark: SparkSession, patterns: dict[str, int]):
-    """A column function from text to (strict, spans): arrays of (start, kind, end)."""
-    shared = spark.sparkContext.broadcast(({p.split()[-1] for p in patterns}, patterns))
-    spans = "array<struct<start:int,kind:int,end:int>>"
-
-    @F.pandas_udf(f"strict {spans}, spans {spans}")
-    def find(batches: Iterator[pd.Series]) -> Iterator[pd.DataFrame]:
-        names = ("start", "kind", "end")
+def strict_matches(text: Column) -> Column:
+    """Strict matches in a text column, as an array of (start, kind, end)."""
+    @F.pandas_udf("array<struct<start:int,kind:int,end:int>>")
+    def find(batches: Iterator[pd.Series]) -> Iterator[pd.Series]:
         for texts in batches:
-            strict = [[dict(zip(names, s)) for s in strict_spans(t)] for t in texts]
-            every = [[dict(zip(names, s)) for s in all_spans(t, *shared.value)] for t in texts] if patterns else strict
-            yield pd.DataFrame({"strict": strict, "spans": every})
+            yield pd.Series([[dict(zip(("start", "kind", "end"), s)) for s in strict_spans(t)] for t in texts], dtype=object)
 
-    return find
+    return find(text)
 
 
-def masker(spark: SparkSession, patterns: dict[str, int]):
-    """A column function that replaces each identifier in a text by its kind in brackets."""
-    shared = spark.sparkContext.broadcast(({p.split()[-1] for p in patterns}, patterns))
+def discovered(docs: DataFrame, patterns: DataFrame, row_col: str, text_col: str = "text") -> DataFrame:
+    """(row, more) for rows where patterns discover identifiers beside the strict matches.
+
+    ``more`` has their (start, kind, end). ``row_col`` must be unique.
+    """
+    shared = docs.sparkSession.sparkContext.broadcast(marked(patterns))
+
+    def candidates(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
+        for batch in batches:
+            rows = [(row, *found[:3]) for row, text in zip(batch["row"], batch["text"])
+                    for found in following(text, shared.value) if not found[3] and identifier_like(text[found[1]:found[2]])]
+            yield pd.DataFrame(rows, columns=["row", "pattern", "start", "end"])
+
+    texts = docs.select(F.col(row_col).cast("long").alias("row"), whole_text(text_col).alias("text"))
+    single = texts.mapInPandas(candidates, "row long, pattern string, start int, end int").join(patterns, "pattern")
+    return stored(single.groupBy("row").agg(F.collect_list(F.struct("start", "kind", "end")).alias("more")), "discovered")
+
+
+def mask_documents(docs: DataFrame, patterns: DataFrame, row_col: str, text_col: str = "text") -> DataFrame:
+    """All rows, with each identifier in their text replaced by its kind in brackets."""
+    def one(text: str, flat) -> str:
+        more = [] if flat is None else [int(n) for n in flat]
+        return masked(text, sorted(strict_spans(text) + list(zip(more[::3], more[1::3], more[2::3]))))
 
     @F.pandas_udf("string")
-    def mask(batches: Iterator[pd.Series]) -> Iterator[pd.Series]:
-        for texts in batches:
-            yield texts.map(lambda t: masked(t, all_spans(t, *shared.value)), na_action="ignore")
+    def mask(batches: Iterator[tuple[pd.Series, pd.Series]]) -> Iterator[pd.Series]:
+        for texts, spans in batches:
+            yield pd.Series([None if t is None else one(t, s) for t, s in zip(texts, spans)], dtype=object)
 
-    return mask
+    more = discovered(docs, patterns, row_col, text_col).withColumnRenamed("row", row_col)
+    flat = F.flatten(F.transform("more", lambda s: F.array(s["start"], s["kind"], s["end"])))
+    return docs.join(more, row_col, "left").withColumn(text_col, mask(text_col, flat)).select(docs.columns)
 
 
 def masked(text: str, spans: list[tuple[int, int, int]]) -> str:
@@ -208,8 +248,11 @@ def document_personal_data(spark: SparkSession, folder: str) -> DataFrame:
     A null or empty text has none. Repeated rows are reported each.
     """
     docs = read(spark, folder, "documents")
-    find = span_finder(spark, learned_patterns(docs))
-    found = docs.select("doc_id", find(whole_text()).alias("found")).select("doc_id", "found.*")
+    patterns = learned_patterns(docs)
+    rows = docs.select("doc_id", "text", F.monotonically_increasing_id().alias("row"))
+    more = discovered(rows, patterns, "row")
+    found = rows.select("doc_id", "row", strict_matches(whole_text()).alias("strict")).join(more, "row", "left").select(
+        "doc_id", "strict", F.array_sort(F.concat("strict", F.coalesce("more", F.slice("strict", 1, 0)))).alias("spans"))
     kinds = F.transform("strict", lambda s: s["kind"])
     counts = [(F.size(kinds) - F.size(F.array_remove(kinds, k))).cast("long").alias(f"n_{kind}")
               for k, kind in enumerate(KINDS)]
