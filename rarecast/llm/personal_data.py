@@ -36,6 +36,9 @@ DOUBLED = [sum(divmod(2 * d, 10)) for d in range(10)]
 
 WORD = re.compile(r"\S+")
 MARKS = ".,;:!?\"'()[]{}<>*$%&#|" + whitespace
+# Further words of a number: digits and number punctuation, on one line. Other marks may follow the last.
+NUMBER_WORD = r"[^\S\r\n]+(?:[()+/.-]+[^\S\r\n]+)*[()+/.-]*[0-9](?:[0-9()+/-]|\.(?=[0-9]))*+"
+MORE_NUMBER = re.compile(rf"(?:{NUMBER_WORD}(?!\S))*+(?:{NUMBER_WORD}(?=[].,;:!?\"'}}>*|]+(?!\S)))?+")
 ROUNDS = 3
 LEAST_SEEDS = 5
 CONFIDENT = 0.8
@@ -80,6 +83,17 @@ def context(text: str, start: int) -> str:
     return " ".join(text[max(0, start - 64):start].lower().split()[-2:])
 
 
+def number_end(text: str, start: int, end: int) -> int:
+    """Where the number ends whose first word is given: behind the number words that follow on its line.
+
+    A word that does not belong to a number, or that ends a clause, ends there.
+    """
+    word = text[start:end]
+    if (word[-1].isalnum() or word[-1] in "()+/-") and (word in ("(", "+") or any(c.isdigit() for c in word)):
+        return MORE_NUMBER.match(text, end).end()
+    return end
+
+
 def trimmed(text: str, start: int, end: int) -> tuple[int, int]:
     """The span without marks at its edges, but with a bracket whose partner is inside."""
     value = text[start:end].strip(MARKS)
@@ -95,7 +109,8 @@ def trimmed(text: str, start: int, end: int) -> tuple[int, int]:
 def following(text: str, marks: bytes, strict: list[tuple[int, int, int]] | None = None) -> Iterator[tuple[str, int, int, bool]]:
     """(pattern, start, end, seed) of each string that follows a pattern marked in ``marks``.
 
-    ``seed`` tells whether the string overlaps a strict match. Some of the patterns may only look marked.
+    A number is one string with all its words, up to the next strict match. ``seed`` tells whether the
+    string overlaps a strict match. Some of the patterns may only look marked.
     """
     previous, run, seen = "", 0, set()
     for match in WORD.finditer(text):
@@ -104,7 +119,7 @@ def following(text: str, marks: bytes, strict: list[tuple[int, int, int]] | None
             if marks[place(pattern)]:
                 strict = strict_spans(text) if strict is None else strict
                 if match.end() > run:
-                    run, seen = match.end(), set()
+                    run, seen = number_end(text, *match.span()), set()
                 if pattern not in seen:
                     seen.add(pattern)
                     stop = min((a for a, _, _ in strict if match.end() <= a < run), default=max(run, match.end()))
@@ -192,21 +207,23 @@ def strict_matches(text: Column) -> Column:
     return find(text)
 
 
-def discovered(docs: DataFrame, patterns: DataFrame, row_col: str, text_col: str = "text") -> DataFrame:
-    """(row, more) for rows where patterns discover identifiers beside the strict matches.
+def candidates(text: Column, patterns: DataFrame) -> Column:
+    """What patterns may discover in a text column beside strict matches, as an array of (pattern, start, end)."""
+    shared = patterns.sparkSession.sparkContext.broadcast(marked(patterns))
 
-    ``more`` has their (start, kind, end). ``row_col`` must be unique.
-    """
-    shared = docs.sparkSession.sparkContext.broadcast(marked(patterns))
+    @F.pandas_udf("array<struct<pattern:string,start:int,end:int>>")
+    def find(batches: Iterator[pd.Series]) -> Iterator[pd.Series]:
+        for texts in batches:
+            yield pd.Series([[{"pattern": pattern, "start": start, "end": end}
+                              for pattern, start, end, seed in following(t, shared.value)
+                              if not seed and identifier_like(t[start:end])] for t in texts], dtype=object)
+
+    return find(text)
 
-    def candidates(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
-        for batch in batches:
-            rows = [(row, *found[:3]) for row, text in zip(batch["row"], batch["text"])
-                    for found in following(text, shared.value) if not found[3] and identifier_like(text[found[1]:found[2]])]
-            yield pd.DataFrame(rows, columns=["row", "pattern", "start", "end"])
 
-    texts = docs.select(F.col(row_col).cast("long").alias("row"), whole_text(text_col).alias("text"))
-    single = texts.mapInPandas(candidates, "row long, pattern string, start int, end int").join(patterns, "pattern")
+def discovered(found: DataFrame, patterns: DataFrame) -> DataFrame:
+    """(row, more) for rows of (row, candidates) where a pattern confirms some: their (start, kind, end)."""
+    single = found.select("row", F.inline("candidates")).join(patterns, "pattern")
     return stored(single.groupBy("row").agg(F.collect_list(F.struct("start", "kind", "end")).alias("more")), "discovered")
 
 
@@ -221,7 +238,8 @@ def mask_documents(docs: DataFrame, patterns: DataFrame, row_col: str, text_col:
         for texts, spans in batches:
             yield pd.Series([None if t is None else one(t, s) for t, s in zip(texts, spans)], dtype=object)
 
-    more = discovered(docs, patterns, row_col, text_col).withColumnRenamed("row", row_col)
+    found = docs.select(F.col(row_col).alias("row"), candidates(whole_text(text_col), patterns).alias("candidates"))
+    more = discovered(found, patterns).withColumnRenamed("row", row_col)
     flat = F.flatten(F.transform("more", lambda s: F.array(s["start"], s["kind"], s["end"])))
     return docs.join(more, row_col, "left").withColumn(text_col, mask(text_col, flat)).select(docs.columns)
 
@@ -249,9 +267,10 @@ def document_personal_data(spark: SparkSession, folder: str) -> DataFrame:
     """
     docs = read(spark, folder, "documents")
     patterns = learned_patterns(docs)
-    rows = docs.select("doc_id", "text", F.monotonically_increasing_id().alias("row"))
-    more = discovered(rows, patterns, "row")
-    found = rows.select("doc_id", "row", strict_matches(whole_text()).alias("strict")).join(more, "row", "left").select(
+    # Stored, since a second reading could number the rows differently.
+    rows = stored(docs.select("doc_id", F.monotonically_increasing_id().alias("row"), strict_matches(whole_text()).alias("strict"),
+                              candidates(whole_text(), patterns).alias("candidates")), "identifiers")
+    found = rows.join(discovered(rows, patterns), "row", "left").select(
         "doc_id", "strict", F.array_sort(F.concat("strict", F.coalesce("more", F.slice("strict", 1, 0)))).alias("spans"))
     kinds = F.transform("strict", lambda s: s["kind"])
     counts = [(F.size(kinds) - F.size(F.array_remove(kinds, k))).cast("long").alias(f"n_{kind}")
