@@ -1,9 +1,10 @@
-"""Reading the corpus tables, and a bounded memo shared by the text operators."""
+"""Reading the corpus tables, and two bounded helpers of the text operators: memos and marks."""
 
 from __future__ import annotations
 
 from collections.abc import Callable
 
+import numpy as np
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -18,6 +19,21 @@ def whole_text(column: str = "text") -> Column:
     return F.coalesce(F.col(column), F.lit(""))
 
 
+def marks(data: DataFrame, column: str, bits: int) -> bytes:
+    """A table of 2^``bits`` bytes with a 1 at the place of each value of a binary column.
+
+    The place is the first ``bits`` bits of the CRC-32. The table's size does not depend on the rows, so
+    it can be broadcast. It never misses a value, but may show one that is not there.
+    """
+    code = F.shiftright(F.crc32(column), 32 - bits)
+    cells = data.select(code.alias("code")).groupBy(F.shiftright("code", 6).alias("cell")).agg(
+        F.bit_or(F.expr("shiftleft(1L, int(code & 63))")).alias("marked"))
+    table = np.zeros(2 ** (bits - 6), "<i8")
+    for cell, marked in cells.collect():
+        table[cell] = marked
+    return np.unpackbits(table.view(np.uint8), bitorder="little").tobytes()
+
+
 class Memo(dict):
     """Results of a function by argument, kept for the life of a worker process.
 

@@ -14,13 +14,12 @@ from collections.abc import Iterator
 from string import whitespace
 from zlib import crc32
 
-import numpy as np
 import pandas as pd
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from rarecast.llm.components import saved
-from rarecast.llm.corpus import read, whole_text
+from rarecast.llm.corpus import marks, read, whole_text
 from rarecast.session import stored
 
 KINDS = ["email", "ip", "card", "phone"]
@@ -106,17 +105,17 @@ def trimmed(text: str, start: int, end: int) -> tuple[int, int]:
     return first, last
 
 
-def following(text: str, marks: bytes, strict: list[tuple[int, int, int]] | None = None) -> Iterator[tuple[str, int, int, bool]]:
-    """(pattern, start, end, seed) of each string that follows a pattern marked in ``marks``.
+def following(text: str, table: bytes, strict: list[tuple[int, int, int]] | None = None) -> Iterator[tuple[str, int, int, bool]]:
+    """(pattern, start, end, seed) of each string that follows a pattern marked in ``table``.
 
     A number is one string with all its words, up to the next strict match. ``seed`` tells whether the
     string overlaps a strict match. Some of the patterns may only look marked.
     """
     previous, run, seen = "", 0, set()
     for match in WORD.finditer(text):
-        if marks[place(previous)]:
+        if table[place(previous)]:
             pattern = context(text, match.start())
-            if marks[place(pattern)]:
+            if table[place(pattern)]:
                 strict = strict_spans(text) if strict is None else strict
                 if match.end() > run:
                     run, seen = number_end(text, *match.span()), set()
@@ -138,14 +137,8 @@ def marked(patterns: DataFrame) -> bytes:
 
     It tells which strings can follow a pattern; the patterns themselves stay in their table.
     """
-    words = patterns.select(F.explode(F.array("pattern", F.substring_index("pattern", " ", -1))).alias("word"))
-    code = F.shiftright(F.crc32(F.encode("word", "UTF-8")), 32 - MARK_BITS)
-    bits = words.select(code.alias("code")).groupBy(F.shiftright("code", 6).alias("cell")).agg(
-        F.bit_or(F.expr("shiftleft(1L, int(code & 63))")).alias("bits"))
-    cells = np.zeros(2 ** (MARK_BITS - 6), "<i8")
-    for cell, value in bits.collect():
-        cells[cell] = value
-    return np.unpackbits(cells.view(np.uint8), bitorder="little").tobytes()
+    words = F.explode(F.array("pattern", F.substring_index("pattern", " ", -1)))
+    return marks(patterns.select(F.encode(words, "UTF-8").alias("word")), "word", MARK_BITS)
 
 
 def identifier_like(value: str) -> bool:
@@ -180,15 +173,31 @@ def confident_patterns(texts: DataFrame, patterns: DataFrame) -> DataFrame:
 
     graph = saved(texts.mapInPandas(edges, "pattern string, value string, seed boolean, like boolean")
                   .groupBy("pattern", F.xxhash64("value").alias("value"))
-                  .agg(F.max("seed").alias("seed"), F.max("like").alias("like"))
-                  .join(patterns, "pattern", "left_semi"))
-    scores = graph.select("value", F.col("seed").cast("double").alias("score")).distinct()
-    for _ in range(ROUNDS):
-        rated = graph.join(scores, "value").groupBy("pattern").agg(F.avg("score").alias("trust"))
-        scores = saved(graph.join(rated, "pattern").groupBy("value").agg(F.max(
-            F.when(F.col("seed"), 1.0).when(F.col("like"), F.col("trust")).otherwise(0.0)).alias("score")))
-    trusted = rated.where(F.col("trust") >= CONFIDENT).select("pattern")
-    return stored(patterns.join(trusted, "pattern"), "patterns")
+                  .agg(F.max("seed").alias("seed"), F.max("like").alias("like")))
+    return stored(patterns.join(trust(graph, patterns).where(F.col("trust") >= CONFIDENT), "pattern").select(patterns.columns),
+                  "patterns")
+
+
+def trust(graph: DataFrame, patterns: DataFrame) -> DataFrame:
+    """(pattern, trust): the mean score of the strings that follow each pattern, after some turns.
+
+    ``graph`` has the links (pattern, value, seed, like). A seed scores 1 and a string unlike any
+    identifier 0, so both are only counted. The others score 1 if they are a seed elsewhere, else as much
+    as their best pattern.
+    """
+    sure = graph.groupBy("pattern").agg(F.count("*").alias("n"), F.count_if("seed").alias("seeds"))
+    sure = stored(sure.join(patterns.select("pattern"), "pattern"), "pattern-strings")
+    seeds = graph.where("seed").select("value", F.lit(1.0).alias("known")).distinct()
+    unsure = stored(graph.where("like and not seed").select("pattern", "value").join(patterns, "pattern", "left_semi")
+                    .join(seeds, "value", "left"), "unsure-links")
+    scores = unsure.select("value", F.coalesce("known", F.lit(0.0)).alias("score")).distinct()
+    for turn in range(ROUNDS):
+        if turn:
+            scores = unsure.join(rated, "pattern").groupBy("value").agg(F.max(F.coalesce("known", "trust")).alias("score"))
+        gained = unsure.join(scores, "value").groupBy("pattern").agg(F.sum("score").alias("gained"))
+        rated = stored(sure.join(gained, "pattern", "left").select(
+            "pattern", ((F.col("seeds") + F.coalesce("gained", F.lit(0.0))) / F.col("n")).alias("trust")), "pattern-trust")
+    return rated
 
 
 def learned_patterns(docs: DataFrame, text_col: str = "text") -> DataFrame:
