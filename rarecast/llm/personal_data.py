@@ -137,8 +137,8 @@ def marked(patterns: DataFrame) -> bytes:
 
     It tells which strings can follow a pattern; the patterns themselves stay in their table.
     """
-    words = F.explode(F.array("pattern", F.substring_index("pattern", " ", -1)))
-    return marks(patterns.select(F.encode(words, "UTF-8").alias("word")), "word", MARK_BITS)
+    both = F.array(*[F.encode(c, "UTF-8") for c in ("pattern", F.substring_index("pattern", " ", -1))])
+    return marks(patterns.select(F.explode(both).alias("word")), "word", MARK_BITS)
 
 
 def identifier_like(value: str) -> bool:
