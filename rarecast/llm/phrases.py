@@ -32,6 +32,7 @@ MOST_COUNTERS = 400_000
 # The first frontier reaches down to the score of this many pairs for each phrase wanted; later ones to
 # as many times more.
 DEEPER = 4
+GROUPS = 256
 
 
 def count_phrases(texts: DataFrame, words: int, known: bytes = b"", frontier: bytes = b"") -> DataFrame:
@@ -109,10 +110,28 @@ def scored(phrases: DataFrame, shorter: DataFrame, words: int) -> DataFrame:
     return lowest.select("lang", "phrase", "a", "lowest.l", "lowest.r", "lowest.score")
 
 
+def floors_of(phrases: DataFrame, depth: int) -> DataFrame:
+    """(lang, floor): the score of each language's phrase at ``depth``, or 0 if it has fewer.
+
+    Only one count for each score is ordered, so a language may have any number of phrases.
+    """
+    downwards = Window.partitionBy("lang").orderBy(F.desc("score"))
+    counts = phrases.groupBy("lang", "score").agg(F.count("*").alias("n"))
+    return counts.withColumn("above", F.sum("n").over(downwards)).groupBy("lang").agg(
+        F.coalesce(F.max(F.when(F.col("above") >= depth, F.col("score"))), F.lit(0)).alias("floor"))
+
+
 def best(phrases: DataFrame, n: int) -> DataFrame:
-    """The first ``n`` phrases of each language, with their rank. Tasks drop lower ones before the shuffle."""
-    order = Window.partitionBy("lang").orderBy(F.desc("score"), F.desc("a"), "phrase")
-    return phrases.withColumn("rank", F.row_number().over(order)).where(F.col("rank") <= n)
+    """The first ``n`` phrases of each language, with their rank.
+
+    Each language is first dealt into groups that keep their own first ``n``, so the last ranking has a
+    bounded number of rows.
+    """
+    order = [F.desc("score"), F.desc("a"), "phrase"]
+    dealt = phrases.withColumn("group", F.pmod(F.xxhash64("phrase"), F.lit(GROUPS)))
+    for by in (["lang", "group"], ["lang"]):
+        dealt = dealt.withColumn("rank", F.row_number().over(Window.partitionBy(*by).orderBy(*order))).where(F.col("rank") <= n)
+    return dealt.drop("group")
 
 
 def collocations(docs: DataFrame, text_col: str = "text", lang_col: str = "lang", n: int = 2000,
@@ -133,8 +152,7 @@ def collocations(docs: DataFrame, text_col: str = "text", lang_col: str = "lang"
     settled, depth = [], n * DEEPER
     while True:
         # Down to this score all phrases are known once the frontier is expanded.
-        floors = best(rated, depth).groupBy("lang").agg(
-            F.when(F.count("*") == depth, F.min("score")).otherwise(0).alias("floor"))
+        floors = stored(floors_of(rated, depth), "floors")
         open_pairs = stored(rated.join(floors, "lang"), "open-pairs")
         frontier = marked(open_pairs.where("bound >= floor"))
         triples = stored(count_phrases(texts, 3, known, frontier).where(F.col("n") >= least), "triples")
