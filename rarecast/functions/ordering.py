@@ -16,18 +16,3 @@ from pyspark.sql import functions as F
 def asc_nulls_last(col: Column | str) -> list[Column]:
     c = F.col(col) if isinstance(col, str) else col
     return [c.isNull(), c]
-
-
-def pick_min(order: list[Column], payload: list[str], name: str = "_pick") -> Column:
-    """Aggregate that keeps the payload of the row with the smallest ``order``.
-
-    Fields are named ``_o0``, ``_o1``, ... for the ordering and by column name
-    for the payload; read them back with ``F.col(f"{name}.{col}")``.
-    """
-    fields = [o.alias(f"_o{i}") for i, o in enumerate(order)]
-    fields += [F.col(c).alias(c) for c in payload]
-    return F.min(F.struct(*fields)).alias(name)
-
-
-def unpack(name: str, payload: list[str]) -> list[Column]:
-    return [F.col(f"{name}.{c}").alias(c) for c in payload]

@@ -12,7 +12,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from rarecast.functions.ordering import asc_nulls_last, pick_min, unpack
+from rarecast.functions.ordering import asc_nulls_last
 from rarecast.operators.skew import hot_keys, join_splitting_hot_keys
 
 
@@ -24,13 +24,15 @@ def latest_versions(df: DataFrame, key: str, version: str) -> DataFrame:
     so the result never depends on partitioning. Exact repeats collapse.
     Output has the input's columns in the input's order.
     """
+    # The sort keys hold every column, so nothing else goes through the shuffle.
     others = [c for c in df.columns if c not in (key, version)]
-    order = [-F.unix_micros(F.col(version))]
-    for c in others:
-        order.extend(asc_nulls_last(c))
-    payload = [version] + others
-    picked = df.groupBy(key).agg(pick_min(order, payload, "_v"))
-    return picked.select(F.col(key), *unpack("_v", payload)).select(*df.columns)
+    order = [(-F.unix_micros(F.col(version))).alias("_age")]
+    for i, c in enumerate(others):
+        missing, value = asc_nulls_last(c)
+        order += [missing.alias(f"_missing{i}"), value.alias(c)]
+    picked = df.groupBy(key).agg(F.min(F.struct(*order)).alias("_v"))
+    return picked.select(key, F.timestamp_micros(-F.col("_v._age")).cast(df.schema[version].dataType).alias(version),
+                         *[F.col(f"_v.{c}") for c in others]).select(*df.columns)
 
 
 def child_summary(child: DataFrame, key: str, id_col: str, count_name: str,

@@ -120,9 +120,14 @@ def estimator(settings: dict, label: str, weight_sum: float):
 
 def fit(train: DataFrame, settings: dict, label: str, keep: list[int] | None, n_features: int):
     """Fit the configured classifier; returns (model, display name, class weights)."""
+    return fit_vectors(with_vector(train, keep, n_features), settings, label)
+
+
+def fit_vectors(train: DataFrame, settings: dict, label: str):
+    """``fit`` on rows that hold their feature vector, dense or sparse."""
     counts = class_counts(train, label)
     weights = weights_from_counts(counts, settings.get("class_weight"))
-    rows = with_vector(train, keep, n_features).withColumn(WEIGHT, weight_column(label, weights))
+    rows = train.withColumn(WEIGHT, weight_column(label, weights))
     # The weight total follows from the class counts; no extra pass is needed.
     weight_sum = sum(c * weights.get(k, 1.0) for k, c in counts.items()) or 1.0
     est, name = estimator(settings, label, weight_sum)
@@ -132,6 +137,11 @@ def fit(train: DataFrame, settings: dict, label: str, keep: list[int] | None, n_
 def score(model, df: DataFrame, keep: list[int] | None, n_features: int,
           score_col: str = "score") -> DataFrame:
     """Add the positive-class probability of each row."""
-    out = model.transform(with_vector(df, keep, n_features))
+    return score_vectors(model, with_vector(df, keep, n_features), score_col)
+
+
+def score_vectors(model, df: DataFrame, score_col: str = "score") -> DataFrame:
+    """``score`` on rows that hold their feature vector."""
+    out = model.transform(df)
     return out.withColumn(score_col, vector_to_array(F.col("probability")).getItem(1)) \
         .drop(VECTOR, "probability", "rawPrediction", "model_prediction")

@@ -8,7 +8,8 @@ one input folder. Any stage failure is raised as one ``StageError`` naming the
 stage.
 
 Trained models are kept per training settings (everything but the threshold),
-so runs that differ only in threshold share one fitted model.
+so runs that differ only in threshold share one fitted model. The threshold
+stays with the run: its settings and its run record hold it.
 """
 
 from __future__ import annotations
@@ -16,6 +17,7 @@ from __future__ import annotations
 import hashlib
 import json
 import logging
+import pathlib
 from concurrent.futures import ThreadPoolExecutor
 
 from pyspark.ml.classification import (
@@ -33,6 +35,7 @@ from rarecast.operators.ordered import running_totals
 from rarecast.operators import train as M
 from rarecast.operators.cleaning import CleanerModel
 from rarecast.operators.encode import FeatureEncoderModel
+from rarecast.operators.profile import value_counts
 from rarecast.plans import recipe as R
 from rarecast.plans.ingest import stored_wide_table, wide_table
 from rarecast.plans.preparation import fit_cleaner, prepare, training_rows
@@ -47,8 +50,8 @@ MODEL_CLASSES = {
     "random_forest": RandomForestClassificationModel,
     "gradient_boosting": GBTClassificationModel,
 }
-METRIC_COLUMNS = ["model_name", "recall_fatal", "precision_fatal", "f1_fatal", "roc_auc",
-                  "accuracy", "threshold"]
+METRICS = ["recall_fatal", "precision_fatal", "f1_fatal", "roc_auc", "accuracy"]
+METRIC_COLUMNS = ["model_name", *METRICS, "threshold"]
 
 
 class StageError(RuntimeError):
@@ -79,11 +82,12 @@ INPUT_TABLES = ["accidents", "accident_node", "road_node", "vehicle_info", "pers
 
 
 def code_fingerprint() -> str:
-    """Digest of the library's source, so changed code never reuses old stage outputs."""
-    import pathlib
+    """Digest of the source that experiments run, so changed code never reuses old stage outputs."""
+    package = pathlib.Path(__file__).resolve().parents[1]
     h = hashlib.md5()
-    for path in sorted(pathlib.Path(__file__).resolve().parents[1].rglob("*.py")):
-        h.update(path.read_bytes())
+    for folder in ("functions", "operators", "plans", "sources"):
+        for path in sorted((package / folder).glob("*.py")):
+            h.update(path.read_bytes())
     return h.hexdigest()
 
 
@@ -118,6 +122,11 @@ def run_folder(spark: SparkSession, tables_dir: str) -> str:
     return f"{root.rstrip('/')}/{tag}"
 
 
+def rounded_metrics(row, settings: dict) -> dict:
+    """The reported metrics of an evaluation row, with the run's threshold."""
+    return {name: round(row[name.removesuffix("_fatal")], 4) for name in METRICS} | {"threshold": float(settings["threshold"])}
+
+
 class Experiment:
     """The three stages over one input folder, with resumable stored outputs."""
 
@@ -213,8 +222,7 @@ class Experiment:
             params = {p.name: v for p, v in model.extractParamMap().items()}
             return {"model": settings["model"], "model_name": name, "keep": keep,
                     "n_features": len(names), "weights": {str(k): v for k, v in weights.items()},
-                    "parameters": {k: str(v) for k, v in params.items()},
-                    "settings": settings}
+                    "parameters": {k: str(v) for k, v in params.items()}}
         return self._stage("train", f"{folder}/_done", work)
 
     def model(self, settings: dict | None = None):
@@ -239,14 +247,7 @@ class Experiment:
     def _report(self, info: dict, settings: dict, threshold: float, log_run: bool, show: bool) -> dict:
         scored = self.scored(settings)
         row = E.evaluate(scored, "label", "score", threshold).first()
-        metrics = {
-            "recall_fatal": round(row["recall"], 4),
-            "precision_fatal": round(row["precision"], 4),
-            "f1_fatal": round(row["f1"], 4),
-            "roc_auc": round(row["roc_auc"], 4),
-            "accuracy": round(row["accuracy"], 4),
-            "threshold": threshold,
-        }
+        metrics = rounded_metrics(row, settings)
         if show:
             print(f"{info['model_name']}, threshold {threshold}")
             pred = scored.withColumn("prediction", E.predict(F.col("score"), threshold))
@@ -362,6 +363,36 @@ def config_sweep(spark: SparkSession, tables_dir: str, settings_list: list[dict]
     return metrics_frame(spark, rows)
 
 
+def prepare_without_leakage(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Training data whose cleaning statistics and encoder come from training rows alone.
+
+    Test rows then have no part in any number that training sees, so the test metrics are honest. Both
+    splits, the cleaning statistics and the encoder are stored in the run folder.
+    """
+    train, test = Experiment(spark, tables_dir, clean_by_training_rows=True).prepare()
+    return train.unionByName(test).select(R.KEY, "split", R.LABEL, "features")
+
+
+def metrics_by_segment(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Test rows, fatal ones, those caught and false alarms for each value of each category.
+
+    Values are those before cleaning, and null is one of them. Shows where the default model misses fatal
+    accidents or raises false alarms.
+    """
+    exp = Experiment(spark, tables_dir)
+    settings = settings_with_defaults(None)
+    exp.fit(settings)
+    fatal = F.col("label") == 1
+    flagged = E.predict(F.col("score"), float(settings["threshold"])) == 1
+    rows = exp.scored(settings).join(exp.ingest().select(R.KEY, *R.SEGMENTS), R.KEY)
+    counts = value_counts(rows, R.SEGMENTS, keep_nulls=True, extra={
+        name: condition.cast("long") for name, condition in (
+            ("n_fatal", fatal), ("n_caught", fatal & flagged), ("n_false_alarms", ~fatal & flagged))})
+    caught, alarms = F.col("n_caught"), F.col("n_false_alarms")
+    return counts.select("*", E.ratio(caught, F.col("n_fatal")).alias("recall_fatal"),
+                         E.ratio(caught, caught + alarms).alias("precision_fatal"))
+
+
 # ---- scoring with saved state -------------------------------------------------
 
 def score_rows(exp: "Experiment", wide: DataFrame, settings: dict | None = None) -> DataFrame:
@@ -369,9 +400,8 @@ def score_rows(exp: "Experiment", wide: DataFrame, settings: dict | None = None)
 
     Cleaning runs in scoring mode: rows with an invalid weekday or severity are
     kept, the saved statistics fill gaps, and the label is null when the
-    severity is not a valid integer.
+    severity is not a valid integer. The settings' threshold decides the prediction.
     """
-    chosen = settings or {}
     settings = settings_with_defaults(settings)
     info = exp.fit(settings)
     cleaner = exp.cleaner().scoring()
@@ -379,7 +409,7 @@ def score_rows(exp: "Experiment", wide: DataFrame, settings: dict | None = None)
     model = exp.model(settings)
     encoded = encoder.transform(cleaner.transform(wide))
     scored = M.score(model, encoded, info["keep"], info["n_features"])
-    threshold = float(chosen.get("threshold", info["settings"]["threshold"]))
+    threshold = float(settings["threshold"])
     return scored.select(R.KEY, F.col(R.LABEL).cast("int").alias("label"), "score",
                          E.predict(F.col("score"), threshold).alias("prediction"))
 

@@ -16,7 +16,7 @@ from rarecast.operators.assemble import (
     WIDE_COLUMNS, assemble_wide, attach_location, child_summary, decode, latest_versions,
 )
 from rarecast.session import fresh_folder, stored
-from rarecast.sources.tables import Tables
+from rarecast.sources.tables import Tables, read_table, table_path
 
 log = logging.getLogger(__name__)
 
@@ -189,3 +189,24 @@ def build_wide_table(spark: SparkSession, tables_dir: str) -> DataFrame:
     path = fresh_folder(spark, "wide_table")
     write_wide_table(wide_table(Tables(spark, tables_dir)), path)
     return spark.read.parquet(path)
+
+
+CRASH_TABLES = ["accidents", "accident_node", "road_node", "vehicle_info", "person_info"]
+
+
+def import_exports(spark: SparkSession, exports_dir: str, store_dir: str) -> DataFrame:
+    """Load the crash tables from delimited exports and assemble the wide table from them.
+
+    ``exports_dir`` holds a folder or file ``<table>.csv`` for each of ``CRASH_TABLES``. The tables are
+    stored in ``store_dir`` as Parquet with their declared types, where every other job can read them,
+    and the wide table beside them. Earlier output is replaced. Rows without an accident number are left
+    out.
+    """
+    for name in CRASH_TABLES:
+        rows = read_table(spark, exports_dir, name, "csv")
+        if KEY in rows.columns:
+            rows = rows.where(F.col(KEY).isNotNull())
+        rows.write.mode("overwrite").parquet(table_path(store_dir, name))
+    path = table_path(store_dir, "wide_table")
+    write_wide_table(wide_table(Tables(spark, store_dir, "parquet")), path)
+    return spark.read.parquet(path)

@@ -35,7 +35,7 @@ _NUM = ("CASE WHEN isnan(TRY_CAST(CAST({c} AS VARCHAR) AS DOUBLE)) THEN NULL "
         "ELSE TRY_CAST(CAST({c} AS VARCHAR) AS DOUBLE) END")
 _DATE_OK = ("regexp_full_match(accident_date, '[0-9]{4}-[0-9]{2}-[0-9]{2}')")
 
-CLEANED_CTES = f"""
+READINGS_CTES = f"""
 kept AS (SELECT * FROM wide WHERE day_of_week IS DISTINCT FROM '0'),
 readings AS (
   SELECT accident_no,
@@ -57,12 +57,17 @@ readings AS (
     coalesce(deg_urban_name, 'UNKNOWN') AS deg_urban_name,
     coalesce(road_type, 'UNKNOWN') AS road_type,
     CASE WHEN CAST(severity AS INT) = 1 THEN 1 ELSE 0 END AS severity
-  FROM kept),
-clean_stats AS (SELECT median(speed_zone) AS speed_m, median(max_vehicle_damage) AS damage_m FROM readings),
-police_mode AS (SELECT police_attended AS v FROM readings WHERE police_attended IS NOT NULL
+  FROM kept)"""
+
+
+def _cleaning_ctes(fitted: str) -> str:
+    """Cleaned rows, with the cleaning statistics of the rows in ``fitted``."""
+    return f"""
+clean_stats AS (SELECT median(speed_zone) AS speed_m, median(max_vehicle_damage) AS damage_m FROM {fitted}),
+police_mode AS (SELECT police_attended AS v FROM {fitted} WHERE police_attended IS NOT NULL
                 GROUP BY 1 ORDER BY count(*) DESC, 1 LIMIT 1),
-top_road AS (SELECT road_type AS v FROM readings GROUP BY 1 ORDER BY count(*) DESC, 1 LIMIT 10),
-top_dca AS (SELECT dca_code AS v FROM readings WHERE dca_code IS NOT NULL
+top_road AS (SELECT road_type AS v FROM {fitted} GROUP BY 1 ORDER BY count(*) DESC, 1 LIMIT 10),
+top_dca AS (SELECT dca_code AS v FROM {fitted} WHERE dca_code IS NOT NULL
             GROUP BY 1 ORDER BY count(*) DESC, 1 LIMIT 25),
 cleaned AS (
   SELECT accident_no, accident_type, day_of_week, no_of_vehicles,
@@ -78,6 +83,9 @@ cleaned AS (
     CAST(severity AS INT) AS severity
   FROM readings)"""
 
+
+CLEANED_CTES = READINGS_CTES + "," + _cleaning_ctes("readings")
+
 CLEANED_WIDE_TABLE_SQL = with_wide("WITH " + CLEANED_CTES + "\nSELECT * FROM cleaned")
 
 CLEAN_SPEED_ZONE_SQL = with_wide("WITH " + CLEANED_CTES + "\nSELECT accident_no, speed_zone FROM cleaned")
@@ -119,8 +127,9 @@ SEVERITY_LABEL_SQL = with_current("""
 SELECT accident_no, CASE WHEN CAST(severity AS INT) = 1 THEN 1 ELSE 0 END AS label
 FROM current_accidents""")
 
-SPLIT_CTES = """
-hashed AS (SELECT accident_no, severity, md5('42:' || accident_no) AS h FROM cleaned),
+def _split_ctes(rows: str) -> str:
+    return f"""
+hashed AS (SELECT accident_no, severity, md5('42:' || accident_no) AS h FROM {rows}),
 label_counts AS (SELECT severity, count(*) AS n FROM hashed GROUP BY 1),
 total AS (SELECT sum(n) AS n_all, CAST(ceil(sum(n) * 0.2) AS BIGINT) AS t FROM label_counts),
 shares AS (SELECT severity, (t * n) // n_all AS base, (t * n) % n_all AS rem FROM label_counts, total),
@@ -133,6 +142,9 @@ ranked AS (SELECT h.*, row_number() OVER (PARTITION BY severity ORDER BY h, acci
 split AS (SELECT r.accident_no, r.severity, CASE WHEN r.rk <= q.quota THEN 'test' ELSE 'train' END AS split
           FROM ranked r JOIN quotas q ON r.severity = q.severity)"""
 
+
+SPLIT_CTES = _split_ctes("cleaned")
+
 STRATIFIED_SPLIT_SQL = with_wide("WITH " + CLEANED_CTES + "," + SPLIT_CTES + "\nSELECT * FROM split")
 
 CLASS_WEIGHTS_SQL = with_wide("WITH " + CLEANED_CTES + "," + SPLIT_CTES + """
@@ -188,12 +200,18 @@ def _features_sql() -> str:
     return "list_concat([" + ", ".join(num) + "], " + ", ".join(cats) + ")"
 
 
-PREPARED_TRAINING_DATA_SQL = with_wide("WITH " + CLEANED_CTES + "," + SPLIT_CTES + """,
+_ENCODED_ROWS_SQL = """,
 labelled AS (SELECT c.*, s.split FROM cleaned c JOIN split s USING (accident_no)),
 train_rows AS (SELECT * FROM labelled WHERE split = 'train'),
 enc AS (""" + _encoder_stats_sql("train_rows") + """)
 SELECT s.accident_no, s.split, s.severity, """ + _features_sql() + """ AS features
-FROM labelled s, enc e""")
+FROM labelled s, enc e"""
+
+PREPARED_TRAINING_DATA_SQL = with_wide("WITH " + CLEANED_CTES + "," + SPLIT_CTES + _ENCODED_ROWS_SQL)
+
+PREPARED_WITHOUT_LEAKAGE_SQL = with_wide("WITH " + READINGS_CTES + "," + _split_ctes("readings") + """,
+train_readings AS (SELECT r.* FROM readings r JOIN split s USING (accident_no) WHERE s.split = 'train'),"""
+                                         + _cleaning_ctes("train_readings") + _ENCODED_ROWS_SQL)
 
 
 # ---- jobs -------------------------------------------------------------------

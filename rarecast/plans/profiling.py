@@ -77,13 +77,13 @@ def wide_grain_check(spark: SparkSession, tables_dir: str) -> DataFrame:
     links = (t.accident_node.select(KEY, "node_id").distinct()
              .groupBy(KEY).agg(F.count(F.lit(1)).alias("n")).where("n >= 2")
              .join(keys, KEY, "left_semi"))
-    row = P.scalar_row({
-        "distinct_accidents": per_key.agg(F.count(F.lit(1))),
-        "wide_rows": wide.agg(F.count(F.lit(1))),
-        "duplicate_keys": wide.agg(P.duplicate_keys(wide, KEY)),
-        "accidents_with_repeats": per_key.agg(F.count_if(F.col("c") > 1)),
-        "multi_link_accidents": links.agg(F.count(F.lit(1))),
-    })
+    row = P.scalar_row(
+        per_key.agg(F.count(F.lit(1)).alias("distinct_accidents"), F.count_if(F.col("c") > 1).alias("accidents_with_repeats")),
+        wide.groupBy(KEY).agg(F.count(F.lit(1)).alias("c")).agg(
+            F.coalesce(F.sum("c"), F.lit(0)).alias("wide_rows"),
+            F.coalesce(F.sum(F.col("c") - 1), F.lit(0)).alias("duplicate_keys")),
+        links.agg(F.count(F.lit(1)).alias("multi_link_accidents")))
+    row = row.select("distinct_accidents", "wide_rows", "duplicate_keys", "accidents_with_repeats", "multi_link_accidents")
     return row.withColumn("grain_ok", (F.col("wide_rows") == F.col("distinct_accidents"))
                           & (F.col("duplicate_keys") == 0))
 
@@ -362,8 +362,7 @@ def sentinel_counts(spark: SparkSession, tables_dir: str) -> DataFrame:
     return row.unpivot([], list(checks), "check", "n")
 
 
-FATAL_RATE_COLUMNS = ["speed_zone", "light_condition", "road_geometry", "accident_type",
-                      "deg_urban_name", "node_type", "road_type"]
+FATAL_RATE_COLUMNS = R.SEGMENTS
 
 FATAL_RATE_BY_CATEGORY_SQL = with_wide(f"""
 SELECT column_name, value, count(*) AS n, count(*) FILTER (WHERE severity = '1') AS n_fatal,
@@ -410,10 +409,7 @@ SELECT 'wide', (SELECT count(*) - count(DISTINCT accident_no) FROM wide),
 
 
 def _duplicates(df: DataFrame, name: str) -> DataFrame:
-    extra = df.agg(P.duplicate_keys(df, KEY).alias("n_extra"))
-    repeats = P.exact_repeats(df)
-    row = P.scalar_row({"n_extra": extra, "n_exact_repeats": repeats})
-    return row.select(F.lit(name).alias("table_name"), "n_extra", "n_exact_repeats")
+    return P.duplicate_counts(df, KEY).select(F.lit(name).alias("table_name"), "n_extra", "n_exact_repeats")
 
 
 def duplicate_accident_count(spark: SparkSession, tables_dir: str) -> DataFrame:
@@ -606,3 +602,75 @@ def preview_rows(spark: SparkSession, tables_dir: str, n: int = 5) -> DataFrame:
     last = first.agg(F.max(KEY)).first()[0]
     wanted = F.col(KEY).isNull() | (F.col(KEY) <= F.lit(last))
     return wide_table(tables).where(wanted).orderBy(KEY).limit(n)
+
+
+# ---- who and what is involved ------------------------------------------------
+
+FATAL_SHARE_BY_VEHICLE_TYPE_SQL = with_current("""
+SELECT vehicle_types, count(*) AS n_accidents, count(*) FILTER (WHERE severity = '1') AS n_fatal,
+       100.0 * count(*) FILTER (WHERE severity = '1') / count(*) AS fatal_pct
+FROM (SELECT a.accident_no, any_value(a.severity) AS severity,
+             coalesce(list(DISTINCT v.vehicle_type ORDER BY v.vehicle_type)
+                        FILTER (WHERE v.vehicle_type IS NOT NULL), []) AS vehicle_types
+      FROM current_accidents a LEFT JOIN vehicle_info v ON a.accident_no = v.accident_no
+      WHERE a.severity IS NOT NULL GROUP BY a.accident_no)
+GROUP BY vehicle_types""")
+
+
+def fatal_share_by_vehicle_type(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Fatal share of accidents by the set of vehicle types involved, to find the most dangerous mixes.
+
+    Repeated vehicle rows change nothing, and an accident without a known type has an empty set. An
+    accident's types are made distinct before they are collected, so none gathers a long list.
+    """
+    t = Tables(spark, tables_dir)
+    types = (t.vehicle_info.where("vehicle_type IS NOT NULL").select(KEY, "vehicle_type").distinct()
+             .groupBy(KEY).agg(F.array_sort(F.collect_list("vehicle_type")).alias("vehicle_types")))
+    known = current_accidents(t).where(F.col(R.LABEL).isNotNull()).select(KEY, R.LABEL)
+    mixes = known.join(types, KEY, "left").groupBy(
+        F.coalesce("vehicle_types", F.array().cast("array<string>")).alias("vehicle_types")).agg(
+        F.count("*").alias("n_accidents"), F.count_if(F.col(R.LABEL) == R.FATAL_CODE).alias("n_fatal"))
+    return mixes.withColumn("fatal_pct", 100.0 * F.col("n_fatal") / F.col("n_accidents"))
+
+
+PERSONS_BY_AGE_GROUP_AND_OUTCOME_SQL = with_current("""
+SELECT age_group, sex, count(*) FILTER (WHERE severity = '1') AS n_in_fatal,
+       count(*) FILTER (WHERE severity <> '1') AS n_in_non_fatal
+FROM (SELECT DISTINCT accident_no, person_id, age_group, sex FROM person_info WHERE person_id IS NOT NULL)
+JOIN current_accidents USING (accident_no) WHERE severity IS NOT NULL GROUP BY age_group, sex""")
+
+
+def persons_by_age_group_and_outcome(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Persons per age group and sex in fatal and in other accidents; nulls are values of their own.
+
+    Persons are counted per accident and group first, so an accident with very many of them joins as few
+    rows.
+    """
+    t = Tables(spark, tables_dir)
+    groups = ["age_group", "sex"]
+    persons = (t.person_info.where("person_id IS NOT NULL").select(KEY, "person_id", *groups).distinct()
+               .groupBy(KEY, *groups).agg(F.count("*").alias("n")))
+    known = current_accidents(t).where(F.col(R.LABEL).isNotNull()).select(KEY, R.LABEL)
+    fatal = F.col(R.LABEL) == R.FATAL_CODE
+    return persons.join(known, KEY).groupBy(*groups).agg(
+        F.sum(F.when(fatal, F.col("n")).otherwise(0)).alias("n_in_fatal"),
+        F.sum(F.when(fatal, 0).otherwise(F.col("n"))).alias("n_in_non_fatal"))
+
+
+SPELLED_COLUMNS = ["lga_name", "road_type", "dca_code"]
+
+_BARE = r"regexp_replace(value, '^[\s\p{Z}]+|[\s\p{Z}]+$', '', 'g')"
+
+MERGED_CATEGORY_SPELLINGS_SQL = with_wide(f"""
+WITH counted AS (SELECT column_name, value, count(*) AS n, {_BARE} AS bare
+                 FROM ({_unpivot_sql('wide', SPELLED_COLUMNS)}) WHERE value IS NOT NULL GROUP BY 1, 2),
+spelled AS (SELECT column_name, lower(bare) AS same, bare, sum(n) AS n FROM counted GROUP BY 1, 2, 3),
+chosen AS (SELECT column_name, same, bare AS standard FROM spelled
+           QUALIFY row_number() OVER (PARTITION BY column_name, same ORDER BY n DESC, bare) = 1)
+SELECT c.column_name, c.value, c.n, s.standard
+FROM counted c JOIN chosen s ON c.column_name = s.column_name AND lower(c.bare) = s.same""")
+
+
+def merge_category_spellings(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Every spelling of the areas, road types and crash codes, with the one to use instead."""
+    return P.standard_spellings(P.value_counts(wide_table(Tables(spark, tables_dir)), SPELLED_COLUMNS))

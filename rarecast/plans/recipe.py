@@ -35,6 +35,10 @@ NUMERIC_FEATURES = [
 CATEGORICAL_FEATURES = ["dca_code", "node_type", "deg_urban_name", "road_type"]
 FEATURES = NUMERIC_FEATURES + CATEGORICAL_FEATURES
 
+# Categories by which rates and metrics are broken down.
+SEGMENTS = ["speed_zone", "light_condition", "road_geometry", "accident_type", "deg_urban_name",
+            "node_type", "road_type"]
+
 # The valid severity and weekday codes.
 SEVERITY_CODES = ["1", "2", "3", "4"]
 DAY_CODES = ["1", "2", "3", "4", "5", "6", "7"]

@@ -1,9 +1,15 @@
+import random
+
 import pytest
+from pyspark.sql import functions as F
 
 from oracle import assert_same, data_dir, duck
 from rarecast.plans import profiling as Q
 
 JOBS = [
+    (Q.fatal_share_by_vehicle_type, Q.FATAL_SHARE_BY_VEHICLE_TYPE_SQL, False),
+    (Q.persons_by_age_group_and_outcome, Q.PERSONS_BY_AGE_GROUP_AND_OUTCOME_SQL, False),
+    (Q.merge_category_spellings, Q.MERGED_CATEGORY_SPELLINGS_SQL, False),
     (Q.location_hotspots, Q.LOCATION_HOTSPOTS_SQL, True),
     (Q.wide_grain_check, Q.WIDE_GRAIN_CHECK_SQL, False),
     (Q.referential_integrity_check, Q.REFERENTIAL_INTEGRITY_CHECK_SQL, False),
@@ -58,8 +64,7 @@ def test_frequent_road_types(spark, more_than):
 def test_small_profiles(spark):
     from rarecast.operators import profile as P
     df = spark.createDataFrame([("a",), ("a",), ("a",), ("b",), (None,), (None,)], "k string")
-    row = df.agg(P.duplicate_keys(df, "k").alias("d")).first()
-    assert row.d == 3
+    assert P.duplicate_counts(df, "k").first().n_extra == 3
     nums = spark.createDataFrame([("1",), ("2",), ("3",), ("10",), (None,)], "x string")
     assert P.medians(nums, ["x"]).first().median == 2.5
     cats = spark.createDataFrame([("b",), ("a",), ("b",), ("a",), (None,)], "c string")
@@ -68,3 +73,25 @@ def test_small_profiles(spark):
     empty = spark.createDataFrame([(None,)], "c string")
     m = P.modes(empty, ["c"]).first()
     assert (m.mode, m.n) == (None, 0)
+
+
+def test_spellings_share_one_stable_standard(spark):
+    from rarecast.operators import profile as P
+    rows = [("Road", 3), ("ROAD ", 2), ("\tROAD", 2), ("road\u00a0", 1), ("Bøur", 1), ("BØUR", 1), ("Bour", 5), ("old road", 9), (" \n", 1)]
+    counts = spark.createDataFrame([("c", v, n) for v, n in rows], "column_name string, value string, n long")
+    standard = {r.value: r.standard for r in P.standard_spellings(counts).collect()}
+    assert standard == {"Road": "ROAD", "ROAD ": "ROAD", "\tROAD": "ROAD", "road\u00a0": "ROAD", "Bøur": "BØUR", "BØUR": "BØUR",
+                        "Bour": "Bour", "old road": "old road", " \n": ""}
+    merged = counts.replace(standard, subset="value").groupBy("column_name", "value").agg(F.sum("n").alias("n"))
+    assert all(r.value == r.standard for r in P.standard_spellings(merged).collect())
+
+
+def test_narrowed_medians_equal_exact_ones(spark):
+    from rarecast.operators import profile as P
+    draw = random.Random(1)
+    values = [[draw.gauss(0, 1), draw.choice([5.0, 7.0]), 10.0 ** draw.randint(-300, 300), None, draw.choice([1.0, 2.0, None])]
+              for _ in range(3001)] + [[1.5, 5.0, -1e308, None, 3.0]]
+    df = spark.createDataFrame(values, "a double, b double, c double, d double, e double")
+    exact = {r.column_name: r.median for r in P.medians(df, df.columns).collect()}
+    for few_rows in (1, 50, 100_000):
+        assert {r.column_name: r.median for r in P.narrowed_medians(df, df.columns, few_rows).collect()} == exact
