@@ -1,3 +1,5 @@
+import datetime as dt
+
 import pytest
 from pyspark.sql import functions as F
 
@@ -50,6 +52,45 @@ def test_a_merge_writes_only_changed_rows(spark, tmp_path):
     assert len(after) == stored + 1 and after[newer.first().accident_no] == "1"
 
 
+def test_compaction_changes_no_row(spark, tmp_path):
+    from rarecast.operators import upsert
+    path = str(tmp_path / "table")
+    read = lambda: sorted(map(tuple, upsert.current_rows(spark, path, "k").collect()))
+    merge = lambda rows: upsert.merge_latest(spark, path, spark.createDataFrame(rows, "k string, t timestamp, v int"), "k", "t")
+    day = lambda n: dt.datetime(2020, 1, n)
+    merge([("a", day(1), 1), ("b", day(1), 1)])
+    merge([("a", day(2), 2), ("c", day(1), 1)])
+    before = read()
+    upsert.compact(spark, path, "k")
+    assert read() == before and len(upsert.read_merges(spark, path)) == 1
+    assert merge([("a", day(1), 9), ("c", day(1), 1)]) is None
+    merge([("b", day(3), 3)])
+    assert read() == [("a", day(2), 2), ("b", day(3), 3), ("c", day(1), 1)]
+    # The batch's keys choose the stored rows before these are grouped.
+    keys = spark.createDataFrame([("b",)], "k string")
+    plan = upsert.current_rows(spark, path, "k", keys)._jdf.queryExecution().optimizedPlan().toString()
+    assert plan.index("Aggregate") < plan.index("LeftSemi")
+
+
+def test_tables_by_accident_join_in_place(spark):
+    from rarecast.operators.assemble import child_summary
+    from rarecast.plans.ingest import current_accidents, wide_table
+    from rarecast.sources.keyed import KeyedTables
+    plain = Tables(spark, data_dir("sf0.001"))
+    tables = KeyedTables(plain, 4)
+    limit = spark.conf.get("spark.sql.autoBroadcastJoinThreshold")
+    spark.conf.set("spark.sql.autoBroadcastJoinThreshold", "-1")
+    try:
+        joined = (current_accidents(tables)
+                  .join(child_summary(tables.vehicle_info, "accident_no", "vehicle_id", "vehicles"), "accident_no", "left")
+                  .join(child_summary(tables.person_info, "accident_no", "person_id", "persons"), "accident_no", "left"))
+        plan = joined._jdf.queryExecution().executedPlan().toString()
+        assert plan.count("SortMergeJoin") == 2 and "Exchange" not in plan
+    finally:
+        spark.conf.set("spark.sql.autoBroadcastJoinThreshold", limit)
+    assert sorted(map(str, wide_table(tables).collect())) == sorted(map(str, wide_table(plain).collect()))
+
+
 def test_csv_keeps_awkward_text(spark, tmp_path):
     from pyspark.sql import types as T
     from rarecast.sources.text import read_csv, write_csv
