@@ -1,9 +1,9 @@
 """Feature encoding fitted on training rows: impute, standardise, one-hot, assemble.
 
 ``FeatureEncoder`` fits in three aggregation jobs: the medians; the value
-counts of the categorical columns (giving modes and vocabularies, with a cap
-on their total size); and the means and population deviations of the
-median-filled values. Only these statistics reach the driver. The fitted
+counts of the categorical columns (giving modes and vocabularies); and the means
+and population deviations of the median-filled values. It suits columns with few
+categories; ``operators.indicators`` takes any number. Only these statistics reach the driver. The fitted
 ``FeatureEncoderModel`` builds the feature array with built-in expressions, so
 encoding stays inside whole-stage code generation.
 """
