@@ -24,17 +24,19 @@ KEY = "accident_no"
 VERSION = "load_ts"
 
 # SQL fragments shared by the statements below.
-CURRENT_ACCIDENTS_CTE = """
-current_accidents AS (
-  SELECT * EXCLUDE (_rn) FROM (
-    SELECT *, row_number() OVER (
-      PARTITION BY accident_no
-      ORDER BY load_ts DESC,
+NEWEST_FIRST = """load_ts DESC,
         accident_type ASC NULLS LAST, day_of_week ASC NULLS LAST, dca_code ASC NULLS LAST,
         no_of_vehicles ASC NULLS LAST, police_attended ASC NULLS LAST,
         road_geometry ASC NULLS LAST, light_condition ASC NULLS LAST,
         speed_zone ASC NULLS LAST, severity ASC NULLS LAST,
-        accident_date ASC NULLS LAST, accident_time ASC NULLS LAST) AS _rn
+        accident_date ASC NULLS LAST, accident_time ASC NULLS LAST"""
+
+CURRENT_ACCIDENTS_CTE = f"""
+current_accidents AS (
+  SELECT * EXCLUDE (_rn) FROM (
+    SELECT *, row_number() OVER (
+      PARTITION BY accident_no
+      ORDER BY {NEWEST_FIRST}) AS _rn
     FROM accidents)
   WHERE _rn = 1)"""
 
