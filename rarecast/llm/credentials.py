@@ -1,7 +1,7 @@
 """Secret scan with corpus-wide ownership of each credential.
 
 Patterns find credential candidates. A hash of each candidate is counted over distinct repositories
-and owners: one that many owners hold is a copied example, one that few hold looks live.
+and owners: one that many of them hold is a copied example, one that few hold looks live.
 """
 
 from __future__ import annotations
@@ -25,7 +25,9 @@ BASE = [
 ISSUED = ("issued", r"(?:gh[pousr]_[A-Za-z0-9]{36,}|xox[abprs]-[A-Za-z0-9-]{20,}|sk_live_[A-Za-z0-9]{24,}"
                     r"|AIza[A-Za-z0-9_-]{35,}|eyJ[A-Za-z0-9_-]{16,}\.eyJ[A-Za-z0-9_-]{16,}\.[A-Za-z0-9_-]{16,})", 0, 1)
 
+# Beyond either number a credential counts as copied, even where a single owner copied it.
 MAX_OWNERS = 2
+MAX_REPOSITORIES = 10
 
 
 def spans(text: Column, rank: int, pattern: str, group: int, least: int) -> Column:
@@ -56,12 +58,12 @@ def joined(found: Column, kinds: list[str]) -> Column:
 
 
 def credential_spans(docs: DataFrame, id_col: str, text_col: str, owner: Column, repository: Column,
-                     max_owners: int = MAX_OWNERS) -> DataFrame:
+                     max_owners: int = MAX_OWNERS, max_repositories: int = MAX_REPOSITORIES) -> DataFrame:
     """(id, base, live, shared) for every row: spans of the base patterns and of live credentials.
 
     ``base`` has every match of the base patterns. ``live`` has the candidates of any pattern whose
-    value at most ``max_owners`` owners hold, ``shared`` the others. A null owner or repository
-    counts as one of its own. Repeated rows are reported each.
+    value at most ``max_owners`` owners hold in at most ``max_repositories`` repositories, ``shared`` the
+    others. A null owner or repository counts as one of its own. Repeated rows are reported each.
     """
     patterns = [*BASE, ISSUED]
     text = F.col("text")
@@ -74,8 +76,9 @@ def credential_spans(docs: DataFrame, id_col: str, text_col: str, owner: Column,
     owners = (single.select(F.col("span.hash").alias("hash"), "owner", "repository").distinct()
               .groupBy("hash", "owner").agg(F.count("*").alias("repositories"))
               .groupBy("hash").agg(F.count("*").alias("owners"), F.sum("repositories").alias("repositories")))
-    judged = (single.join(owners, F.col("span.hash") == owners.hash)
-              .groupBy("row").agg(F.collect_list(F.when(F.col("owners") <= max_owners, F.col("span"))).alias("live")))
+    few = owners.where((F.col("owners") <= max_owners) & (F.col("repositories") <= max_repositories))
+    judged = (single.join(few, F.col("span.hash") == few.hash)
+              .groupBy("row").agg(F.collect_list("span").alias("live")))
     none = F.slice("spans", 1, 0)
     return found.join(judged, "row", "left").select(
         "id", F.filter("spans", lambda s: s["rank"] < len(BASE)).alias("base"),

@@ -4,7 +4,7 @@ Texts are grouped by a 64-bit key and then by their bytes, so texts whose keys c
 Equal copies are combined where they are read, before any shuffle. The index has one entry per
 distinct text. Its directory starts with one bucket and doubles while a bucket is overfull; only
 overfull buckets split. Each owner task writes the entries of a range of buckets to the shared
-folder, and every document then finds its entry by key and digest.
+folder. The directory leads every document to its bucket, where it finds its entry by key and digest.
 """
 
 from __future__ import annotations
@@ -50,19 +50,22 @@ def cell(key: str = "key") -> Column:
     return F.shiftrightunsigned(key, 64 - CELL_BITS).cast("int")
 
 
-def write_index(docs: DataFrame, capacity: int = CAPACITY) -> DataFrame:
-    """Stores (bucket, key, digest, keep_id, group_size) for each distinct text of (id, text)."""
+def write_index(docs: DataFrame, capacity: int = CAPACITY) -> tuple[DataFrame, Column]:
+    """Stores (bucket, key, digest, keep_id, group_size) for each distinct text of (id, text).
+
+    The second result is the directory: the bucket of a row's ``key``.
+    """
     chains = docs.groupBy(F.xxhash64("text").alias("key"), "text").agg(
         F.max("id").alias("keep_id"), F.count("*").alias("group_size"))
     entries = saved(chains.select("key", F.sha2("text", 256).alias("digest"), "keep_id", "group_size"))
     sizes = {r.cell: r.n for r in entries.groupBy(cell().alias("cell")).agg(F.count("*").alias("n")).collect()}
     buckets = directory(sizes, capacity)
     listed = F.split(F.lit(",".join(map(str, buckets))), ",").cast("array<int>")
-    entry = F.shiftright(cell(), CELL_BITS - (len(buckets).bit_length() - 1))
+    bucket = F.get(listed, F.shiftright(cell(), CELL_BITS - (len(buckets).bit_length() - 1)))
     folder = fresh_folder(docs.sparkSession, "exact-index")
-    (entries.withColumn("bucket", F.get(listed, entry)).repartitionByRange("bucket", "key")
+    (entries.withColumn("bucket", bucket).repartitionByRange("bucket", "key")
      .sortWithinPartitions("bucket", "key", "digest").write.parquet(folder))
-    return docs.sparkSession.read.parquet(folder)
+    return docs.sparkSession.read.parquet(folder), bucket
 
 
 def exact_duplicates(docs: DataFrame, id_col: str = "doc_id", text_col: str = "text",
@@ -73,9 +76,9 @@ def exact_duplicates(docs: DataFrame, id_col: str = "doc_id", text_col: str = "t
     kept id and its text are all marked as kept; a null id is kept only if all its copies have none.
     """
     texts = docs.select(F.col(id_col).alias("id"), whole_text(text_col).alias("text"))
-    index = write_index(texts, capacity).drop("bucket")
+    index, bucket = write_index(texts, capacity)
     rows = texts.select("id", F.xxhash64("text").alias("key"), F.sha2("text", 256).alias("digest"))
-    return rows.join(index, ["key", "digest"]).select(
+    return rows.withColumn("bucket", bucket).join(index, ["bucket", "key", "digest"]).select(
         "id", "keep_id", "group_size", F.col("id").eqNullSafe(F.col("keep_id")).alias("kept"),
         F.col("digest").alias("text_sha256"))
 

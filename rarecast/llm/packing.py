@@ -1,7 +1,8 @@
 """Packing by power-of-two decomposition: no sequence holds two documents, and none is padded.
 
 A document's tokens are cut into as many full sequences as fit and then into the binary digits of
-the rest, largest first. Sequences of equal length form one bucket, from which batches are drawn.
+the rest, largest first. Sequences are stored by length: each bucket is a folder of files that hold one
+length, from which batches are drawn.
 """
 
 from __future__ import annotations
@@ -14,6 +15,7 @@ from pyspark.sql import functions as F
 
 from rarecast.llm import wordpieces
 from rarecast.llm.corpus import read, whole_text
+from rarecast.session import fresh_folder
 
 END_OF_DOCUMENT = 2
 
@@ -56,7 +58,17 @@ def pack(docs: DataFrame, id_col: str = "doc_id", text_col: str = "text", length
             .withColumn("offset", F.lit(0).cast("long")))
 
 
+def stored_by_length(sequences: DataFrame) -> DataFrame:
+    """The sequences, stored in a folder for each length and read back.
+
+    Every task writes its own files, so a length that most sequences have is spread over all tasks.
+    """
+    folder = fresh_folder(sequences.sparkSession, "sequences")
+    sequences.write.partitionBy("length").parquet(folder)
+    return sequences.sparkSession.read.schema(sequences.schema).parquet(folder).select(sequences.columns)
+
+
 def packed_documents(spark: SparkSession, folder: str) -> DataFrame:
     """Where each piece of every document lies, with a checksum of its ids."""
-    return pack(read(spark, folder, "documents")).select(
+    return stored_by_length(pack(read(spark, folder, "documents"))).select(
         "doc_id", "start", "length", F.crc32("ids").alias("ids_crc32"), "doc_tokens", "sequence_id", "offset")

@@ -1,7 +1,7 @@
 """Token counts by lookup: frequent words from a broadcast table, others from worker memos.
 
-One pass summarises the frequent words of the corpus within each task; only those bounded summaries
-are combined. The second pass counts tokens where the text lies, without moving any word.
+The table comes from a bounded sample of whole texts. Every text is then counted where it lies, so no word
+moves between tasks.
 """
 
 from __future__ import annotations
@@ -17,11 +17,11 @@ from rarecast.llm import wordpieces
 from rarecast.llm.corpus import Memo, read, whole_text
 
 
-def frequent_words(docs: DataFrame, text_col: str = "text", size: int = 32_768) -> DataFrame:
-    """About the ``size`` most frequent words (word, n) over all texts.
+def frequent_words(docs: DataFrame, text_col: str = "text", size: int = 32_768, texts: int = 4096) -> DataFrame:
+    """About the ``size`` most frequent words (word, n) in a random sample of about ``texts`` texts.
 
-    A task keeps at most 16 x ``size`` counters, dropping the rarer half when they are full, and
-    hands on its ``size`` largest. Which words are in the table affects speed alone.
+    One task reads the sample. It keeps at most 16 x ``size`` counters, dropping the rarer half when they are
+    full. Which words are in the table affects speed alone, since the others are encoded where they occur.
     """
     def summarise(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
         counts: Counter = Counter()
@@ -33,8 +33,9 @@ def frequent_words(docs: DataFrame, text_col: str = "text", size: int = 32_768)
         top = [(w, n) for w, n in counts.most_common(size) if n > 1 and len(w) <= 64]
         yield pd.DataFrame(top, columns=["word", "n"])
 
-    found = docs.select(whole_text(text_col).alias("text")).mapInPandas(summarise, "word string, n long")
-    return found.groupBy("word").agg(F.sum("n").alias("n")).orderBy(F.desc("n"), "word").limit(size)
+    share = min(1.0, texts / max(1, docs.count()))
+    sample = docs.select(whole_text(text_col).alias("text")).sample(share, seed=42)
+    return sample.repartition(1).mapInPandas(summarise, "word string, n long")
 
 
 def token_counter(spark: SparkSession, frequent: DataFrame, vocabulary: str):
