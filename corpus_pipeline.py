@@ -12,7 +12,7 @@ from pyspark.sql import functions as F
 from rarecast.llm import exact_dedup, near_dedup, packing, personal_data, quality
 from rarecast.llm.components import saved
 from rarecast.llm.corpus import read, whole_text
-from rarecast.session import fresh_folder, stored
+from rarecast.session import stored
 
 
 # Ids may repeat or be null, so the stages tell rows apart by a key of their own. Its column is known by
@@ -80,8 +80,8 @@ def mask_personal_data(spark: SparkSession, docs: DataFrame, folder: str) -> Dat
 
 
 def pack_sequences(spark: SparkSession, docs: DataFrame, folder: str) -> DataFrame:
-    """Token sequences of power-of-two lengths."""
-    return packing.pack(docs)
+    """Token sequences of power-of-two lengths, stored by length."""
+    return packing.stored_by_length(packing.pack(docs))
 
 
 STAGES = [
@@ -94,10 +94,12 @@ STAGES = [
 
 
 def run(spark: SparkSession, folder: str) -> DataFrame:
-    """Applies all stages to the documents table; each one's result is stored and read again."""
+    """Applies all stages to the documents table; each one's result is stored and read again.
+
+    The last stage stores its sequences itself.
+    """
     docs = read(spark, folder, "documents")
-    for name, stage in STAGES:
-        stored = fresh_folder(spark, name.replace(" ", "-"))
-        stage(spark, docs, folder).write.parquet(stored)
-        docs = spark.read.parquet(stored)
-    return docs
+    *before, (_, last) = STAGES
+    for name, stage in before:
+        docs = stored(stage(spark, docs, folder), name.replace(" ", "-"))
+    return last(spark, docs, folder)
