@@ -6,6 +6,8 @@ and owners: one that many of them hold is a copied example, one that few hold lo
 
 from __future__ import annotations
 
+from collections.abc import Callable
+
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -30,22 +32,43 @@ MAX_OWNERS = 2
 MAX_REPOSITORIES = 10
 
 
+# Positions are summed block by block, so that a very long text with many matches takes little more than linear time.
+BLOCK = 128
+
+
+def bound(value: Column, use: Callable[[Column], Column]) -> Column:
+    """``use(value)``, where ``value`` is worked out once, however often and however deep ``use`` refers to it."""
+    return F.get(F.transform(F.array(value), use), F.lit(0))
+
+
+def running_sums(numbers: Column) -> Column:
+    """For each number of an array, the sum of all up to and with it."""
+    def total(part: Column) -> Column:
+        return F.aggregate(part, F.lit(0), lambda s, x: s + x)
+
+    def sums(numbers: Column) -> Column:
+        starts = F.sequence(F.lit(0), F.floor(F.size(numbers) / BLOCK).cast("int"))
+        blocks = F.transform(starts, lambda b: total(F.slice(numbers, b * BLOCK + 1, F.lit(BLOCK))))
+        before = bound(blocks, lambda blocks: F.transform(blocks, lambda _, b: total(F.slice(blocks, F.lit(1), b))))
+        return bound(before, lambda before: F.transform(numbers, lambda _, i: F.get(before, F.floor(i / BLOCK).cast(
+            "int")) + total(F.slice(numbers, i - i % BLOCK + 1, i % BLOCK + 1))))
+
+    return bound(numbers, sums)
+
+
 def spans(text: Column, rank: int, pattern: str, group: int, least: int) -> Column:
     """Matches as (start, rank, end, hash), counted in code points.
 
     The parts between matches and the matches alternate, so their lengths add up to positions.
     """
-    def total(lengths: Column, n: Column) -> Column:
-        return F.aggregate(F.slice(lengths, 1, n), F.lit(0), lambda s, x: s + x)
-
     regex = F.lit(pattern)
-    gaps = F.transform(F.split(text, pattern, -1), F.length)
     matches = F.transform(F.regexp_extract_all(text, regex, F.lit(0)), F.length)
     values = F.regexp_extract_all(text, regex, F.lit(group))
-    found = F.transform(values, lambda value, i: F.struct(
-        (total(gaps, i + 1) + total(matches, i)).alias("start"), F.lit(rank).alias("rank"),
-        (total(gaps, i + 1) + total(matches, i + 1)).alias("end"),
-        F.xxhash64(value).alias("hash"), F.length(value).alias("size")))
+    steps = F.zip_with(F.split(text, pattern, -1), matches, lambda gap, match: F.length(gap) + F.coalesce(match, F.lit(0)))
+    found = bound(F.struct(running_sums(steps).alias("ends"), matches.alias("lengths")), lambda at: F.transform(
+        values, lambda value, i: F.struct(
+            (F.get(at["ends"], i) - F.get(at["lengths"], i)).alias("start"), F.lit(rank).alias("rank"),
+            F.get(at["ends"], i).alias("end"), F.xxhash64(value).alias("hash"), F.length(value).alias("size"))))
     kept = F.filter(found, lambda s: s["size"] >= least)
     return F.when(text.rlike(pattern), kept).otherwise(F.slice(found, 1, 0))
 
@@ -77,13 +100,13 @@ def credential_spans(docs: DataFrame, id_col: str, text_col: str, owner: Column,
               .groupBy("hash", "owner").agg(F.count("*").alias("repositories"))
               .groupBy("hash").agg(F.count("*").alias("owners"), F.sum("repositories").alias("repositories")))
     few = owners.where((F.col("owners") <= max_owners) & (F.col("repositories") <= max_repositories))
-    judged = (single.join(few, F.col("span.hash") == few.hash)
-              .groupBy("row").agg(F.collect_list("span").alias("live")))
+    span, is_live = F.col("span"), few.hash.isNotNull()
+    judged = (single.join(few, F.col("span.hash") == few.hash, "left").groupBy("row").agg(
+        F.collect_list(F.when(is_live, span)).alias("live"), F.collect_list(F.when(~is_live, span)).alias("shared")))
     none = F.slice("spans", 1, 0)
     return found.join(judged, "row", "left").select(
         "id", F.filter("spans", lambda s: s["rank"] < len(BASE)).alias("base"),
-        F.coalesce("live", none).alias("live"),
-        F.array_except("spans", F.coalesce("live", none)).alias("shared"))
+        F.coalesce("live", none).alias("live"), F.coalesce("shared", none).alias("shared"))
 
 
 def document_credentials(spark: SparkSession, folder: str) -> DataFrame:
@@ -93,7 +116,8 @@ def document_credentials(spark: SparkSession, folder: str) -> DataFrame:
     ranks = F.transform("base", lambda s: s["rank"])
     counts = [(F.size(ranks) - F.size(F.array_remove(ranks, k))).cast("long").alias(f"n_{kind}")
               for k, (kind, *_) in enumerate(BASE)]
+    issued = F.filter("live", lambda s: s["rank"] == len(BASE))
     return found.select(
         F.col("id").alias("doc_id"), *counts, F.sha2(joined(F.col("base"), kinds), 256).alias("base_sha256"),
-        joined(F.array_union("base", "live"), kinds).alias("spans"),
+        joined(F.concat("base", issued), kinds).alias("spans"),
         F.size("live").alias("n_live"), F.size("shared").alias("n_shared"))
