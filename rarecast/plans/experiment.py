@@ -259,18 +259,22 @@ class Experiment:
                          training_key(settings))
         return {"model_name": info["model_name"], **metrics}
 
-    def evaluate_many(self, settings_list: list[dict], workers: int = 4) -> list[dict]:
-        """Evaluate several settings, fitting distinct models as concurrent Spark jobs.
-
-        Settings that share a training key share one fit. Run records are
-        appended afterwards, one at a time, in the order given.
-        """
+    def fit_many(self, settings_list: list[dict], workers: int = 4) -> list[dict]:
+        """Fit distinct models as concurrent Spark jobs. Settings that share a training key share one fit."""
         full = [settings_with_defaults(s) for s in settings_list]
         self.prepare()
         distinct = {training_key(s): s for s in full}
         with ThreadPoolExecutor(max_workers=max(1, workers)) as pool:
-            list(pool.map(self.fit, distinct.values()))
-        return [self.evaluate(s, show=False) for s in full]
+            fitted = dict(zip(distinct, pool.map(self.fit, distinct.values())))
+        return [fitted[training_key(s)] for s in full]
+
+    def evaluate_many(self, settings_list: list[dict], workers: int = 4) -> list[dict]:
+        """Evaluate several settings after fitting their models together.
+
+        Run records are appended one at a time, in the order given.
+        """
+        self.fit_many(settings_list, workers)
+        return [self.evaluate(s, show=False) for s in settings_list]
 
     def run(self, settings: dict | None = None) -> DataFrame:
         """All three stages; the single metrics row."""
