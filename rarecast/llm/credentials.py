@@ -56,6 +56,9 @@ def running_sums(numbers: Column) -> Column:
     return bound(numbers, sums)
 
 
+SPANS = "array<struct<start: int, rank: int, end: int, hash: bigint, size: int>>"
+
+
 def spans(text: Column, rank: int, pattern: str, group: int, least: int) -> Column:
     """Matches as (start, rank, end, hash), counted in code points.
 
@@ -70,7 +73,7 @@ def spans(text: Column, rank: int, pattern: str, group: int, least: int) -> Colu
             (F.get(at["ends"], i) - F.get(at["lengths"], i)).alias("start"), F.lit(rank).alias("rank"),
             F.get(at["ends"], i).alias("end"), F.xxhash64(value).alias("hash"), F.length(value).alias("size"))))
     kept = F.filter(found, lambda s: s["size"] >= least)
-    return F.when(text.rlike(pattern), kept).otherwise(F.slice(found, 1, 0))
+    return F.when(text.rlike(pattern), kept).otherwise(F.array().cast(SPANS))
 
 
 def joined(found: Column, kinds: list[str]) -> Column:
