@@ -25,6 +25,16 @@ def test_years_train_on_all_earlier_ones(spark, tmp_path):
     assert spark.read.json(str(tmp_path / "a" / "runs")).count() == 2
 
 
+def test_models_train_on_stored_rows(spark, tmp_path, monkeypatch):
+    wide = stored_wide_table(spark, data_dir("sf0.001")).where("accident_date < '2014'")
+    fit, trained = backtest.M.fit, []
+    monkeypatch.setattr(backtest.M, "fit", lambda train, *rest: trained.append(train) or fit(train, *rest))
+    backtest.backtest(spark, wide, str(tmp_path / "d"))
+    read = trained[0].inputFiles()
+    # Not the accidents themselves, which each pass would clean and encode again.
+    assert len(trained) == 1 and read and not any(str(tmp_path / "d") in file for file in read)
+
+
 def test_years_without_fatal_accidents_have_no_metrics(spark, tmp_path):
     wide = stored_wide_table(spark, data_dir("sf0.001")).where("accident_date < '2014' AND severity != '1'")
     row = backtest.backtest(spark, wide, str(tmp_path / "c")).first()
