@@ -3,6 +3,7 @@ import pytest
 from pyspark.sql import functions as F
 
 from oracle import data_dir
+from rarecast.operators import train as M
 from rarecast.plans import experiment as X
 
 
@@ -104,6 +105,15 @@ def run01(spark):
     return exp
 
 
+def test_forest_keeps_the_place_of_each_row(run):
+    train = M.with_vector(run.splits()[0], None, 0)
+    est, _ = M.estimator({"model": "random_forest", "n_estimators": 3}, "severity", 1.0)
+    assert est.getCacheNodeIds()
+    looked_up = est.copy({est.cacheNodeIds: False})
+    trees = lambda model: model.toDebugString.split("\n", 1)[1]
+    assert trees(est.fit(train)) == trees(looked_up.fit(train))
+
+
 @pytest.mark.parametrize("model", ["logistic_regression", "random_forest", "gradient_boosting"])
 def test_models_beat_chance_on_held_out_rows(spark, run01, model):
     row = run01.evaluate({"model": model}, show=False)
