@@ -42,6 +42,8 @@ ROUNDS = 3
 LEAST_SEEDS = 5
 CONFIDENT = 0.8
 MARK_BITS = 22
+# A task forgets the links it has reported when there are more than these, which bounds its memory.
+MOST_SEEN = 1_000_000
 
 
 def luhn(digits: str) -> bool:
@@ -159,21 +161,38 @@ def induced_patterns(texts: DataFrame) -> DataFrame:
     return stored(most.select("pattern", (-F.col("most.kind")).alias("kind")), "induced-patterns")
 
 
-def confident_patterns(texts: DataFrame, patterns: DataFrame) -> DataFrame:
-    """The patterns that the scored graph leaves with high confidence."""
-    if patterns.isEmpty():
-        return patterns
+def links(texts: DataFrame, patterns: DataFrame) -> DataFrame:
+    """(pattern, value, seed, like) for the strings that follow patterns.
+
+    A task reports each link about once, however often it occurs: words that are common everywhere make
+    patterns too, and a corpus repeats what follows those very often.
+    """
     shared = texts.sparkSession.sparkContext.broadcast(marked(patterns))
 
     def edges(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
+        seen = set()
         for batch in batches:
-            rows = [(pattern, text[start:end], seed, identifier_like(text[start:end]))
-                    for text in batch["text"] for pattern, start, end, seed in following(text, shared.value)]
+            rows = []
+            for text in batch["text"]:
+                for pattern, start, end, seed in following(text, shared.value):
+                    value = text[start:end]
+                    link = hash((pattern, value, seed))
+                    if link not in seen:
+                        seen.add(link)
+                        rows.append((pattern, value, seed, identifier_like(value)))
             yield pd.DataFrame(rows, columns=["pattern", "value", "seed", "like"])
+            if len(seen) > MOST_SEEN:
+                seen.clear()
 
-    graph = saved(texts.mapInPandas(edges, "pattern string, value string, seed boolean, like boolean")
-                  .groupBy("pattern", F.xxhash64("value").alias("value"))
-                  .agg(F.max("seed").alias("seed"), F.max("like").alias("like")))
+    return texts.mapInPandas(edges, "pattern string, value string, seed boolean, like boolean")
+
+
+def confident_patterns(texts: DataFrame, patterns: DataFrame) -> DataFrame:
+    """The patterns that the scored graph leaves with high confidence."""
+    if patterns.isEmpty():
+        return patterns
+    graph = saved(links(texts, patterns).groupBy("pattern", F.xxhash64("value").alias("value")).agg(
+        F.max("seed").alias("seed"), F.max("like").alias("like")))
     return stored(patterns.join(trust(graph, patterns).where(F.col("trust") >= CONFIDENT), "pattern").select(patterns.columns),
                   "patterns")
 
