@@ -2,7 +2,7 @@ import pytest
 
 from oracle import assert_same, data_dir, duck
 from rarecast.operators import evaluate as E
-from rarecast.plans import scoring as Q
+from rarecast.plans import experiment, scoring as Q
 
 JOBS = [
     (Q.evaluate_fixed_score, Q.EVALUATE_FIXED_SCORE_SQL, False),
@@ -60,3 +60,11 @@ def test_sweep_recall_never_falls(spark):
     recalls = [r.recall for r in rows]
     assert recalls == sorted(recalls)
     assert [r.predicted_pos for r in rows] == [1, 2, 4, 5, 6, 8]
+
+
+def test_scoring_reads_the_stored_wide_table(spark, monkeypatch):
+    folder = data_dir("sf0.001")
+    accidents = experiment.Experiment(spark, folder).ingest().count()
+    # A second assembly would fail.
+    monkeypatch.setattr(experiment, "wide_table", None)
+    assert experiment.score_accidents(spark, folder).count() == accidents
