@@ -68,3 +68,4 @@ def test_scoring_reads_the_stored_wide_table(spark, monkeypatch):
     # A second assembly would fail.
     monkeypatch.setattr(experiment, "wide_table", None)
     assert experiment.score_accidents(spark, folder).count() == accidents
+    assert sum(r.n for r in experiment.score_drift_by_year(spark, folder).collect()) <= accidents
