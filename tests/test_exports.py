@@ -29,6 +29,14 @@ def test_timestamps_keep_their_microseconds(spark, tmp_path):
     assert tuple(read_csv(spark, str(tmp_path / "t"), schema).first()) == times
 
 
+def test_compressed_files_hold_the_same_rows(spark, tmp_path):
+    schema = T.StructType([T.StructField("name", T.StringType()), T.StructField("n", T.LongType())])
+    rows = [("a,b", 1), ('say "x"', 2), ("two\nlines", None)]
+    write_csv(spark.createDataFrame(rows, schema), str(tmp_path / "t.csv"), "gzip")
+    assert list((tmp_path / "t.csv").glob("*.csv.gz")) and not list((tmp_path / "t.csv").glob("*.csv"))
+    assert sorted(map(tuple, read_csv(spark, str(tmp_path / "t.csv"), schema).collect())) == sorted(rows)
+
+
 def test_import_of_shuffled_exports(spark, tmp_path):
     tables, exports = Tables(spark, data_dir("sf0.001")), str(tmp_path / "exports")
     for name in ingest.CRASH_TABLES:
