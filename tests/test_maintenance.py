@@ -1,9 +1,11 @@
 import datetime as dt
+import pathlib
 
 import pytest
 from pyspark.sql import functions as F
 
 from oracle import assert_same, data_dir, duck
+from rarecast.operators.upsert import merge_latest
 from rarecast.plans import maintenance as Q
 from rarecast.sources.tables import Tables
 
@@ -52,6 +54,15 @@ def test_a_merge_writes_only_changed_rows(spark, tmp_path):
     assert len(after) == stored + 1 and after[newer.first().accident_no] == "1"
 
 
+def test_a_merge_leaves_no_uncompressed_copy(spark, tmp_path):
+    folder = pathlib.Path(spark.sparkContext.getCheckpointDir().removeprefix("file:"))
+    before = set(folder.glob("rdd-*"))
+    rows = spark.createDataFrame([("A1", dt.datetime(2020, 1, 1), "3")], "accident_no string, load_ts timestamp, severity string")
+    for _ in range(2):
+        merge_latest(spark, str(tmp_path / "table"), rows, "accident_no", "load_ts")
+    assert set(folder.glob("rdd-*")) == before
+
+
 def test_compaction_changes_no_row(spark, tmp_path):
     from rarecast.operators import upsert
     path = str(tmp_path / "table")
