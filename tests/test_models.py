@@ -253,6 +253,19 @@ def test_ablation_has_a_row_for_each_column(spark):
     assert any(r.roc_auc_change != 0 for r in rows)
 
 
+def test_search_trains_each_tree_once(spark, monkeypatch):
+    rows = spark.createDataFrame([([float(i % 7), float(i % 3)], int(i % 7 > 4), 1.0) for i in range(200)],
+                                 "features array<double>, severity int, weight double")
+    fit, forests = M.fit, []
+    monkeypatch.setattr(M, "fit", lambda *args: forests.append(fit(*args)[0]) or (forests[-1], None, None))
+    settings = X.settings_with_defaults({"model": "random_forest"})
+    scored = X.grid_scores(rows, rows.limit(1), settings, "n_estimators", [1, 3], 2)
+    assert [f.getNumTrees for f in forests] == [1, 2]
+    small, large = (s.first() for s in scored)
+    assert small.probability[1] == small._score0
+    assert abs(large.probability[1] - (large._score0 + 2 * large._score1) / 3) < 1e-12
+
+
 def test_search_flags_the_best_setting_of_each_model(spark):
     rows = X.hyperparameter_search(spark, data_dir("sf0.001"), folds=2).collect()
     assert len(rows) == 6
