@@ -36,3 +36,7 @@ class KeyedTables(Tables):
     def __getattr__(self, name: str) -> DataFrame:
         names = self.__dict__.get("names", {})
         return self.spark.table(names[name]) if name in names else super().__getattr__(name)
+
+    def spread(self, name: str, *keys: str) -> DataFrame:
+        """The rows as stored: a bucket is small enough to group in memory."""
+        return self[name] if name in self.names else super().spread(name, *keys)

@@ -139,3 +139,12 @@ def test_scans_read_only_needed_columns(spark):
     assert vehicles == ["struct<accident_no:string,vehicle_id:string,level_of_damage:string>"]
     hot = _read_schemas(profiling.location_hotspots(spark, folder))
     assert hot == ["struct<accident_no:string,node_id:bigint>"]
+
+
+def test_child_rows_are_dealt_out_before_they_are_grouped(spark):
+    """Tasks that read the files hold no groups, so their memory does not grow with a file's rows."""
+    folder = data_dir("sf0.001")
+    for job in (ingest.persons_per_accident, ingest.vehicles_per_accident):
+        plan = job(spark, folder)._jdf.queryExecution().sparkPlan().toString()
+        read_first = plan[plan.rindex("Aggregate("):]
+        assert "Exchange hashpartitioning(accident_no" in read_first
