@@ -9,7 +9,7 @@ best bound downwards, and a language is settled when no pair left could change i
 from __future__ import annotations
 
 from collections import Counter
-from collections.abc import Iterator
+from collections.abc import Iterable, Iterator
 from functools import reduce
 from zlib import crc32
 
@@ -35,12 +35,31 @@ DEEPER = 4
 GROUPS = 256
 
 
+def counted(found: Iterable[tuple[str, list[bytes]]], most: int = MOST_COUNTERS) -> Iterator[tuple[str, Counter]]:
+    """Counts of the phrases found in each language, handed on in parts.
+
+    When all languages together have more than ``most`` counters, the one with the most hands its own on.
+    """
+    counts: dict[str, Counter] = {}
+    held = 0
+    for lang, phrases in found:
+        own = counts.setdefault(lang, Counter())
+        held -= len(own)
+        own.update(phrases)
+        held += len(own)
+        if held > most:
+            fullest = max(counts, key=lambda name: len(counts[name]))
+            held -= len(counts[fullest])
+            yield fullest, counts.pop(fullest)
+    yield from counts.items()
+
+
 def count_phrases(texts: DataFrame, words: int, known: bytes = b"", frontier: bytes = b"") -> DataFrame:
     """(lang, phrase, n): occurrences of the phrases of ``words`` words in (lang, text).
 
     Longer phrases are counted only where both parts that lack one end word are marked in ``known`` and
     one of them also in ``frontier``. Tasks count before they hand on, and hold a bounded number of
-    counters.
+    counters over all languages.
     """
     shared = texts.sparkSession.sparkContext.broadcast((known, frontier))
     shift = 32 - MARK_BITS
@@ -64,16 +83,10 @@ def count_phrases(texts: DataFrame, words: int, known: bytes = b"", frontier: by
         return pa.RecordBatch.from_arrays(columns, ["lang", "phrase", "n"])
 
     def count(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        counts: dict[str, Counter] = {}
-        for batch in batches:
-            for lang, text in zip(batch["lang"].to_pylist(), batch["text"]):
-                own = counts.setdefault(lang, Counter())
-                for found in phrases(text.as_py(), crc32(lang.encode())):
-                    own.update(found)
-                    if len(own) > MOST_COUNTERS:
-                        yield handed_on(lang, own)
-        for lang, own in counts.items():
-            yield handed_on(lang, own)
+        rows = (row for batch in batches for row in zip(batch["lang"].to_pylist(), batch["text"]))
+        found = ((lang, piece) for lang, text in rows for piece in phrases(text.as_py(), crc32(lang.encode())))
+        for lang, counts in counted(found):
+            yield handed_on(lang, counts)
 
     found = texts.mapInArrow(count, "lang string, phrase string, n long")
     return found.groupBy("lang", "phrase").agg(F.sum("n").alias("n"))

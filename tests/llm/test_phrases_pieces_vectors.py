@@ -154,3 +154,15 @@ def test_empty_tables_and_no_whole_vectors(spark, corpus):
     folder = corpus("embeddings", [(1, None, 1, 1, "x", 2)], VECTORS)
     for job in (phrases.document_phrases, sentence_pieces.piece_documents, vector_codes.vector_codes):
         assert job(spark, folder).count() == 0
+
+
+def test_phrase_counters_are_bounded_over_all_languages():
+    from collections import Counter
+    from rarecast.llm.phrases import counted
+    found = [(f"lang{i % 5}", [b"a%d" % i, b"b"]) for i in range(100)]
+    parts, total = [], Counter()
+    for lang, counts in counted(iter(found), most=12):
+        parts.append(len(counts))
+        total.update({(lang, phrase): n for phrase, n in counts.items()})
+    assert max(parts) <= 14 and len(parts) > 5
+    assert total == Counter((lang, phrase) for lang, phrases in found for phrase in phrases)
